@@ -187,6 +187,17 @@ def history_as_of(history: DataFrame, as_of: datetime) -> DataFrame:
                           & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))
 
 
+def effective_intervals(history: DataFrame, key: str = KEY) -> DataFrame:
+    """Each version ends no later than the next version of its key starts.
+
+    In a sound history this changes nothing. Where a key has overlapping
+    versions (for example two open ones), the later-starting version is the
+    one in force, so every key has at most one version at any instant.
+    """
+    nxt = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+    return history.withColumn("valid_to", F.least(F.col("valid_to"), nxt))
+
+
 def integrity_violations(history: DataFrame, key: str = KEY) -> DataFrame:
     """Problems per key: open-version count, empty intervals, gaps or overlaps, repeated starts.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mrrlake.functions import clean_country, timestamp_or_fail
 from mrrlake.functions.movement import ACTIVE, CANCELLED
+from mrrlake.operators.history import effective_intervals
 from mrrlake.operators.staging import stage_subscriptions
 from mrrlake.operators.calendar import DayStarts, MonthStarts, coverage, in_force_totals
 
@@ -145,7 +146,7 @@ def monthly_mrr_bridge(history: DataFrame, year: int = 2024) -> DataFrame:
     pairs the opening and closing amounts of every change.
     """
     cal = MonthStarts(date(year, 1, 1), 13)
-    paying = _active_versions(history).filter(F.col("mrr_amount").isNotNull())
+    paying = _active_versions(effective_intervals(history)).filter(F.col("mrr_amount").isNotNull())
     totals = in_force_totals(paying, cal, [])
     level = totals.select(F.col("k"), F.col("amount"))
     opening = level.filter(F.col("k") < 12).select("k", F.col("amount").alias("opening_mrr"))
@@ -186,7 +187,7 @@ def subscription_cohorts(history: DataFrame, year: int = 2024) -> DataFrame:
     cohort size, active keys and their MRR."""
     cal = MonthStarts(date(year, 2, 1), 12)
     first_month = F.trunc(F.min("valid_from").over(Window.partitionBy("subscription_id")), "month")
-    with_cohort = history.withColumn("cohort_month", first_month)
+    with_cohort = effective_intervals(history).withColumn("cohort_month", first_month)
     sizes = (with_cohort.select("subscription_id", "cohort_month").distinct()
              .groupBy("cohort_month").agg(_N.alias("cohort_size")))
     active = in_force_totals(_active_versions(with_cohort), cal, ["cohort_month"])
@@ -226,6 +227,6 @@ def movements_by_country_month(fact: DataFrame, raw_users: DataFrame) -> DataFra
 def running_active_mrr(history: DataFrame, start: date, days: int) -> DataFrame:
     """End-of-day active subscriptions and MRR for ``days`` days from ``start``."""
     cal = DayStarts(date.fromordinal(start.toordinal() + 1), days)
-    totals = in_force_totals(_active_versions(history), cal, [])
+    totals = in_force_totals(_active_versions(effective_intervals(history)), cal, [])
     return totals.select(cal.label(F.col("k"), 1).alias("day"),
                          F.col("count").alias("active_subscriptions"), F.col("amount").alias("active_mrr"))

@@ -1,0 +1,4 @@
+-- All versions of keys that have more than one.
+select subscription_id, mrr_amount, status, plan_name, valid_from, valid_to
+from subscription_history
+where subscription_id in (select subscription_id from subscription_history group by subscription_id having count(*) > 1)

@@ -1,0 +1,5 @@
+-- Versions per subscription, summarised in one row.
+select cast(count(*) as bigint) as total_rows, cast(count(subscription_id) as bigint) as distinct_subs,
+       cast(sum(case when n = 1 then 1 else 0 end) as bigint) as subs_with_1_version,
+       cast(sum(case when n > 1 then 1 else 0 end) as bigint) as subs_with_multiple_versions
+from (select subscription_id, count(*) as n from subscription_history group by subscription_id) g
