@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from mrrlake.functions.movement import CANCELLED
 from mrrlake.operators.history import current_versions
 
-_N = F.count(F.lit(1))
+def _n():
+    """count(*) of the group."""
+    return F.count(F.lit(1))
 
 
 def cancelled_sample(subs: DataFrame, n: int = 20) -> DataFrame:
@@ -23,7 +25,7 @@ def cancelled_sample(subs: DataFrame, n: int = 20) -> DataFrame:
 
 def movement_breakdown(fact: DataFrame) -> DataFrame:
     """Fact rows per movement type, largest first."""
-    return fact.groupBy("mrr_movement_type").agg(_N.alias("cnt")).orderBy(F.desc("cnt"))
+    return fact.groupBy("mrr_movement_type").agg(_n().alias("cnt")).orderBy(F.desc("cnt"))
 
 
 def version_distribution(history: DataFrame) -> DataFrame:
@@ -32,9 +34,9 @@ def version_distribution(history: DataFrame) -> DataFrame:
     ``total_rows`` counts subscriptions, not versions. The two conditional
     counts are NULL on empty input, like SQL ``sum``.
     """
-    per_key = history.groupBy("subscription_id").agg(_N.alias("versions"))
+    per_key = history.groupBy("subscription_id").agg(_n().alias("versions"))
     return per_key.agg(
-        _N.alias("total_rows"),
+        _n().alias("total_rows"),
         F.count("subscription_id").alias("distinct_subs"),
         F.sum(F.when(F.col("versions") == 1, 1).otherwise(0)).cast("long").alias("subs_with_1_version"),
         F.sum(F.when(F.col("versions") > 1, 1).otherwise(0)).cast("long").alias("subs_with_multiple_versions"),
@@ -42,7 +44,7 @@ def version_distribution(history: DataFrame) -> DataFrame:
 
 
 def _repeated_keys(history: DataFrame) -> DataFrame:
-    return (history.groupBy("subscription_id").agg(_N.alias("versions"))
+    return (history.groupBy("subscription_id").agg(_n().alias("versions"))
             .filter(F.col("versions") > 1).select("subscription_id"))
 
 
@@ -54,17 +56,17 @@ def multi_version_rows(history: DataFrame) -> DataFrame:
 
 def raw_shape(raw_subs: DataFrame) -> DataFrame:
     """One row: all rows and distinct non-NULL subscription ids."""
-    return raw_subs.agg(_N.alias("total_rows"), F.count_distinct("subscription_id").alias("distinct_subs"))
+    return raw_subs.agg(_n().alias("total_rows"), F.count_distinct("subscription_id").alias("distinct_subs"))
 
 
 def status_counts(df: DataFrame) -> DataFrame:
     """Rows per status exactly as stored (NULL one group), largest first."""
-    return df.groupBy("status").agg(_N.alias("cnt")).orderBy(F.desc("cnt"))
+    return df.groupBy("status").agg(_n().alias("cnt")).orderBy(F.desc("cnt"))
 
 
 def current_status_counts(history: DataFrame) -> DataFrame:
     """Open versions per status (unordered)."""
-    return current_versions(history).groupBy("status").agg(_N.alias("cnt"))
+    return current_versions(history).groupBy("status").agg(_n().alias("cnt"))
 
 
 def status_drift(history: DataFrame, subs: DataFrame) -> DataFrame:
@@ -73,10 +75,10 @@ def status_drift(history: DataFrame, subs: DataFrame) -> DataFrame:
     s = subs.select("subscription_id", F.col("status").alias("s_status"))
     return (h.join(s, "subscription_id", "inner")
             .filter(F.col("h_status") != F.col("s_status"))
-            .agg(_N.alias("mismatch_count")))
+            .agg(_n().alias("mismatch_count")))
 
 
 def changed_subscription_count(history: DataFrame) -> DataFrame:
     """How many non-NULL subscription ids have several versions."""
-    return (history.filter(F.col("subscription_id").isNotNull()).groupBy("subscription_id").agg(_N.alias("n"))
+    return (history.filter(F.col("subscription_id").isNotNull()).groupBy("subscription_id").agg(_n().alias("n"))
             .filter(F.col("n") > 1).agg(F.count(F.lit(1)).alias("subs_with_history")))

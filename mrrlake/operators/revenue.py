@@ -15,7 +15,9 @@ from mrrlake.operators.staging import stage_subscriptions
 from mrrlake.operators.calendar import DayStarts, MonthStarts, coverage, in_force_totals
 
 TOTAL = "decimal(38,2)"
-_N = F.count(F.lit(1))
+def _n():
+    """count(*) of the group."""
+    return F.count(F.lit(1))
 
 
 def live_subscriptions(subs: DataFrame) -> DataFrame:
@@ -189,7 +191,7 @@ def subscription_cohorts(history: DataFrame, year: int = 2024) -> DataFrame:
     first_month = F.trunc(F.min("valid_from").over(Window.partitionBy("subscription_id")), "month")
     with_cohort = effective_intervals(history).withColumn("cohort_month", first_month)
     sizes = (with_cohort.select("subscription_id", "cohort_month").distinct()
-             .groupBy("cohort_month").agg(_N.alias("cohort_size")))
+             .groupBy("cohort_month").agg(_n().alias("cohort_size")))
     active = in_force_totals(_active_versions(with_cohort), cal, ["cohort_month"])
     # Month k covers month-start labels year-01 .. year-12; a cohort appears
     # from its own month on (cohorts before the year get all twelve).
@@ -208,7 +210,7 @@ def movement_totals_by_month(fact: DataFrame) -> DataFrame:
     """Movements and net MRR change (current minus previous, both non-NULL) per month and type."""
     delta = F.col("current_mrr") - F.col("previous_mrr")
     return fact.groupBy(F.trunc("movement_date", "month").alias("month"), "mrr_movement_type").agg(
-        _N.alias("movements"), F.coalesce(F.sum(delta), F.lit(0)).cast(TOTAL).alias("net_change"))
+        _n().alias("movements"), F.coalesce(F.sum(delta), F.lit(0)).cast(TOTAL).alias("net_change"))
 
 
 def movements_by_country_month(fact: DataFrame, raw_users: DataFrame) -> DataFrame:
@@ -218,7 +220,7 @@ def movements_by_country_month(fact: DataFrame, raw_users: DataFrame) -> DataFra
     users table sees one row per owner-month-type, not one per movement.
     """
     per_owner = fact.groupBy("user_id", F.trunc("movement_date", "month").alias("month"),
-                             "mrr_movement_type").agg(_N.alias("movements"))
+                             "mrr_movement_type").agg(_n().alias("movements"))
     return (with_owner_country(per_owner, raw_users)
             .groupBy("country", "month", "mrr_movement_type")
             .agg(F.sum("movements").cast("long").alias("movements")))

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from mrrlake.functions import clean_country, is_datetime_text, is_plain_decimal
 from mrrlake.functions.movement import ACTIVE
 
-_N = F.count(F.lit(1))
+def _n():
+    """count(*) of the group."""
+    return F.count(F.lit(1))
 
 
 def _repeat_count(df: DataFrame, key: str) -> DataFrame:
     """Row counts of keys on more than one row (partial aggregation absorbs hot keys)."""
-    return (df.filter(F.col(key).isNotNull()).groupBy(key).agg(_N.alias("n"))
+    return (df.filter(F.col(key).isNotNull()).groupBy(key).agg(_n().alias("n"))
             .filter(F.col("n") > 1).agg(F.sum("n").alias("rows")))
 
 
@@ -54,16 +56,16 @@ def raw_user_violations(raw: DataFrame) -> DataFrame:
 def raw_duplicate_subscriptions(raw: DataFrame) -> DataFrame:
     """Ids on several raw rows: row count and number of distinct whole rows (NULLs compare equal)."""
     cols = raw.columns
-    per_row = raw.filter(F.col("subscription_id").isNotNull()).groupBy(*cols).agg(_N.alias("n"))
+    per_row = raw.filter(F.col("subscription_id").isNotNull()).groupBy(*cols).agg(_n().alias("n"))
     return (per_row.groupBy("subscription_id")
-            .agg(F.sum("n").alias("rows"), _N.alias("distinct_rows"))
+            .agg(F.sum("n").alias("rows"), _n().alias("distinct_rows"))
             .filter(F.col("rows") > 1))
 
 
 def extract_shape_by_run(extracts: DataFrame) -> DataFrame:
     """Per run: rows, distinct ids, active rows and ownerless rows."""
     return extracts.groupBy("extracted_at").agg(
-        _N.alias("total_rows"),
+        _n().alias("total_rows"),
         F.count_distinct("subscription_id").alias("distinct_subs"),
         F.count_if(F.col("status") == F.lit(ACTIVE)).cast("long").alias("active_rows"),
         F.count_if(F.col("user_id").isNull()).cast("long").alias("ownerless_rows"),
