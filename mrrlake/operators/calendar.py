@@ -39,21 +39,30 @@ class MonthStarts:
         return F.add_months(F.lit(self.start), (k - months_back).cast("int"))
 
 
-class DayStarts:
-    """Instants at midnight starting ``n`` consecutive days from ``start``."""
+class EvenInstants:
+    """Instants ``start + k * step_days`` days for k = 0 .. n-1 (``start`` a datetime)."""
 
-    def __init__(self, start: date, n: int):
-        self.start, self.n = start, n
+    def __init__(self, start: datetime, n: int, step_days: int = 1):
+        self.start, self.n, self.step_days = start, n, step_days
 
     def first_index(self, ts) -> Column:
+        """Smallest k with t_k >= ts, clipped to [0, n]."""
         ts = F.col(ts) if isinstance(ts, str) else ts
-        t0 = F.lit(datetime.combine(self.start, datetime.min.time())).cast("timestamp_ntz")
+        t0 = F.lit(self.start).cast("timestamp_ntz")
         micros = F.timestamp_diff("MICROSECOND", t0, ts)
-        k = F.ceil(micros / F.lit(86_400_000_000)).cast("int")
+        k = F.ceil(micros / F.lit(86_400_000_000 * self.step_days)).cast("int")
         return F.least(F.greatest(k, F.lit(0)), F.lit(self.n))
 
-    def label(self, k, days_back: int = 0) -> Column:
-        return F.date_add(F.lit(self.start), (k - days_back).cast("int"))
+    def label(self, k, steps_back: int = 0) -> Column:
+        """The calendar date of instant k, shifted back by ``steps_back`` steps."""
+        return F.date_add(F.lit(self.start.date()), ((k - steps_back) * self.step_days).cast("int"))
+
+
+class DayStarts(EvenInstants):
+    """Instants at midnight starting ``n`` consecutive days from ``start``."""
+
+    def __init__(self, start: date, n: int):
+        super().__init__(datetime.combine(start, datetime.min.time()), n, 1)
 
 
 def coverage(versions: DataFrame, cal) -> DataFrame:
