@@ -1,9 +1,10 @@
 """Approximate aggregates: distinct counts, percentiles and heavy owners.
 
-These use Spark's mergeable sketches (HyperLogLog++ for distinct counts, a
-Greenwald-Khanna summary for percentiles), which aggregate partially on the
-map side, so the shuffle carries one small sketch per group and partition
-instead of the raw values.
+Percentiles use Spark's mergeable Greenwald-Khanna summary and distinct
+counts can use HyperLogLog++; both aggregate partially on the map side, so
+the shuffle carries one small sketch per group and partition instead of the
+raw values. Where the data is already co-located, an exact answer is as
+cheap and is preferred.
 """
 
 from __future__ import annotations
@@ -21,11 +22,25 @@ PERCENTILE_ACCURACY = 10_000
 
 
 def approx_active_users_by_country(raw_subs: DataFrame, raw_users: DataFrame) -> DataFrame:
-    """Estimated distinct owners of active live subscriptions per owner country.
+    """Distinct owners of active live subscriptions per owner country.
 
     NULL owners count as 'unknown'; owners missing from the users table and
-    NULL countries form the NULL group.
+    NULL countries form the NULL group. The join to the users table already
+    brings each owner's rows together, so the (country, owner) pairs are
+    de-duplicated where they are and only per-country partial counts cross the
+    network: the count is exact at no extra shuffle, which also avoids the
+    large relative error a sketch can show on small groups.
     """
+    owners = (raw_subs.filter((F.col("status") == F.lit(ACTIVE)) & F.col("subscription_id").isNotNull())
+              .select(F.coalesce(F.col("user_id"), F.lit("unknown")).alias("user_id")).distinct())
+    located = owners.join(user_countries(raw_users), "user_id", "left")
+    return (located.select("country", "user_id").distinct().groupBy("country")
+            .agg(F.count(F.lit(1)).cast("double").alias("approx_users")))
+
+
+def sketched_active_users_by_country(raw_subs: DataFrame, raw_users: DataFrame) -> DataFrame:
+    """The same report from HyperLogLog++ sketches (about 1% error on large groups), for when
+    the owner-country pairs are too many to de-duplicate."""
     owners = (raw_subs.filter((F.col("status") == F.lit(ACTIVE)) & F.col("subscription_id").isNotNull())
               .select(F.coalesce(F.col("user_id"), F.lit("unknown")).alias("user_id")))
     located = owners.join(user_countries(raw_users), "user_id", "left")
