@@ -27,10 +27,26 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.filter(F.col(col).isNull())
 
 
+def orphan_keys(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
+    """Distinct non-NULL child keys with no parent, and how many child rows carry each (``rows``).
+
+    Child keys are counted before the anti-join (partial aggregation on the map
+    side), so a key held by a third of the rows -- an 'unknown' owner, a
+    reseller -- reaches the join as a single row.
+    """
+    keys = parent.select(F.col(field).alias(col)).filter(F.col(col).isNotNull()).distinct()
+    counted = child.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+    return counted.join(keys, col, "left_anti")
+
+
 def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows with a non-NULL ``col`` matching no ``parent.field`` (exact)."""
-    keys = parent.select(F.col(field).alias(col)).filter(F.col(col).isNotNull())
-    return child.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
+    """Child rows with a non-NULL ``col`` matching no ``parent.field`` (exact).
+
+    The orphan keys are found on per-key counts; the rows are then picked with
+    a semi-join against that (small, runtime-sized) key set, which adaptive
+    execution broadcasts when it fits under the broadcast threshold.
+    """
+    return child.join(orphan_keys(child, col, parent, field).select(col), col, "left_semi")
 
 
 def check_accepted_values(df: DataFrame, col: str, values) -> DataFrame:
@@ -65,7 +81,7 @@ def quality_report(dim: DataFrame, fact: DataFrame) -> DataFrame:
         _row("fct_mrr_movements", "subscription_id", "not_null", n_null(fact, "subscription_id")),
         _row("fct_mrr_movements", "user_id", "not_null", n_null(fact, "user_id")),
         _row("fct_mrr_movements", "user_id", "relationships",
-             check_relationship(fact, "user_id", dim, "user_id").agg(count)),
+             orphan_keys(fact, "user_id", dim, "user_id").agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("failures"))),
         _row("fct_mrr_movements", "mrr_movement_type", "accepted_values",
              check_accepted_values(fact, "mrr_movement_type", ACCEPTED_MOVEMENT_TYPES).agg(count)),
     ]

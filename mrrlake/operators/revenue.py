@@ -72,9 +72,11 @@ def top_customers_by_mrr(subs: DataFrame, raw_users: DataFrame, n: int = 100) ->
     keeps its best ``n`` before the merge, so only n rows are ever ranked.
     """
     users = raw_users.filter(F.col("user_id").isNotNull()).select("user_id").distinct()
-    per_owner = (active_only(live_subscriptions(subs)).join(users, "user_id", "left_semi")
+    # Aggregate per owner first, so the semi-join with the users table sees one row per owner.
+    per_owner = (active_only(live_subscriptions(subs))
                  .groupBy("user_id").agg(_sum_money("mrr_amount").alias("active_mrr"),
-                                         F.count_distinct("subscription_id").alias("active_subscriptions")))
+                                         F.count_distinct("subscription_id").alias("active_subscriptions"))
+                 .join(users, "user_id", "left_semi"))
     order = [F.desc("active_mrr"), F.asc("user_id")]
     top = per_owner.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"),

@@ -130,9 +130,7 @@ class HistoryStore:
     def save(self, history: DataFrame, run_ts: datetime) -> DataFrame:
         """Write the history produced by the run at ``run_ts`` and return it read back."""
         target = self.path_for(run_ts)
-        (history.select(*schemas.HISTORY_COLUMNS)
-         .repartition("subscription_id")
-         .write.mode("overwrite").parquet(target))
+        history.select(*schemas.HISTORY_COLUMNS).write.mode("overwrite").parquet(target)
         return self.read(target)
 
 
