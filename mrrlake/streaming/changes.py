@@ -137,9 +137,11 @@ class ChangeFeedJob:
 
     def _write(self, df: DataFrame, path: str, batch_id: int, partition_by: list[str]) -> None:
         """Replace this batch's folder, so a retried batch leaves exactly one copy."""
-        writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            # One writer task per partition value: one file per day, not one per task and day.
+            writer = df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
+        else:
+            writer = df.write.mode("overwrite")
         writer.parquet(f"{path}/batch_id={batch_id}")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
