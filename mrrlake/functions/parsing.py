@@ -49,11 +49,15 @@ def parse_timestamp(c) -> Column:
 
 
 def timestamp_or_fail(c, name: str = "timestamp") -> Column:
-    """Text to a zone-less timestamp; a non-NULL value that does not convert fails the job."""
+    """Date or date-time text to a zone-less timestamp; anything else non-NULL fails the job.
+
+    Spark's cast also takes partial dates ('2024-01') and zone offsets; those
+    are refused here, since the raw tables promise only dates and date-times.
+    """
     c = as_col(c)
     parsed = parse_timestamp(c)
     return F.when(
-        c.isNotNull() & parsed.isNull(),
+        c.isNotNull() & ~(c.rlike(DATETIME_PATTERN) & parsed.isNotNull()),
         F.raise_error(F.concat(F.lit(f"{name} does not convert to a timestamp: "), c)),
     ).otherwise(parsed)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mrrlake.functions import clean_country, timestamp_or_fail
 from mrrlake.functions.movement import ACTIVE, CANCELLED
 from mrrlake.operators.history import effective_intervals
-from mrrlake.operators.staging import stage_subscriptions
+from mrrlake.operators.staging import stage_subscriptions, stage_users
 from mrrlake.operators.calendar import DayStarts, MonthStarts, coverage, in_force_totals
 
 TOTAL = "decimal(38,2)"
@@ -108,11 +108,11 @@ def churned_customers(raw_subs: DataFrame) -> DataFrame:
             .filter("all_cancelled").drop("all_cancelled"))
 
 
-def users_without_subscriptions(users: DataFrame, raw_subs: DataFrame) -> DataFrame:
-    """Distinct staged user rows whose id owns no live row (any status)."""
+def users_without_subscriptions(raw_users: DataFrame, raw_subs: DataFrame) -> DataFrame:
+    """One staged row per distinct raw user row whose id owns no live row (any status)."""
     owners = raw_subs.filter(F.col("user_id").isNotNull()).select("user_id").distinct()
-    return (users.filter(F.col("user_id").isNotNull()).dropDuplicates()
-            .join(owners, "user_id", "left_anti"))
+    distinct_users = raw_users.filter(F.col("user_id").isNotNull()).dropDuplicates()
+    return stage_users(distinct_users.join(owners, "user_id", "left_anti"))
 
 
 def ownership_drift(history: DataFrame, subs: DataFrame) -> DataFrame:

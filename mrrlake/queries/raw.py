@@ -64,8 +64,7 @@ def cancelled_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_without_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who own no live subscription."""
-    return revenue.users_without_subscriptions(q.staged_users(spark, data_dir),
-                                               q.raw_subscriptions(spark, data_dir))
+    return revenue.users_without_subscriptions(q.raw_users(spark, data_dir), q.raw_subscriptions(spark, data_dir))
 
 
 def churned_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def test_timestamps(spark, text, expected):
     assert one(spark, is_datetime_text(F.col("v")), text) is True
 
 
-@pytest.mark.parametrize("text", ["01/05/2024", "1704448800", "2024-02-30"])
+@pytest.mark.parametrize("text", ["01/05/2024", "1704448800", "2024-02-30", "2024-01", "2024-01-05 10:00:00+02:00"])
 def test_bad_timestamps_fail(spark, text):
     assert one(spark, is_datetime_text(F.col("v")), text) is False
     with pytest.raises(Exception, match="does not convert"):
