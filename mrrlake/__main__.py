@@ -13,9 +13,8 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
-
 from mrrlake.queries.catalog import all_queries
+from mrrlake.session import session
 
 
 def main(argv=None) -> None:
@@ -33,7 +32,7 @@ def main(argv=None) -> None:
         for name, fn in queries.items():
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
         return
-    spark = SparkSession.builder.appName(f"mrrlake-{args.query}").getOrCreate()
+    spark = session(f"mrrlake-{args.query}")
     df = queries[args.query](spark, args.data_dir)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

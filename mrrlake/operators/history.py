@@ -30,8 +30,8 @@ TRACKED = ("plan_name", "status", "mrr_amount")
 VALUE_COLUMNS = ["user_id", "plan_name", "mrr_amount", "status", "created_at"]
 
 _TS = "_observed_at"
-_SEQ = "_seq"
 _SEED = "_is_seed"
+_STORED_TO = "_stored_to"
 
 
 def _fold(observations: DataFrame, key: str, tracked, value_cols: list[str],
@@ -47,6 +47,8 @@ def _fold(observations: DataFrame, key: str, tracked, value_cols: list[str],
         order = [F.col(_TS), F.col(_SEED).desc(), F.col(tie_break).desc()]
     else:
         order = [F.col(_TS), F.col(_SEED).desc(), *[F.col(c).asc_nulls_first() for c in value_cols]]
+    if _STORED_TO not in observations.columns:
+        observations = observations.withColumn(_STORED_TO, F.lit(None).cast("timestamp_ntz"))
     w_obs = Window.partitionBy(key).orderBy(*order)
     same_instant = F.coalesce(F.lag(_TS).over(w_obs) == F.col(_TS), F.lit(False))
     if tie_break:
@@ -66,11 +68,14 @@ def _fold(observations: DataFrame, key: str, tracked, value_cols: list[str],
     opens = F.lag(_TS).over(w_state).isNull() | null_safe_differs(
         [F.col(c) for c in tracked], [F.lag(c).over(w_state) for c in tracked])
     versions = states.withColumn("_opens", opens).filter(F.col("_opens") | F.col(_SEED)).drop("_opens")
+    # A version ends where the key's next version starts; a stored version also
+    # keeps its own end if that is earlier (least() skips a NULL end).
+    nxt = F.lead(_TS).over(w_state)
     return versions.select(
         key,
         *value_cols,
         F.col(_TS).alias("valid_from"),
-        F.lead(_TS).over(w_state).alias("valid_to"),
+        F.when(F.col(_SEED), F.least(F.col(_STORED_TO), nxt)).otherwise(nxt).alias("valid_to"),
     )
 
 
@@ -78,13 +83,15 @@ def _observations(rows: DataFrame, ts: Column, key: str, tie_break: str | None)
     cols = [key, *VALUE_COLUMNS]
     extra = [F.col(tie_break)] if tie_break else []
     return rows.filter(F.col(key).isNotNull()).select(
-        *cols, *extra, ts.cast("timestamp_ntz").alias(_TS), F.lit(False).alias(_SEED))
+        *cols, *extra, ts.cast("timestamp_ntz").alias(_TS), F.lit(False).alias(_SEED),
+        F.lit(None).cast("timestamp_ntz").alias(_STORED_TO))
 
 
-def _seeds(open_versions: DataFrame, key: str, tie_break: str | None) -> DataFrame:
+def _seeds(stored: DataFrame, key: str, tie_break: str | None) -> DataFrame:
     extra = [F.lit(None).cast("long").alias(tie_break)] if tie_break else []
-    return open_versions.select(
-        key, *VALUE_COLUMNS, *extra, F.col("valid_from").alias(_TS), F.lit(True).alias(_SEED))
+    return stored.select(
+        key, *VALUE_COLUMNS, *extra, F.col("valid_from").alias(_TS), F.lit(True).alias(_SEED),
+        F.col("valid_to").alias(_STORED_TO))
 
 
 def backfill_history(staged: DataFrame, ts_col: str = "extracted_at", key: str = KEY,
@@ -118,14 +125,18 @@ def apply_observations(history: DataFrame, rows: DataFrame, ts: Column, key: str
                        tracked=TRACKED, tie_break: str | None = None) -> DataFrame:
     """Apply time-stamped staged rows on top of a stored history.
 
-    Each key's open version is the starting state; observations that differ in a
-    tracked column close it and open a new version. Closed versions pass
-    through unchanged. Observations must be later than the key's open version.
+    Every stored version is kept; the key's latest one is the starting state,
+    and an observation that differs from the state before it in a tracked
+    column closes it and opens a new version. Stored and new versions go
+    through the same window pass, so each version ends where the key's next
+    one starts: a sound history keeps its intervals, and a stored history with
+    overlapping versions (several open ones) comes out with one open version
+    and contiguous intervals. Observations must be later than the stored versions.
     """
     obs = _observations(rows, ts, key, tie_break)
-    seeds = _seeds(current_versions(history), key, tie_break)
+    seeds = _seeds(history, key, tie_break)
     folded = _fold(seeds.unionByName(obs), key, tracked, VALUE_COLUMNS, tie_break)
-    return closed_versions(history).select(*HISTORY_COLUMNS).unionByName(folded.select(*HISTORY_COLUMNS))
+    return folded.select(*HISTORY_COLUMNS)
 
 
 def latest_valid_from(history: DataFrame):

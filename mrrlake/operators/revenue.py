@@ -234,3 +234,32 @@ def running_active_mrr(history: DataFrame, start: date, days: int) -> DataFrame:
     totals = in_force_totals(_active_versions(effective_intervals(history)), cal, [])
     return totals.select(cal.label(F.col("k"), 1).alias("day"),
                          F.col("count").alias("active_subscriptions"), F.col("amount").alias("active_mrr"))
+
+
+def revenue_retention(history: DataFrame, year: int = 2024) -> DataFrame:
+    """Monthly net and gross revenue retention of the owners paying at the start of each month.
+
+    For month M: owners with MRR > 0 at midnight starting M (their starting
+    MRR), and the same owners' MRR at midnight starting the next month.
+    net_retention = ending / starting MRR (expansion counts, new owners do
+    not); gross_retention caps each owner's ending MRR at their starting MRR.
+    Owner MRR is the sum over their subscriptions' versions in force (active,
+    non-NULL amount), using the owner recorded on the version.
+    """
+    cal = MonthStarts(date(year, 1, 1), 13)
+    paying = _active_versions(effective_intervals(history)).filter(F.col("mrr_amount").isNotNull())
+    per_owner = in_force_totals(paying, cal, ["user_id"]).select("user_id", "k", F.col("amount").alias("mrr"))
+    nxt = per_owner.select("user_id", (F.col("k") - 1).alias("k"), F.col("mrr").alias("end_mrr"))
+    pairs = per_owner.filter((F.col("k") < 12) & (F.col("mrr") > 0)).join(nxt, ["user_id", "k"], "left")
+    end = F.coalesce(F.col("end_mrr"), F.lit(0))
+    monthly = pairs.groupBy("k").agg(
+        F.count(F.lit(1)).alias("starting_customers"),
+        F.sum("mrr").cast(TOTAL).alias("starting_mrr"),
+        F.sum(end).cast(TOTAL).alias("ending_mrr"),
+        F.sum(F.least(end, F.col("mrr"))).cast(TOTAL).alias("retained_mrr"),
+        F.count_if(end > 0).alias("retained_customers"))
+    return monthly.select(
+        cal.label(F.col("k")).alias("month"), "starting_customers", "retained_customers", "starting_mrr",
+        "ending_mrr",
+        F.round(F.col("ending_mrr") / F.col("starting_mrr"), 6).cast("double").alias("net_retention"),
+        F.round(F.col("retained_mrr") / F.col("starting_mrr"), 6).cast("double").alias("gross_retention"))

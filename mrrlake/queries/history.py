@@ -139,3 +139,8 @@ def late_change_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.late_change_arrivals(q.changes(spark, data_dir), 3600)
 
 
+
+
+def revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly net and gross revenue retention of paying owners over the report year."""
+    return revenue.revenue_retention(q.history(spark, data_dir), q.REPORT_YEAR)

@@ -12,23 +12,26 @@ last_at_instant as (
     select * from (select *, row_number() over (partition by subscription_id, changed_at order by change_id desc) as r
                    from acc) x where r = 1
 ), seq as (
-    select subscription_id, user_id, plan_name, mrr_amount, status, created_at, valid_from as t
-    from subscription_history where valid_to is null
+    select subscription_id, user_id, plan_name, mrr_amount, status, created_at, valid_from as t, 1 as stored,
+           valid_to as stored_to
+    from subscription_history
     union all
-    select subscription_id, user_id, plan_name, mrr_amount, status, created_at, changed_at from last_at_instant
+    select subscription_id, user_id, plan_name, mrr_amount, status, created_at, changed_at, 0, null
+    from last_at_instant
 ), l as (
     select *, row_number() over w as rn, lag(plan_name) over w as p_plan, lag(status) over w as p_status,
            lag(mrr_amount) over w as p_mrr
     from seq window w as (partition by subscription_id order by t)
 ), starts as (
-    select * from l where rn = 1 or p_plan is distinct from plan_name or p_status is distinct from status
+    select * from l where rn = 1 or stored = 1 or p_plan is distinct from plan_name or p_status is distinct from status
                        or p_mrr is distinct from mrr_amount
+), ended as (
+    select *, lead(t) over (partition by subscription_id order by t) as nxt from starts
 ), new_history as (
-    select subscription_id, user_id, plan_name, mrr_amount, status, created_at, valid_from, valid_to
-    from subscription_history where valid_to is not null
-    union all
+    -- a version ends where the next starts; a stored version keeps an earlier stored end
     select subscription_id, user_id, plan_name, mrr_amount, status, created_at, t as valid_from,
-           lead(t) over (partition by subscription_id order by t) as valid_to
-    from starts
+           case when stored = 1 and stored_to is not null and (nxt is null or stored_to < nxt) then stored_to
+                else nxt end as valid_to
+    from ended
 )
 select * from new_history

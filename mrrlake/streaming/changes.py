@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from mrrlake import schemas
 from mrrlake.functions import is_datetime_text, is_plain_decimal, parse_money, parse_timestamp
-from mrrlake.operators.history import apply_observations
+from mrrlake.operators.history import apply_observations, effective_intervals
 from mrrlake.operators.staging import UNKNOWN_OWNER
 from mrrlake.sources.storage import path_exists
 
@@ -206,5 +206,8 @@ class ChangeFeedJob:
         rebuilt = (updates.withColumn("_last", last).filter(F.col("batch_id") == F.col("_last"))
                    .select(*schemas.HISTORY_COLUMNS))
         untouched = base.join(rebuilt.select("subscription_id").distinct(), "subscription_id", "left_anti")
-        return untouched.unionByName(rebuilt)
+        # Keys the feed never touched keep their stored versions; where a stored
+        # key has overlapping open versions, the later one is the open one, as
+        # it is for every key the fold rebuilds.
+        return effective_intervals(untouched).unionByName(rebuilt)
 

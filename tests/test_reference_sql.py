@@ -2,10 +2,10 @@
 
 import pytest
 
-from mrrlake.queries import approx, history, marts, raw, reference_sql, reference_sql_names
+from mrrlake.queries import approx, history, marts, raw, reference_sql, reference_sql_names, streams
 from tests.compare import diff, duckdb_over
 
-MODULES = [raw, history, marts, approx]
+MODULES = [raw, history, marts, approx, streams]
 
 # Queries that build history from inputs whose odd copy holds two different
 # rows for one key in one run: the job must refuse them.
