@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mrrlake.operators.movements import label_versions
 from mrrlake.operators.revenue import running_active_mrr
 from mrrlake.queries import inputs as q
-from mrrlake.sources.storage import new_work_dir
-from mrrlake.streaming.changes import ChangeFeedJob
+from mrrlake.sources.storage import work_root
+from mrrlake.streaming.changes import LAYOUT_VERSION, ChangeFeedJob
 
 
 def run_change_feed(spark: SparkSession, data_dir: str) -> ChangeFeedJob:
-    """Stream the whole change feed of ``data_dir`` on top of its stored history."""
-    job = ChangeFeedJob(spark, f"{data_dir.rstrip('/')}/subscription_changes.parquet",
-                        new_work_dir(spark, "change_feed"), base_history=q.history_path(data_dir))
+    """Bring the change-feed tables of ``data_dir`` up to date and return the job.
+
+    The job keeps one folder per (feed, stored history) under the shared work
+    root, as a continuously running stream would: the first call processes the
+    whole feed, later calls resume from the streaming checkpoint and process
+    only files that arrived since.
+    """
+    source = f"{data_dir.rstrip('/')}/subscription_changes.parquet"
+    base = q.history_path(data_dir)
+    tag = hashlib.sha1(f"{LAYOUT_VERSION}|{source}|{base}".encode()).hexdigest()[:16]
+    job = ChangeFeedJob(spark, source, f"{work_root(spark)}/mrrlake/change_feed-{tag}", base_history=base)
     job.run()
     return job
 

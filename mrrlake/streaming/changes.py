@@ -36,6 +36,9 @@ from mrrlake.operators.history import apply_observations, effective_intervals
 from mrrlake.operators.staging import UNKNOWN_OWNER
 from mrrlake.sources.storage import path_exists
 
+# Version of the job's output layout; a job folder is only resumed by the same layout.
+LAYOUT_VERSION = 1
+
 CHANGE_COLUMNS = [f.name for f in schemas.SUBSCRIPTION_CHANGES.fields]
 ACCEPTED_COLUMNS = ["change_id", "subscription_id", "user_id", "plan_name", "status", "mrr_amount",
                     "created_at", "changed_at", "received_at"]
