@@ -66,3 +66,21 @@ def late_change_arrivals(changes: DataFrame, threshold_seconds: int = 3600) -> D
     ).dropDuplicates(["change_id"])
 
 
+
+
+def plan_transitions(history: DataFrame) -> DataFrame:
+    """Per month and (previous plan, new plan): versions that changed plan, and the MRR change.
+
+    Plans compare as exact text; a change between NULL and a plan counts.
+    mrr_change sums new minus previous amount where both are known.
+    """
+    w = Window.partitionBy("subscription_id").orderBy("valid_from")
+    moved = history.select(
+        F.trunc("valid_from", "month").alias("month"),
+        F.lag("plan_name").over(w).alias("from_plan"), F.col("plan_name").alias("to_plan"),
+        (F.col("mrr_amount") - F.lag("mrr_amount").over(w)).alias("delta"),
+        F.lag("valid_from").over(w).isNotNull().alias("has_previous"))
+    return (moved.filter(F.col("has_previous") & ~F.col("from_plan").eqNullSafe(F.col("to_plan")))
+            .groupBy("month", "from_plan", "to_plan")
+            .agg(F.count(F.lit(1)).alias("transitions"),
+                 F.coalesce(F.sum("delta"), F.lit(0)).cast("decimal(38,2)").alias("mrr_change")))

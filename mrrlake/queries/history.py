@@ -144,3 +144,8 @@ def late_change_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly net and gross revenue retention of paying owners over the report year."""
     return revenue.revenue_retention(q.history(spark, data_dir), q.REPORT_YEAR)
+
+
+def plan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly plan-to-plan moves (upgrade and downgrade paths) with their MRR change."""
+    return lifecycle.plan_transitions(q.history(spark, data_dir))

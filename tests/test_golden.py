@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 import pytest
 
 from mrrlake.operators.customers import customer_dimension
@@ -83,3 +85,25 @@ def test_exactly_two_checks_fail(spark, fact):
     assert [r["subscription_id"] for r in orphans] == ["f"]
     bad = check_accepted_values(fact, "mrr_movement_type", ["New", "Expansion", "Contraction", "Churn"]).collect()
     assert [(r["mrr_movement_type"], r["rows"]) for r in bad] == [("Unchanged", 4)]
+
+
+def _report(dim, fact):
+    return {(r["relation"], r["column_name"], r["check_name"]): r["failures"]
+            for r in quality_report(dim, fact).collect()}
+
+
+def test_each_check_can_fail(spark, fact):
+    users = golden.raw_users(spark)
+    subs = stage_subscriptions(golden.raw_extract(spark, 2))
+    # A repeated user row and a user without an id (made up for the test).
+    bad_users = users.unionByName(users.limit(1)).unionByName(
+        spark.createDataFrame([(None, "nl", "2023-01-05")], users.schema))
+    dim = customer_dimension(stage_users(bad_users), subs)
+    # A repeated fact row, and rows with NULL movement, subscription and owner ids.
+    first = fact.limit(1)
+    broken = (fact.unionByName(first)
+              .unionByName(first.withColumn("movement_id", F.lit(None).cast("string")))
+              .unionByName(first.withColumn("subscription_id", F.lit(None).cast("string")))
+              .unionByName(first.withColumn("user_id", F.lit(None).cast("string"))))
+    got = _report(dim, broken)
+    assert all(v > 0 for v in got.values()), got
