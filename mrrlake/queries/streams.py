@@ -11,7 +11,7 @@ from mrrlake.operators.movements import label_versions
 from mrrlake.operators.revenue import running_active_mrr
 from mrrlake.queries import inputs as q
 from mrrlake.sources.storage import work_root
-from mrrlake.streaming.changes import LAYOUT_VERSION, ChangeFeedJob
+from mrrlake.streaming.changes import LAYOUT_VERSION, ChangeFeedJob, default_buckets
 
 
 def run_change_feed(spark: SparkSession, data_dir: str) -> ChangeFeedJob:
@@ -24,8 +24,10 @@ def run_change_feed(spark: SparkSession, data_dir: str) -> ChangeFeedJob:
     """
     source = f"{data_dir.rstrip('/')}/subscription_changes.parquet"
     base = q.history_path(data_dir)
-    tag = hashlib.sha1(f"{LAYOUT_VERSION}|{source}|{base}".encode()).hexdigest()[:16]
-    job = ChangeFeedJob(spark, source, f"{work_root(spark)}/mrrlake/change_feed-{tag}", base_history=base)
+    buckets = default_buckets(spark)
+    tag = hashlib.sha1(f"{LAYOUT_VERSION}|{buckets}|{source}|{base}".encode()).hexdigest()[:16]
+    job = ChangeFeedJob(spark, source, f"{work_root(spark)}/mrrlake/change_feed-{tag}", base_history=base,
+                        buckets=buckets)
     job.run()
     return job
 

@@ -5,9 +5,9 @@ late, some twice (identical copies), a few carry malformed text. The job reads
 it with Structured Streaming and, per micro-batch (``foreachBatch``):
 
 1. drops copies within the batch and copies already accepted or quarantined
-   by earlier batches. Earlier output is partitioned by the change's calendar
-   day, and a copy has the same day, so the lookup only reads the days present
-   in the batch (dynamic partition pruning);
+   by earlier batches. Every table of the job is partitioned by a hash bucket
+   of the subscription id, and a copy has the same id, so the lookup -- like
+   every other read of the batch -- only reads the buckets the batch touches;
 2. writes malformed messages, unchanged, to a quarantine table and the typed
    accepted changes to an append-only change log;
 3. upserts the current state of every key the batch touched: the change with
@@ -37,7 +37,7 @@ from mrrlake.operators.staging import UNKNOWN_OWNER
 from mrrlake.sources.storage import path_exists
 
 # Version of the job's output layout; a job folder is only resumed by the same layout.
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 
 CHANGE_COLUMNS = [f.name for f in schemas.SUBSCRIPTION_CHANGES.fields]
 ACCEPTED_COLUMNS = ["change_id", "subscription_id", "user_id", "plan_name", "status", "mrr_amount",
@@ -45,15 +45,16 @@ ACCEPTED_COLUMNS = ["change_id", "subscription_id", "user_id", "plan_name", "sta
 STATE_COLUMNS = ["subscription_id", "user_id", "plan_name", "status", "mrr_amount", "created_at", "updated_at"]
 
 _BATCH = T.StructField("batch_id", T.IntegerType())
-_DAY = T.StructField("changed_date", T.DateType())
+_BUCKET = T.StructField("key_bucket", T.IntegerType())
 _TYPES = {f.name: f.dataType for f in schemas.STAGED_SUBSCRIPTIONS.fields}
 _TYPES.update({"change_id": T.LongType(), "changed_at": schemas.TS, "received_at": schemas.TS,
                "updated_at": schemas.TS})
-LOG_SCHEMA = T.StructType([T.StructField(c, _TYPES[c]) for c in ACCEPTED_COLUMNS] + [_DAY, _BATCH])
-QUARANTINE_SCHEMA = T.StructType(list(schemas.SUBSCRIPTION_CHANGES.fields) + [_DAY, _BATCH])
+LOG_SCHEMA = T.StructType([T.StructField(c, _TYPES[c]) for c in ACCEPTED_COLUMNS] + [_BATCH, _BUCKET])
+QUARANTINE_SCHEMA = T.StructType(list(schemas.SUBSCRIPTION_CHANGES.fields) + [_BATCH, _BUCKET])
 STATE_SCHEMA = T.StructType([T.StructField(c, _TYPES[c]) for c in STATE_COLUMNS]
-                            + [T.StructField("change_id", T.LongType()), _BATCH])
-HISTORY_UPDATES_SCHEMA = T.StructType(list(schemas.HISTORY.fields) + [_BATCH])
+                            + [T.StructField("change_id", T.LongType()), _BATCH, _BUCKET])
+HISTORY_UPDATES_SCHEMA = T.StructType(list(schemas.HISTORY.fields) + [_BATCH, _BUCKET])
+BASE_SCHEMA = T.StructType(list(schemas.HISTORY.fields) + [_BUCKET])
 
 
 def is_malformed() -> F.Column:
@@ -83,19 +84,38 @@ def latest_per_key(rows: DataFrame, ts: str = "changed_at", seq: str = "change_i
     return rows.groupBy("subscription_id").agg(best.alias("r")).select("subscription_id", "r.*")
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """Bucket count following the cluster's shuffle parallelism (1 to 4096).
+
+    A job folder must always be used with the bucket count it was created with.
+    """
+    return max(1, min(4096, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def key_bucket(buckets: int) -> F.Column:
+    """Hash bucket of the subscription id: the partition key of the job's tables."""
+    return F.pmod(F.xxhash64("subscription_id"), F.lit(buckets)).cast("int")
+
+
 class ChangeFeedJob:
     """Streams a change feed into an accepted log, a quarantine, current state and history.
 
     ``source`` is a folder the feed's Parquet files arrive in (or one file).
     ``base_history`` is the stored history the changes are applied on top of.
-    All outputs and the streaming checkpoint live under ``root``.
+    All outputs and the streaming checkpoint live under ``root``. Every table
+    of the job is partitioned by ``key_bucket`` (a hash of subscription_id
+    into ``buckets`` values), so a micro-batch reads only the buckets of the
+    keys it touched; the stored history is copied once into that layout.
     """
 
-    def __init__(self, spark: SparkSession, source: str, root: str, base_history: str | None = None):
+    def __init__(self, spark: SparkSession, source: str, root: str, base_history: str | None = None,
+                 buckets: int | None = None):
         self.spark = spark
         self.source = source.rstrip("/")
         self.root = root.rstrip("/")
         self.base_history = base_history
+        self.buckets = buckets or default_buckets(spark)
+        self.base_path = f"{self.root}/base_history"
         self.log_path = f"{self.root}/accepted_changes"
         self.quarantine_path = f"{self.root}/quarantined_changes"
         self.state_path = f"{self.root}/current_state_updates"
@@ -118,8 +138,17 @@ class ChangeFeedJob:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
+    def _prepare_base(self) -> None:
+        """Copy the stored history into the job's bucketed layout, once."""
+        if self.base_history is None or path_exists(self.spark, f"{self.base_path}/_SUCCESS"):
+            return
+        base = self.spark.read.schema(schemas.HISTORY).parquet(self.base_history)
+        (base.withColumn("key_bucket", key_bucket(self.buckets)).repartition("key_bucket")
+         .write.mode("overwrite").partitionBy("key_bucket").parquet(self.base_path))
+
     def run(self, files_per_trigger: int | None = None) -> None:
         """Process everything available now, then stop (rerun to continue after new files)."""
+        self._prepare_base()
         query = (self._stream(files_per_trigger).writeStream
                  .foreachBatch(self._process)
                  .option("checkpointLocation", self.checkpoint)
@@ -134,54 +163,58 @@ class ChangeFeedJob:
             return None
         return self.spark.read.schema(schema).parquet(path)
 
-    def _earlier(self, path: str, schema: T.StructType, batch_id: int) -> DataFrame | None:
-        df = self._read(path, schema)
-        return None if df is None else df.filter(F.col("batch_id") < batch_id)
+    def _in_buckets(self, df: DataFrame | None, buckets: list[int]) -> DataFrame | None:
+        return None if df is None else df.filter(F.col("key_bucket").isin(buckets))
 
-    def _write(self, df: DataFrame, path: str, batch_id: int, partition_by: list[str]) -> None:
-        """Replace this batch's folder, so a retried batch leaves exactly one copy."""
-        if partition_by:
-            # One writer task per partition value: one file per day, not one per task and day.
-            writer = df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
-        else:
-            writer = df.write.mode("overwrite")
-        writer.parquet(f"{path}/batch_id={batch_id}")
+    def _write(self, df: DataFrame, path: str, batch_id: int) -> None:
+        """Replace this batch's folder, so a retried batch leaves exactly one copy.
+
+        One writer task per bucket: one file per bucket and batch.
+        """
+        (df.repartition("key_bucket").write.mode("overwrite").partitionBy("key_bucket")
+         .parquet(f"{path}/batch_id={batch_id}"))
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        day = F.to_date("changed_at").alias("changed_date")
-        fresh = batch.dropDuplicates(["change_id"]).withColumn("changed_date", day)
+        fresh = batch.dropDuplicates(["change_id"]).withColumn("key_bucket", key_bucket(self.buckets)).persist()
+        # The buckets this batch touches: at most ``buckets`` small integers.
+        touched_buckets = [r[0] for r in fresh.select("key_bucket").distinct().collect()]
         for seen_path, schema in ((self.log_path, LOG_SCHEMA), (self.quarantine_path, QUARANTINE_SCHEMA)):
-            seen = self._earlier(seen_path, schema, batch_id)
+            seen = self._in_buckets(self._read(seen_path, schema), touched_buckets)
             if seen is not None:
-                fresh = fresh.join(seen.select("changed_date", "change_id"), ["changed_date", "change_id"],
-                                   "left_anti")
-        fresh = fresh.persist()
-        accepted, malformed = split_changes(fresh.drop("changed_date"))
-        self._write(malformed.withColumn("changed_date", day), self.quarantine_path, batch_id, ["changed_date"])
-        self._write(accepted.withColumn("changed_date", day), self.log_path, batch_id, ["changed_date"])
-        touched = accepted.select("subscription_id").distinct()
-        self._upsert_state(touched, batch_id)
-        self._rebuild_history(touched, batch_id)
+                earlier = seen.filter(F.col("batch_id") < batch_id).select("key_bucket", "change_id")
+                fresh = fresh.join(earlier, ["key_bucket", "change_id"], "left_anti")
+        accepted, malformed = split_changes(fresh.drop("key_bucket"))
+        bucket = key_bucket(self.buckets)
+        self._write(malformed.withColumn("key_bucket", bucket), self.quarantine_path, batch_id)
+        self._write(accepted.withColumn("key_bucket", bucket), self.log_path, batch_id)
+        touched = accepted.select("subscription_id").distinct().withColumn("key_bucket", bucket)
+        self._upsert_state(touched, touched_buckets, batch_id)
+        self._rebuild_history(touched, touched_buckets, batch_id)
         fresh.unpersist()
 
-    def _upsert_state(self, touched: DataFrame, batch_id: int) -> None:
+    def _touched_rows(self, path: str, schema: T.StructType, touched: DataFrame, buckets: list[int],
+                      batch_id: int) -> DataFrame:
+        rows = self._in_buckets(self._read(path, schema), buckets).filter(F.col("batch_id") <= batch_id)
+        return rows.join(touched, ["key_bucket", "subscription_id"], "left_semi")
+
+    def _upsert_state(self, touched: DataFrame, buckets: list[int], batch_id: int) -> None:
         """Latest accepted change of each touched key, over everything accepted so far."""
-        log = self._read(self.log_path, LOG_SCHEMA).filter(F.col("batch_id") <= batch_id)
-        rows = log.join(touched, "subscription_id", "left_semi").select(*ACCEPTED_COLUMNS)
+        rows = self._touched_rows(self.log_path, LOG_SCHEMA, touched, buckets, batch_id).select(*ACCEPTED_COLUMNS)
         latest = latest_per_key(rows).select(*STATE_COLUMNS[:-1], F.col("changed_at").alias("updated_at"),
                                              "change_id")
-        self._write(latest, self.state_path, batch_id, [])
+        self._write(latest.withColumn("key_bucket", key_bucket(self.buckets)), self.state_path, batch_id)
 
-    def _rebuild_history(self, touched: DataFrame, batch_id: int) -> None:
+    def _rebuild_history(self, touched: DataFrame, buckets: list[int], batch_id: int) -> None:
         """All versions of each touched key: its stored history plus its accepted changes in event order."""
         if self.base_history is None:
             return
-        base = self.spark.read.schema(schemas.HISTORY).parquet(self.base_history)
-        base_touched = base.join(touched, "subscription_id", "left_semi")
-        log = self._read(self.log_path, LOG_SCHEMA).filter(F.col("batch_id") <= batch_id)
-        rows = log.join(touched, "subscription_id", "left_semi").select(*ACCEPTED_COLUMNS)
-        versions = apply_observations(base_touched, rows, F.col("changed_at"), tie_break="change_id")
-        self._write(versions.select(*schemas.HISTORY_COLUMNS), self.history_path, batch_id, [])
+        base = (self._in_buckets(self.spark.read.schema(BASE_SCHEMA).parquet(self.base_path), buckets)
+                .join(touched, ["key_bucket", "subscription_id"], "left_semi"))
+        rows = self._touched_rows(self.log_path, LOG_SCHEMA, touched, buckets, batch_id).select(*ACCEPTED_COLUMNS)
+        versions = apply_observations(base.select(*schemas.HISTORY_COLUMNS), rows, F.col("changed_at"),
+                                      tie_break="change_id")
+        self._write(versions.select(*schemas.HISTORY_COLUMNS).withColumn("key_bucket", key_bucket(self.buckets)),
+                    self.history_path, batch_id)
 
     # -- readers (merge on read) -----------------------------------------------------------
     def accepted(self) -> DataFrame:
@@ -201,10 +234,10 @@ class ChangeFeedJob:
     def history(self) -> DataFrame:
         """The stored history with the changes applied: untouched keys as stored,
         touched keys as rebuilt by the latest batch that touched them."""
-        base = self.spark.read.schema(schemas.HISTORY).parquet(self.base_history)
-        if not path_exists(self.spark, self.history_path):
-            return base
+        base = self.spark.read.schema(BASE_SCHEMA).parquet(self.base_path).select(*schemas.HISTORY_COLUMNS)
         updates = self._read(self.history_path, HISTORY_UPDATES_SCHEMA)
+        if updates is None:
+            return effective_intervals(base)
         last = F.max("batch_id").over(Window.partitionBy("subscription_id"))
         rebuilt = (updates.withColumn("_last", last).filter(F.col("batch_id") == F.col("_last"))
                    .select(*schemas.HISTORY_COLUMNS))
@@ -213,4 +246,3 @@ class ChangeFeedJob:
         # key has overlapping open versions, the later one is the open one, as
         # it is for every key the fold rebuilds.
         return effective_intervals(untouched).unionByName(rebuilt)
-
