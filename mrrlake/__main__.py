@@ -4,7 +4,7 @@
     python -m mrrlake run <query> <data_dir> [--out <folder>] [--show N]
 
 Without ``--out`` the first rows are printed; with it the result is written
-as Parquet. Spark settings come from the usual places (spark-submit,
+as Parquet to that (new) folder. Spark settings come from the usual places (spark-submit,
 spark-defaults.conf); on a cluster set ``spark.checkpoint.dir`` to a shared
 folder, where publishing queries write their tables.
 """
@@ -35,7 +35,7 @@ def main(argv=None) -> None:
     spark = session(f"mrrlake-{args.query}")
     df = queries[args.query](spark, args.data_dir)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
 

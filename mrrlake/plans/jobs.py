@@ -37,9 +37,9 @@ def publish_staged_subscriptions(raw_subs: DataFrame, path: str) -> DataFrame:
 
 
 def set_aside_rejected(staged: DataFrame, path: str | None) -> DataFrame:
-    """Write rows with a NULL subscription_id to ``path`` (if given); return the accepted rows."""
+    """Publish rows with a NULL subscription_id to ``path`` (if given); return the accepted rows."""
     if path:
-        staged.filter(F.col("subscription_id").isNull()).write.mode("overwrite").parquet(path)
+        publish_table(staged.filter(F.col("subscription_id").isNull()), path)
     return staged.filter(F.col("subscription_id").isNotNull())
 
 

@@ -7,6 +7,7 @@ from mrrlake.sources.storage import (
     path_exists,
     publish_table,
     publish_view,
+    read_published,
     work_root,
 )
 
@@ -16,6 +17,7 @@ __all__ = [
     "path_exists",
     "publish_table",
     "publish_view",
+    "read_published",
     "read_source",
     "read_table",
     "work_root",

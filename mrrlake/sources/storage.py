@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,16 +68,41 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def _version_label() -> str:
+    """A new, unique folder label; labels sort in creation order."""
+    return f"{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+
+
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Fully rebuild a table at ``path`` and return a DataFrame reading what was written.
+    """Publish a full new version of the table at ``path``; return a DataFrame reading it.
 
-    Never pass a path the same plan reads from: Spark would delete its own input.
+    Each publication is written to its own ``version=<label>`` folder under
+    ``path`` and becomes the current table once Spark commits it; earlier
+    versions are left in place (nothing is deleted), and readers use
+    ``read_published``. A failed write therefore never damages the table
+    readers see.
     """
-    writer = df.write.mode("overwrite")
+    target = f"{path.rstrip('/')}/version={_version_label()}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def published_path(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest committed version of a published table (None if there is none)."""
+    names = [n for n in list_dirs(spark, path) if n.startswith("version=")]
+    committed = [n for n in names if path_exists(spark, f"{path.rstrip('/')}/{n}/_SUCCESS")]
+    return f"{path.rstrip('/')}/{committed[-1]}" if committed else None
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table written by ``publish_table``."""
+    current = published_path(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"no published version under {path}")
+    return spark.read.parquet(current)
 
 
 def run_label(run_ts: datetime) -> str:
@@ -128,17 +153,17 @@ class HistoryStore:
         return self.spark.read.schema(schemas.HISTORY).parquet(path)
 
     def save(self, history: DataFrame, run_ts: datetime) -> DataFrame:
-        """Write the history produced by the run at ``run_ts`` and return it read back."""
+        """Write the history produced by the run at ``run_ts`` and return it read back.
+
+        Only this run's own folder is (re)written: a folder left half-written by
+        an interrupted attempt of the same run is replaced, committed runs are
+        never touched (``has_run`` is checked first by the jobs).
+        """
         target = self.path_for(run_ts)
         history.select(*schemas.HISTORY_COLUMNS).write.mode("overwrite").parquet(target)
         return self.read(target)
 
 
-def local_scratch() -> str:
-    """A new private folder for single-machine use (tests, examples)."""
-    return tempfile.mkdtemp(prefix="mrrlake-")
-
-
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -147,11 +172,12 @@ __all__ = [
     "HistoryStore",
     "is_local",
     "list_dirs",
-    "local_scratch",
     "new_work_dir",
     "path_exists",
     "publish_table",
     "publish_view",
+    "published_path",
+    "read_published",
     "run_label",
     "work_root",
 ]

@@ -10,7 +10,7 @@ from mrrlake.operators.quality import DataQualityError
 from mrrlake.plans.jobs import replay_run, snapshot_run
 from mrrlake.plans.refresh import nightly_refresh
 from mrrlake.queries import inputs as q
-from mrrlake.sources.storage import HistoryStore
+from mrrlake.sources.storage import HistoryStore, read_published
 from tests.compare import normalise
 
 RUN = datetime(2025, 4, 6, 2)
@@ -49,10 +49,10 @@ def test_nightly_refresh_publishes_then_fails_and_reruns_identically(spark, data
     args = (spark, q.raw_users(spark, d), q.raw_subscriptions(spark, d), store, root, RUN)
     with pytest.raises(DataQualityError):
         nightly_refresh(*args)
-    report = spark.read.parquet(f"{root}/quality_report").collect()
+    report = read_published(spark, f"{root}/quality_report").collect()
     assert len(report) == 8
-    fact = spark.read.parquet(f"{root}/fct_mrr_movements").collect()
+    fact = read_published(spark, f"{root}/fct_mrr_movements").collect()
     again = nightly_refresh(*args, fail_on_check=False).collect()
     assert normalise(again) == normalise(report)
-    assert normalise(spark.read.parquet(f"{root}/fct_mrr_movements").collect()) == normalise(fact)
+    assert normalise(read_published(spark, f"{root}/fct_mrr_movements").collect()) == normalise(fact)
     assert len(store.applied_runs()) == 1
