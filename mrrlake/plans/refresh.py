@@ -6,9 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mrrlake.operators.quality import quality_report, raise_on_failure
+from mrrlake.plans.checks import check_published_marts
 from mrrlake.plans.jobs import build_marts, publish_staged_subscriptions, publish_staged_users, snapshot_run
-from mrrlake.sources.storage import HistoryStore, publish_table
+from mrrlake.sources.storage import HistoryStore
 
 
 def nightly_refresh(spark: SparkSession, raw_users: DataFrame, raw_subs: DataFrame, store: HistoryStore,
@@ -25,8 +25,6 @@ def nightly_refresh(spark: SparkSession, raw_users: DataFrame, raw_subs: DataFra
     subs = publish_staged_subscriptions(raw_subs, f"{out_root}/stg_subscriptions")
     history = snapshot_run(spark, subs, store, run_ts,
                            rejected_path=f"{out_root}/rejected_subscriptions")
-    dim, fact = build_marts(users, subs, history, out_root)
-    report = publish_table(quality_report(dim, fact).coalesce(1), f"{out_root}/quality_report")
-    if fail_on_check:
-        raise_on_failure(report)
-    return report
+    build_marts(users, subs, history, out_root)
+    return check_published_marts(spark, f"{out_root}/dim_customers", f"{out_root}/fct_mrr_movements",
+                                 f"{out_root}/quality_report", fail_on_check)

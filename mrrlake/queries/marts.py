@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mrrlake.functions.movement import ACCEPTED_MOVEMENT_TYPES
 from mrrlake.operators import customers, diagnostics, movements, quality, revenue
+from mrrlake.plans.checks import check_published_marts
 from mrrlake.plans.refresh import nightly_refresh as refresh_job
 from mrrlake.queries import inputs as q
 from mrrlake.sources.storage import HistoryStore, new_work_dir, publish_table
@@ -74,11 +75,16 @@ def fact_unaccepted_movement_types(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish dimension and fact, then evaluate the eight declared checks on what was written."""
+    """Publish dimension and fact, then evaluate the eight declared checks on what was written.
+
+    The report is returned for inspection; ``check_published_marts`` with its
+    default ``fail_on_check=True`` is the job that ends failed on a failing check.
+    """
     out = new_work_dir(spark, "quality_report")
-    dim = publish_table(_dimension(spark, data_dir), f"{out}/dim_customers")
-    fact = publish_table(_fact(spark, data_dir), f"{out}/fct_mrr_movements")
-    return publish_table(quality.quality_report(dim, fact).coalesce(1), f"{out}/quality_report")
+    publish_table(_dimension(spark, data_dir), f"{out}/dim_customers")
+    publish_table(_fact(spark, data_dir), f"{out}/fct_mrr_movements")
+    return check_published_marts(spark, f"{out}/dim_customers", f"{out}/fct_mrr_movements",
+                                 f"{out}/quality_report", fail_on_check=False)
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
