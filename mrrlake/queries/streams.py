@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ from mrrlake.sources.storage import work_root
 from mrrlake.streaming.changes import LAYOUT_VERSION, ChangeFeedJob, default_buckets
 
 
+# One streaming run per job folder at a time within this process.
+_FEED_LOCK = threading.Lock()
+
+
 def run_change_feed(spark: SparkSession, data_dir: str) -> ChangeFeedJob:
     """Bring the change-feed tables of ``data_dir`` up to date and return the job.
 
@@ -25,10 +30,11 @@ def run_change_feed(spark: SparkSession, data_dir: str) -> ChangeFeedJob:
     source = f"{data_dir.rstrip('/')}/subscription_changes.parquet"
     base = q.history_path(data_dir)
     buckets = default_buckets(spark)
-    tag = hashlib.sha1(f"{LAYOUT_VERSION}|{buckets}|{source}|{base}".encode()).hexdigest()[:16]
-    job = ChangeFeedJob(spark, source, f"{work_root(spark)}/mrrlake/change_feed-{tag}", base_history=base,
-                        buckets=buckets)
-    job.run()
+    with _FEED_LOCK:
+        tag = hashlib.sha1(f"{LAYOUT_VERSION}|{buckets}|{source}|{base}".encode()).hexdigest()[:16]
+        job = ChangeFeedJob(spark, source, f"{work_root(spark)}/mrrlake/change_feed-{tag}", base_history=base,
+                            buckets=buckets)
+        job.run()
     return job
 
 
