@@ -219,11 +219,15 @@ def movements_by_country_month(fact: DataFrame, raw_users: DataFrame) -> DataFra
     """Movements per owner country, month and type.
 
     Movements are first counted per (owner, month, type), so the join to the
-    users table sees one row per owner-month-type, not one per movement.
+    users table sees one row per owner-month-type, not one per movement. A
+    movement counts once per distinct raw row of its owner.
     """
     per_owner = fact.groupBy("user_id", F.trunc("movement_date", "month").alias("month"),
                              "mrr_movement_type").agg(_n().alias("movements"))
-    return (with_owner_country(per_owner, raw_users)
+    # Each distinct raw user row is a match, so a user with two different rows counts under each.
+    user_rows = (raw_users.filter(F.col("user_id").isNotNull()).dropDuplicates()
+                 .select("user_id", clean_country("country").alias("country")))
+    return (per_owner.join(user_rows, "user_id", "left")
             .groupBy("country", "month", "mrr_movement_type")
             .agg(F.sum("movements").cast("long").alias("movements")))
 
