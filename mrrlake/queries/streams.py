@@ -6,9 +6,7 @@ import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from mrrlake.operators.movements import label_versions
 from mrrlake.operators.revenue import running_active_mrr
 from mrrlake.queries import inputs as q
 from mrrlake.sources.storage import work_root
@@ -31,9 +29,9 @@ def run_change_feed(spark: SparkSession, data_dir: str) -> ChangeFeedJob:
     base = q.history_path(data_dir)
     buckets = default_buckets(spark)
     with _FEED_LOCK:
-        tag = hashlib.sha1(f"{LAYOUT_VERSION}|{buckets}|{source}|{base}".encode()).hexdigest()[:16]
+        tag = hashlib.sha1(f"{LAYOUT_VERSION}|{buckets}|{q.FEED_FIRST_DAY}|{source}|{base}".encode()).hexdigest()[:16]
         job = ChangeFeedJob(spark, source, f"{work_root(spark)}/mrrlake/change_feed-{tag}", base_history=base,
-                            buckets=buckets)
+                            buckets=buckets, counts_from=q.FEED_FIRST_DAY)
         job.run()
     return job
 
@@ -53,18 +51,9 @@ def stream_changes_into_history(spark: SparkSession, data_dir: str) -> DataFrame
     return run_change_feed(spark, data_dir).history()
 
 
-def daily_movement_counts(history: DataFrame, first_day) -> DataFrame:
-    """Movements per day of valid_from and label, for versions from ``first_day`` on."""
-    labelled = label_versions(history).filter(F.col("valid_from") >= F.lit(first_day).cast("timestamp_ntz"))
-    delta = F.col("mrr_amount") - F.col("previous_mrr")
-    return labelled.groupBy(F.to_date("valid_from").alias("day"), "mrr_movement_type").agg(
-        F.count(F.lit(1)).alias("movements"),
-        F.coalesce(F.sum(delta), F.lit(0)).cast("decimal(38,2)").alias("mrr_change"))
-
-
 def stream_daily_movement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily movement counts by type from the streamed history; late messages count on their own day."""
-    return daily_movement_counts(run_change_feed(spark, data_dir).history(), q.FEED_FIRST_DAY)
+    """Daily movement counts by type, kept per micro-batch; late messages correct their own day."""
+    return run_change_feed(spark, data_dir).daily_movement_counts()
 
 
 def stream_running_active_mrr(spark: SparkSession, data_dir: str) -> DataFrame:

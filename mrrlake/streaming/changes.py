@@ -15,7 +15,7 @@ it with Structured Streaming and, per micro-batch (``foreachBatch``):
    replaces a newer one;
 4. rebuilds the history of the touched keys from the stored history plus all
    their accepted changes in event-time order, so a late message lands where
-   it belongs.
+   it belongs, and (optionally) their per-day movement counts.
 
 Every write of batch N goes to partitions tagged ``batch_id=N`` and replaces
 them if the batch is retried, so a restart after a stop neither loses nor
@@ -26,6 +26,8 @@ batch that touched it.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,11 +35,12 @@ from pyspark.sql import types as T
 from mrrlake import schemas
 from mrrlake.functions import is_datetime_text, is_plain_decimal, parse_money, parse_timestamp
 from mrrlake.operators.history import apply_observations, effective_intervals
+from mrrlake.operators.movements import label_versions
 from mrrlake.operators.staging import UNKNOWN_OWNER
 from mrrlake.sources.storage import path_exists
 
 # Version of the job's output layout; a job folder is only resumed by the same layout.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 CHANGE_COLUMNS = [f.name for f in schemas.SUBSCRIPTION_CHANGES.fields]
 ACCEPTED_COLUMNS = ["change_id", "subscription_id", "user_id", "plan_name", "status", "mrr_amount",
@@ -109,7 +112,7 @@ class ChangeFeedJob:
     """
 
     def __init__(self, spark: SparkSession, source: str, root: str, base_history: str | None = None,
-                 buckets: int | None = None):
+                 buckets: int | None = None, counts_from: date | None = None):
         self.spark = spark
         self.source = source.rstrip("/")
         self.root = root.rstrip("/")
@@ -120,6 +123,8 @@ class ChangeFeedJob:
         self.quarantine_path = f"{self.root}/quarantined_changes"
         self.state_path = f"{self.root}/current_state_updates"
         self.history_path = f"{self.root}/history_updates"
+        self.counts_path = f"{self.root}/daily_count_updates"
+        self.counts_from = counts_from
         self.checkpoint = f"{self.root}/_checkpoint"
 
     # -- source ---------------------------------------------------------------------------
@@ -212,11 +217,22 @@ class ChangeFeedJob:
                 .join(touched, ["key_bucket", "subscription_id"], "left_semi"))
         rows = self._touched_rows(self.log_path, LOG_SCHEMA, touched, buckets, batch_id).select(*ACCEPTED_COLUMNS)
         versions = apply_observations(base.select(*schemas.HISTORY_COLUMNS), rows, F.col("changed_at"),
-                                      tie_break="change_id")
+                                      tie_break="change_id").persist()
         self._write(versions.select(*schemas.HISTORY_COLUMNS).withColumn("key_bucket", key_bucket(self.buckets)),
                     self.history_path, batch_id)
+        if self.counts_from is not None:
+            contributions = movement_contributions(versions, self.counts_from)
+            self._write(contributions.withColumn("key_bucket", key_bucket(self.buckets)), self.counts_path, batch_id)
+        versions.unpersist()
 
     # -- readers (merge on read) -----------------------------------------------------------
+    def _latest_rebuilds(self) -> DataFrame | None:
+        """Per touched key, the last batch that rebuilt its history."""
+        updates = self._read(self.history_path, HISTORY_UPDATES_SCHEMA)
+        if updates is None:
+            return None
+        return updates.groupBy("subscription_id").agg(F.max("batch_id").alias("batch_id"))
+
     def accepted(self) -> DataFrame:
         """Typed accepted changes, one row per change_id."""
         return self._read(self.log_path, LOG_SCHEMA).select(*ACCEPTED_COLUMNS)
@@ -246,3 +262,45 @@ class ChangeFeedJob:
         # key has overlapping open versions, the later one is the open one, as
         # it is for every key the fold rebuilds.
         return effective_intervals(untouched).unionByName(rebuilt)
+
+    def daily_movement_counts(self) -> DataFrame:
+        """Movements per day and label from ``counts_from`` on, as kept batch by batch.
+
+        Each micro-batch wrote the per-day movements of the keys it touched; a
+        key's latest batch replaces its earlier ones, so a late message corrects
+        the day it belongs to. Keys the feed never touched contribute their
+        stored versions.
+        """
+        base = self.spark.read.schema(BASE_SCHEMA).parquet(self.base_path).select(*schemas.HISTORY_COLUMNS)
+        latest = self._latest_rebuilds()
+        parts = []
+        if latest is not None:
+            kept = self._read(self.counts_path, COUNTS_SCHEMA)
+            if kept is not None:
+                parts.append(kept.join(latest, ["subscription_id", "batch_id"], "left_semi")
+                             .select(*COUNT_COLUMNS))
+            base = base.join(latest.select("subscription_id"), "subscription_id", "left_anti")
+        parts.append(movement_contributions(base, self.counts_from))
+        allc = parts[0]
+        for p in parts[1:]:
+            allc = allc.unionByName(p)
+        return allc.groupBy("day", "mrr_movement_type").agg(
+            F.sum("movements").cast("long").alias("movements"),
+            F.sum("mrr_change").cast("decimal(38,2)").alias("mrr_change"))
+
+
+COUNT_COLUMNS = ["subscription_id", "day", "mrr_movement_type", "movements", "mrr_change"]
+COUNTS_SCHEMA = T.StructType([
+    T.StructField("subscription_id", T.StringType()), T.StructField("day", T.DateType()),
+    T.StructField("mrr_movement_type", T.StringType()), T.StructField("movements", T.LongType()),
+    T.StructField("mrr_change", T.DecimalType(38, 2)), _BATCH, _BUCKET])
+
+
+def movement_contributions(versions: DataFrame, first_day: date) -> DataFrame:
+    """Per key, day and label: movements of versions starting on or after ``first_day`` and their
+    MRR change (amount minus previous amount where both are known)."""
+    labelled = label_versions(versions).filter(F.col("valid_from") >= F.lit(first_day).cast("timestamp_ntz"))
+    delta = F.col("mrr_amount") - F.col("previous_mrr")
+    return labelled.groupBy("subscription_id", F.to_date("valid_from").alias("day"), "mrr_movement_type").agg(
+        F.count(F.lit(1)).alias("movements"),
+        F.coalesce(F.sum(delta), F.lit(0)).cast("decimal(38,2)").alias("mrr_change"))

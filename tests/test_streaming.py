@@ -2,6 +2,7 @@
 and a restart neither loses nor repeats a change."""
 
 import tempfile
+from datetime import date
 
 import pytest
 from pyspark.sql import Window
@@ -26,8 +27,8 @@ def feed(spark, data_root):
 
 
 def run(spark, source, base):
-    job = ChangeFeedJob(spark, source, tempfile.mkdtemp(prefix="job-"), base_history=base)
-    return job
+    return ChangeFeedJob(spark, source, tempfile.mkdtemp(prefix="job-"), base_history=base,
+                         counts_from=date(2025, 1, 1))
 
 
 def test_batches_equal_one_pass(spark, data_root, feed):
@@ -39,6 +40,8 @@ def test_batches_equal_one_pass(spark, data_root, feed):
         con.execute(reference_sql("stream_changes_into_history")).fetchall())
     assert normalise(job.current_state().collect()) == normalise(
         con.execute(reference_sql("stream_current_state")).fetchall())
+    assert normalise(job.daily_movement_counts().collect()) == normalise(
+        con.execute(reference_sql("stream_daily_movement_counts")).fetchall())
     accepted = job.accepted().collect()
     quarantined = job.quarantined().collect()
     ids = {r["change_id"] for r in accepted} | {r["change_id"] for r in quarantined}
