@@ -11,6 +11,6 @@ def test_list(capsys):
     assert any(line.startswith("monthly_mrr_bridge: ") for line in lines)
 
 
-def test_catalog_holds_every_query_with_reference_sql():
-    from mrrlake.queries import reference_sql_names
-    assert set(reference_sql_names()) <= set(all_queries())
+def test_catalog_holds_every_query_with_duckdb_statement():
+    from mrrlake.queries import duckdb_statement_names
+    assert set(duckdb_statement_names()) <= set(all_queries())

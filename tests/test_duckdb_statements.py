@@ -2,7 +2,7 @@
 
 import pytest
 
-from mrrlake.queries import approx, history, marts, raw, reference_sql, reference_sql_names, streams
+from mrrlake.queries import approx, history, marts, raw, duckdb_statement, duckdb_statement_names, streams
 from tests.compare import diff, duckdb_over
 
 MODULES = [raw, history, marts, approx, streams]
@@ -20,30 +20,30 @@ def query(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", duckdb_statement_names())
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
-def test_matches_reference_sql(spark, data_root, name, folder):
+def test_matches_duckdb_statement(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
-    expected = duckdb_over(data_dir).execute(reference_sql(name)).fetchall()
+    expected = duckdb_over(data_dir).execute(duckdb_statement(name)).fetchall()
     actual = query(name)(spark, data_dir).collect()
     assert diff(actual, expected) == ""
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", duckdb_statement_names())
 def test_odd_rows(spark, data_root, name):
     data_dir = f"{data_root}/odd"
     if name in REFUSE_CONFLICTS:
         with pytest.raises(Exception, match="two different rows in one run"):
             query(name)(spark, data_dir).collect()
         return
-    expected = duckdb_over(data_dir).execute(reference_sql(name)).fetchall()
+    expected = duckdb_over(data_dir).execute(duckdb_statement(name)).fetchall()
     actual = query(name)(spark, data_dir).collect()
     assert diff(actual, expected) == ""
 
 
-def test_columns_follow_reference_sql(spark, data_root):
+def test_columns_follow_duckdb_statement(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     con = duckdb_over(data_dir)
-    for name in reference_sql_names():
-        cols = [d[0] for d in con.execute(reference_sql(name)).description]
+    for name in duckdb_statement_names():
+        cols = [d[0] for d in con.execute(duckdb_statement(name)).description]
         assert query(name)(spark, data_dir).columns == cols, name

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mrrlake import schemas
 from mrrlake.streaming.changes import ChangeFeedJob
-from mrrlake.queries import reference_sql
+from mrrlake.queries import duckdb_statement
 from tests.compare import duckdb_over, normalise
 
 
@@ -37,11 +37,11 @@ def test_batches_equal_one_pass(spark, data_root, feed):
     job = run(spark, f"{feed}/*", base)
     job.run(files_per_trigger=1)
     assert normalise(job.history().collect()) == normalise(
-        con.execute(reference_sql("stream_changes_into_history")).fetchall())
+        con.execute(duckdb_statement("stream_changes_into_history")).fetchall())
     assert normalise(job.current_state().collect()) == normalise(
-        con.execute(reference_sql("stream_current_state")).fetchall())
+        con.execute(duckdb_statement("stream_current_state")).fetchall())
     assert normalise(job.daily_movement_counts().collect()) == normalise(
-        con.execute(reference_sql("stream_daily_movement_counts")).fetchall())
+        con.execute(duckdb_statement("stream_daily_movement_counts")).fetchall())
     accepted = job.accepted().collect()
     quarantined = job.quarantined().collect()
     ids = {r["change_id"] for r in accepted} | {r["change_id"] for r in quarantined}
