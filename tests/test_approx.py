@@ -59,3 +59,22 @@ def test_heavy_owners(spark, data_root, folder):
             assert owner in got and abs(got[owner] - share) <= 0.05 * share
         if share < 0.005:
             assert owner not in got
+
+
+def test_sketched_users_by_country_on_large_groups(spark, data_root):
+    from mrrlake.operators.sketches import sketched_active_users_by_country
+    from mrrlake.queries import inputs as q
+
+    d = f"{data_root}/sf0.1"
+    exact = dict(duckdb_over(d).execute("""
+        select c.country, count(distinct coalesce(s.user_id, 'unknown'))
+        from raw_subscriptions s
+        left join (select distinct user_id, upper(trim(country, ' ')) as country from raw_users
+                   where user_id is not null) c on coalesce(s.user_id, 'unknown') = c.user_id
+        where s.status = 'active' and s.subscription_id is not null group by 1""").fetchall())
+    got = {r["country"]: r["approx_users"] for r in
+           sketched_active_users_by_country(q.raw_subscriptions(spark, d), q.raw_users(spark, d)).collect()}
+    assert set(got) == set(exact)
+    for k, v in exact.items():
+        if v >= 200:
+            assert abs(got[k] - v) <= 0.05 * v, k
