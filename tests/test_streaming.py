@@ -57,3 +57,39 @@ def test_restart_does_not_repeat(spark, data_root, feed):
     before = normalise(job.accepted().collect())
     job.run(files_per_trigger=1)
     assert normalise(job.accepted().collect()) == before
+
+
+def test_late_message_lands_in_event_time_order(spark):
+    from datetime import datetime
+    from decimal import Decimal
+
+    # Made-up history and messages for the test: one subscription edited twice,
+    # the earlier edit arriving late, plus a repeated delivery and a malformed one.
+    root = tempfile.mkdtemp(prefix="late-")
+    base = spark.createDataFrame(
+        [("s1", "u1", "pro", Decimal("99.00"), "active", datetime(2024, 1, 2), datetime(2024, 12, 29, 2), None)],
+        schemas.HISTORY)
+    base.write.parquet(f"{root}/history.parquet")
+    c2 = (2, "s1", "u1", "pro", "active", "199.00", "2024-01-02", datetime(2025, 1, 10), datetime(2025, 1, 10, 0, 1))
+    c1 = (1, "s1", "u1", "pro", "cancelled", "99.00", "2024-01-02", datetime(2025, 1, 5), datetime(2025, 1, 12))
+    c3 = (3, "s1", "u1", "pro", "active", "USD 5", "2024-01-02", datetime(2025, 1, 11), datetime(2025, 1, 12))
+    spark.createDataFrame([c2], schemas.SUBSCRIPTION_CHANGES).write.parquet(f"{root}/feed/part1")
+    spark.createDataFrame([c1, c2, c3], schemas.SUBSCRIPTION_CHANGES).write.parquet(f"{root}/feed/part2")
+    job = ChangeFeedJob(spark, f"{root}/feed/*", f"{root}/job", base_history=f"{root}/history.parquet",
+                        counts_from=date(2025, 1, 1))
+    job.run(files_per_trigger=1)
+    history = [(r["status"], r["mrr_amount"], r["valid_from"], r["valid_to"])
+               for r in job.history().orderBy("valid_from").collect()]
+    assert history == [
+        ("active", Decimal("99.00"), datetime(2024, 12, 29, 2), datetime(2025, 1, 5)),
+        ("cancelled", Decimal("99.00"), datetime(2025, 1, 5), datetime(2025, 1, 10)),
+        ("active", Decimal("199.00"), datetime(2025, 1, 10), None),
+    ]
+    state = job.current_state().collect()
+    assert [(r["mrr_amount"], r["updated_at"]) for r in state] == [(Decimal("199.00"), datetime(2025, 1, 10))]
+    counts = {(r["day"], r["mrr_movement_type"]): (r["movements"], r["mrr_change"])
+              for r in job.daily_movement_counts().collect()}
+    assert counts == {(date(2025, 1, 5), "Churn"): (1, Decimal("0.00")),
+                      (date(2025, 1, 10), "Expansion"): (1, Decimal("100.00"))}
+    assert sorted(r["change_id"] for r in job.accepted().collect()) == [1, 2]
+    assert [r["change_id"] for r in job.quarantined().collect()] == [3]
