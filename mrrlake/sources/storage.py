@@ -62,6 +62,18 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/mrrlake/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a new folder under the shared work root and read it back.
+
+    Cuts the lineage of an intermediate result that several later passes read
+    (model fitting, for example), without recomputing it per pass or holding
+    it in executor memory.
+    """
+    target = new_work_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a result under a name for SQL users (recomputed on read, like a view)."""
     df.createOrReplaceTempView(name)
@@ -171,6 +183,7 @@ def is_local(spark: SparkSession) -> bool:
 __all__ = [
     "HistoryStore",
     "is_local",
+    "materialize",
     "list_dirs",
     "new_work_dir",
     "path_exists",
