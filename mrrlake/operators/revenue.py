@@ -20,9 +20,13 @@ def _n():
     return F.count(F.lit(1))
 
 
-def live_subscriptions(subs: DataFrame) -> DataFrame:
-    """Staged live rows with an id, exact repeats once."""
-    return subs.filter(F.col("subscription_id").isNotNull()).dropDuplicates()
+def live_subscriptions(raw_subs: DataFrame) -> DataFrame:
+    """Live rows with an id, exact raw repeats once, then staged.
+
+    Repeats are removed on the raw text, before any parsing, so only distinct
+    rows are typed.
+    """
+    return stage_subscriptions(raw_subs.filter(F.col("subscription_id").isNotNull()).dropDuplicates())
 
 
 def active_only(df: DataFrame) -> DataFrame:

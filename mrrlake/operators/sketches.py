@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mrrlake.functions.movement import ACTIVE
-from mrrlake.operators.revenue import user_countries
+from mrrlake.operators.revenue import live_subscriptions, user_countries
 
 # Relative standard deviation of the distinct-count sketch (about 1%).
 DISTINCT_RSD = 0.01
@@ -48,10 +48,10 @@ def sketched_active_users_by_country(raw_subs: DataFrame, raw_users: DataFrame)
         F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("approx_users"))
 
 
-def approx_mrr_percentiles_by_plan(staged: DataFrame) -> DataFrame:
+def approx_mrr_percentiles_by_plan(raw_subs: DataFrame) -> DataFrame:
     """Exact count and approximate median, 90th and 99th percentile of active MRR per plan."""
-    values = (staged.filter((F.col("status") == F.lit(ACTIVE)) & F.col("mrr_amount").isNotNull()
-                            & F.col("subscription_id").isNotNull()).dropDuplicates())
+    values = (live_subscriptions(raw_subs)
+              .filter((F.col("status") == F.lit(ACTIVE)) & F.col("mrr_amount").isNotNull()))
     q = F.percentile_approx("mrr_amount", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
     return values.groupBy("plan_name").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "plan_name", "n",

@@ -15,7 +15,7 @@ def approx_active_users_by_country(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_mrr_percentiles_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of active MRR per plan."""
-    return sketches.approx_mrr_percentiles_by_plan(q.staged_subscriptions(spark, data_dir))
+    return sketches.approx_mrr_percentiles_by_plan(q.raw_subscriptions(spark, data_dir))
 
 
 def approx_heavy_owners(spark: SparkSession, data_dir: str) -> DataFrame:

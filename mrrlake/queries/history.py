@@ -60,7 +60,7 @@ def history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key sorted into new, changed, same or missing against the live table."""
-    live = revenue.live_subscriptions(q.staged_subscriptions(spark, data_dir))
+    live = revenue.live_subscriptions(q.raw_subscriptions(spark, data_dir))
     return h.detect_changes(q.history(spark, data_dir), live)
 
 
@@ -96,7 +96,7 @@ def changed_subscription_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ownership_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscriptions whose live owner differs from their open version's (stale, untracked) owner."""
-    return revenue.ownership_drift(q.history(spark, data_dir), q.staged_subscriptions(spark, data_dir))
+    return revenue.ownership_drift(q.history(spark, data_dir), q.raw_subscriptions(spark, data_dir))
 
 
 def version_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

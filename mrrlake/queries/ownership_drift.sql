@@ -1,10 +1,8 @@
 -- Keys whose open version's owner differs from the live owner.
 select h.subscription_id, h.user_id as history_user_id, l.user_id as live_user_id
-from subscription_history h join (select distinct subscription_id, user_id from (select distinct * from (
-    select subscription_id, coalesce(user_id, 'unknown') as user_id, plan_name, status,
+from subscription_history h join (select distinct subscription_id, user_id from (select subscription_id, coalesce(user_id, 'unknown') as user_id, plan_name, status,
            cast(trim(mrr_amount, ' ') as decimal(10,2)) as mrr_amount,
            cast(created_at as timestamp) as created_at
-    from raw_subscriptions
-) x where subscription_id is not null) x) l
+    from (select distinct * from raw_subscriptions where subscription_id is not null) r) x) l
   on h.subscription_id = l.subscription_id
 where h.valid_to is null and h.user_id is distinct from l.user_id

@@ -79,16 +79,16 @@ def ownerless_subscription_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mrr_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current active subscriptions and MRR per plan."""
-    return revenue.mrr_by_plan(q.staged_subscriptions(spark, data_dir))
+    return revenue.mrr_by_plan(q.raw_subscriptions(spark, data_dir))
 
 
 def mrr_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current active customers and MRR per cleaned country."""
-    return revenue.mrr_by_country(q.staged_subscriptions(spark, data_dir), q.raw_users(spark, data_dir))
+    return revenue.mrr_by_country(q.raw_subscriptions(spark, data_dir), q.raw_users(spark, data_dir))
 
 
 def top_customers_by_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred users with the highest current active MRR."""
-    return revenue.top_customers_by_mrr(q.staged_subscriptions(spark, data_dir), q.raw_users(spark, data_dir), 100)
+    return revenue.top_customers_by_mrr(q.raw_subscriptions(spark, data_dir), q.raw_users(spark, data_dir), 100)
 
 

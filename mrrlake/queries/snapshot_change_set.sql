@@ -1,10 +1,8 @@
 -- Each key as new, changed, same or missing (live table against open versions).
-with e as (select distinct * from (
-    select subscription_id, coalesce(user_id, 'unknown') as user_id, plan_name, status,
+with e as (select subscription_id, coalesce(user_id, 'unknown') as user_id, plan_name, status,
            cast(trim(mrr_amount, ' ') as decimal(10,2)) as mrr_amount,
            cast(created_at as timestamp) as created_at
-    from raw_subscriptions
-) x where subscription_id is not null),
+    from (select distinct * from raw_subscriptions where subscription_id is not null) r),
 o as (select * from subscription_history where valid_to is null)
 select coalesce(o.subscription_id, e.subscription_id) as subscription_id,
        case when o.subscription_id is null then 'new'
