@@ -176,13 +176,8 @@ class HistoryStore:
         return self.read(target)
 
 
-def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 __all__ = [
     "HistoryStore",
-    "is_local",
     "materialize",
     "list_dirs",
     "new_work_dir",
