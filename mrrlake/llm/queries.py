@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mrrlake.llm.contamination import contained_items
 from mrrlake.llm.mixture import mix_sources
+from mrrlake.llm.token_index import read_documents, write_token_index
+from mrrlake.sources.storage import new_work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_file() -> str:
+    """The byte-level BPE file in the folder that TOKENIZER_DIR names, on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which benchmark items each document repeats, and how many of its words."""
     found = contained_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
@@ -26,3 +35,10 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mix_sources(_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
     return mixed.select("document.doc_id", "size", "source_size", "target",
                         (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token ids to a new index and report what it holds of each."""
+    path = new_work_dir(spark, "token-index")
+    write_token_index(_table(spark, data_dir, "documents"), path, tokenizer_file())
+    return read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
