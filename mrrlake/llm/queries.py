@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from mrrlake.llm.contamination import contained_items
 from mrrlake.llm.mixture import mix_sources
+from mrrlake.llm.quality import quality_scores
 from mrrlake.llm.token_index import read_documents, write_token_index
+from mrrlake.llm.toxicity import toxicity_scores
 from mrrlake.sources.storage import new_work_dir
 
 
@@ -42,3 +44,15 @@ def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "token-index")
     write_token_index(_table(spark, data_dir, "documents"), path, tokenizer_file())
     return read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; those under 0.3 are predicted to be of low quality."""
+    scores = quality_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; those from 0.5 up are predicted to be toxic."""
+    scores = toxicity_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
