@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mrrlake.llm import personal_data, secrets, spans
 from mrrlake.llm.contamination import contained_items
 from mrrlake.llm.mixture import mix_sources
 from mrrlake.llm.quality import quality_scores
@@ -56,3 +57,21 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; those from 0.5 up are predicted to be toxic."""
     scores = toxicity_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
     return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def _span_report(found: DataFrame, kinds: tuple[str, ...], by_kind: bool) -> DataFrame:
+    """Counts per kind and a digest of the strict spans, and the text of all spans."""
+    counts = [spans.count_kind(F.col("strict"), k).alias(f"n_{k}") for k in kinds]
+    strict, every = (spans.as_text(spans.ordered(F.col(c), kinds, by_kind)) for c in ("strict", "spans"))
+    return found.select("doc_id", *counts, F.sha2(strict, 256).alias("base_sha256"), every.alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers."""
+    found = personal_data.personal_data(_table(spark, data_dir, "documents"))
+    return _span_report(found, personal_data.KINDS, by_kind=True)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds passwords, access keys and other credentials."""
+    return _span_report(secrets.secrets(_table(spark, data_dir, "documents")), secrets.KINDS, by_kind=False)
