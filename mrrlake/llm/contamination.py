@@ -109,3 +109,9 @@ def _occurrences(texts: DataFrame, prefixes: DataFrame) -> DataFrame:
             .select("doc_id", F.when(F.col("window").isNull(), F.col("at")).alias("n_words"),
                     F.when(F.col("window").isNotNull(),
                            F.struct(first.alias("start"), (first + length).alias("end"))).alias("span"), "items"))
+
+
+def without_benchmark(documents: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
+    """The documents, with all their columns, that hold no window of any benchmark item."""
+    hit = contained_items(documents, benchmark, size).filter("n_hit > 0").select("doc_id")
+    return documents.join(hit, "doc_id", "left_anti")

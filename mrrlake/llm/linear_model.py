@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,3 +97,16 @@ def score(documents: DataFrame, weights: np.ndarray, extract: Extractor) -> Data
 
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(scores, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, score double")
+
+
+def keep(documents: DataFrame, weights: np.ndarray, extract: Extractor, least: float) -> DataFrame:
+    """The documents, with all their columns, whose score is ``least`` or more."""
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, stop, data, offsets in text_chunks(pc.fill_null(batch.column("text"), "")):
+                index, first = distinct_features(extract, data, offsets)
+                total = np.add.reduceat(weights[index].astype("f8"), first[:-1])
+                good = 1 / (1 + np.exp(-np.clip(total, -30, 30))) >= least
+                yield batch.slice(row, stop - row).filter(pa.array(good))
+
+    return documents.mapInArrow(kept, documents.schema)

@@ -11,10 +11,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mrrlake.llm.linear_model import fit, held_out, score
+from mrrlake.llm.linear_model import fit, held_out, keep, score
 from mrrlake.llm.words import FOLDED, find_runs, hash_segments, mix
 
 LABELLED_DOCUMENTS = 8_000
+# Documents that score less are taken for low quality.
+LEAST_SCORE = 0.3
 _LOWER, _UPPER, _DIGIT, _STOP, _CALL, _SYMBOL, _SAME = (1 << i for i in range(7))
 
 
@@ -57,3 +59,9 @@ def quality_scores(documents: DataFrame, labels: DataFrame, most: int = LABELLED
     """
     weights = fit(documents, labels, "quality", word_ngrams, most)
     return score(documents, weights, word_ngrams).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score")
+
+
+def good_documents(documents: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS,
+                   least: float = LEAST_SCORE) -> DataFrame:
+    """The documents, with all their columns, that do not score as low quality."""
+    return keep(documents, fit(documents, labels, "quality", word_ngrams, most), word_ngrams, least)

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from mrrlake.llm import personal_data, secrets, spans
 from mrrlake.llm.contamination import contained_items
 from mrrlake.llm.mixture import mix_sources
-from mrrlake.llm.quality import quality_scores
+from mrrlake.llm.near_duplicates import near_duplicate_classes
+from mrrlake.llm.quality import LEAST_SCORE, quality_scores
+from mrrlake.llm.repeated_passages import repeated_passages
 from mrrlake.llm.token_index import read_documents, write_token_index
 from mrrlake.llm.toxicity import toxicity_scores
+from mrrlake.llm.vector_search import nearest_vectors
 from mrrlake.sources.storage import new_work_dir
 
 
@@ -48,9 +51,9 @@ def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality score of every document; those under 0.3 are predicted to be of low quality."""
+    """Quality score of every document; those under the least score are predicted to be of low quality."""
     scores = quality_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
-    return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    return scores.withColumn("predicted", (F.col("score") >= LEAST_SCORE).cast("int"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +78,19 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds passwords, access keys and other credentials."""
     return _span_report(secrets.secrets(_table(spark, data_dir, "documents")), secrets.KINDS, by_kind=False)
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_vectors(vectors, vectors.filter(F.col("vec_id") % 20 == 0))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that each document shares with an earlier one."""
+    return repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return near_duplicate_classes(_table(spark, data_dir, "documents"))
