@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from mrrlake.sources.storage import materialize
 
-DOCUMENTS_PER_BLOCK = 50_000
+DOCUMENTS_PER_BLOCK = 10_000
 
 
 def text_size(text: Column) -> Column:
