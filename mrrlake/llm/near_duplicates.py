@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mrrlake.llm.copies import codes_of, linked_classes, text_key, with_codes
@@ -92,26 +92,43 @@ def _similarities(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(align, "a long, b long, similarity double")
 
 
-def _links(documents: DataFrame, members: DataFrame) -> DataFrame:
-    """Verified links (a, b) between documents that share a band.
+def _candidates(members: DataFrame, priority: Column) -> DataFrame:
+    """Pairs (a, b) of each member of a group with the group's lead, the member of highest priority."""
+    leads = members.groupBy("key").agg(F.max(F.struct(priority.alias("priority"), "doc_id")).alias("lead"))
+    return (members.join(leads.select("key", F.col("lead.doc_id").alias("lead")), "key").filter("lead <> doc_id")
+            .select(F.least("lead", "doc_id").alias("a"), F.greatest("lead", "doc_id").alias("b")).distinct())
 
-    In every band the least document is compared with all others; those unlike
-    it are taken up again without it, until none is left. So no document goes
-    uncompared, and no pairs are made beyond one per document and round.
+
+def _similar(pairs: DataFrame, codes: DataFrame, label: str) -> DataFrame:
+    return materialize(_similarities(with_codes(pairs, codes)).filter(F.col("similarity") >= SIMILARITY)
+                       .select("a", "b"), label)
+
+
+def _classes(documents: DataFrame, banded: DataFrame) -> DataFrame:
+    """Classes of the documents (doc_id, bands) that are linked to another.
+
+    First, all that share a band are compared with the one among them that
+    shares most bands with others: the text that edited copies go back to.
+    Then those that share two bands but no class yet are compared within that
+    smaller group. Pairs grow with the documents, not with the size of groups.
     """
-    codes = codes_of(documents, members)
-    links = None
-    while True:
-        lead = members.groupBy("band").agg(F.min("doc_id").alias("a"))
-        open_ = materialize(members.join(lead, "band").filter("a <> doc_id")
-                            .select("band", "a", F.col("doc_id").alias("b")), "near-copies")
-        judged = materialize(_similarities(with_codes(open_.select("a", "b").distinct(), codes)), "similarities")
-        similar = judged.filter(F.col("similarity") >= SIMILARITY).select("a", "b")
-        links = similar if links is None else links.unionByName(similar)
-        if judged.filter(F.col("similarity") < SIMILARITY).isEmpty():
-            return links
-        members = open_.join(judged.filter(F.col("similarity") < SIMILARITY), ["a", "b"]).select(
-            "band", F.col("b").alias("doc_id"))
+    keys = banded.select("doc_id", F.explode("bands").alias("key"))
+    sizes = keys.groupBy("key").count().filter("count > 1")
+    members = materialize(keys.join(sizes, "key"), "shared-bands")
+    shared = members.groupBy("doc_id").agg(F.sum("count").alias("shared"))
+    codes = codes_of(documents, shared)
+    links = _similar(_candidates(members.join(shared, "doc_id"), F.col("shared")), codes, "near-copies")
+    classes = linked_classes(links)
+    after = F.concat(F.slice("bands", 2, BANDS), F.slice("bands", 1, 1))
+    twice = (banded.join(shared, "doc_id", "left_semi")
+             .select("doc_id", F.explode(F.zip_with("bands", after, lambda x, y: F.xxhash64(x, y))).alias("key")))
+    apart = _candidates(twice, F.xxhash64("doc_id", "key"))
+    for side in ("a", "b"):
+        apart = apart.join(classes.select(F.col("doc_id").alias(side), F.col("class_id").alias(f"class_{side}")),
+                           side, "left")
+    apart = apart.filter(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
+    more = _similar(apart, codes, "nearer-copies")
+    return classes if more.isEmpty() else linked_classes(links.unionByName(more))
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -124,11 +141,9 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """
     sketched = materialize(_sketched(documents), "sketches")
     firsts = materialize(sketched.groupBy("digest").agg(F.min("doc_id").alias("first")), "first-copies")
-    bands = (sketched.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-             .select("doc_id", F.explode("bands").alias("band")).distinct())
-    shared = bands.groupBy("band").count().filter("count > 1").select("band")
-    links = _links(documents, materialize(bands.join(shared, "band"), "shared-bands"))
-    classes = linked_classes(links).withColumnRenamed("doc_id", "first")
+    banded = sketched.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").filter(
+        F.size("bands") > 0).dropDuplicates(["doc_id"])
+    classes = _classes(documents, banded.select("doc_id", "bands")).withColumnRenamed("doc_id", "first")
     merged = firsts.join(classes, "first", "left").select("digest", F.coalesce("class_id", "first").alias("class_id"))
     return sketched.select("doc_id", "digest").join(merged, "digest").select("doc_id", "class_id")
 
