@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mrrlake.llm.copies import codes_of, text_key, with_codes
-from mrrlake.llm.words import shingle_hashes, text_chunks, word_hashes
+from mrrlake.llm.words import mix, shingle_hashes, text_chunks, word_hashes
 from mrrlake.sources.storage import materialize
 
 SEED_WORDS = 5
@@ -28,10 +28,17 @@ GAP_COST = 0.1
 
 
 def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and place of a document's seeds, each hash once; none if it has too few words for a passage."""
+    """Hash and place of a document's seeds, each hash once; none if it has too few words for a passage.
+
+    Where one word is repeated, equal runs follow each other; they are told
+    apart by how many came before.
+    """
     if len(hashes) < LEAST_WORDS:
         return np.zeros(0, "u8"), np.zeros(0, "i8")
     runs = shingle_hashes(hashes, SEED_WORDS)
+    at = np.arange(len(runs))
+    streak = at - np.maximum.accumulate(np.where(np.append(True, runs[1:] != runs[:-1]), at, 0))
+    runs = np.where(streak > 0, mix(runs + streak.astype("u8")), runs)
     windows = np.lib.stride_tricks.sliding_window_view(runs, WINDOW)
     places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
     found, first = np.unique(runs[places], return_index=True)
