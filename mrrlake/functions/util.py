@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,17 @@ def as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def instant(at: datetime) -> Column:
+    """A zone-less time as a literal that no session time zone shifts."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def micros_between(start, end) -> Column:
+    """Microseconds from one zone-less time to another, whatever the session time zone."""
+    seconds = (as_col(end) - as_col(start)).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("long")
+
+
 def null_safe_differs(left: list[Column], right: list[Column]) -> Column:
     """True when any pair differs, treating NULL = NULL as equal and NULL vs value as a change."""
     out = None

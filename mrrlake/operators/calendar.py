@@ -18,6 +18,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mrrlake.functions.util import instant, micros_between
+
 
 class MonthStarts:
     """Instants at midnight on the first day of ``n`` consecutive months from ``start``."""
@@ -48,8 +50,7 @@ class EvenInstants:
     def first_index(self, ts) -> Column:
         """Smallest k with t_k >= ts, clipped to [0, n]."""
         ts = F.col(ts) if isinstance(ts, str) else ts
-        t0 = F.lit(self.start).cast("timestamp_ntz")
-        micros = F.timestamp_diff("MICROSECOND", t0, ts)
+        micros = micros_between(instant(self.start), ts)
         k = F.ceil(micros / F.lit(86_400_000_000 * self.step_days)).cast("int")
         return F.least(F.greatest(k, F.lit(0)), F.lit(self.n))
 

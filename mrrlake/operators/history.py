@@ -11,19 +11,22 @@ of many dated extracts, or a feed of individual changes -- is the same fold:
 take each key's open version (if any) as its starting state, add the new
 observations in time order, and keep the observations that differ from their
 predecessor. The fold is a single window pass partitioned by key, so any
-number of runs costs one shuffle and one sort, and already closed versions
-pass through untouched.
+number of runs costs one shuffle and one sort of the open versions and the new
+rows; closed versions are not shuffled.
+
+Any table can keep such a history: ``key`` names its key, ``tracked`` the
+columns whose changes open a version, and ``values`` all columns kept besides.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mrrlake.functions.util import null_safe_differs
-from mrrlake.schemas import HISTORY_COLUMNS
+from mrrlake.functions.util import instant, null_safe_differs
 
 KEY = "subscription_id"
 TRACKED = ("plan_name", "status", "mrr_amount")
@@ -68,48 +71,49 @@ def _fold(observations: DataFrame, key: str, tracked, value_cols: list[str],
     opens = F.lag(_TS).over(w_state).isNull() | null_safe_differs(
         [F.col(c) for c in tracked], [F.lag(c).over(w_state) for c in tracked])
     versions = states.withColumn("_opens", opens).filter(F.col("_opens") | F.col(_SEED)).drop("_opens")
-    # A version ends where the key's next version starts; a stored version also
-    # keeps its own end if that is earlier (least() skips a NULL end).
+    # A version ends where the key's next version starts. Of several stored
+    # versions only the last is open to change; the others stay as they are.
     nxt = F.lead(_TS).over(w_state)
     return versions.select(
         key,
         *value_cols,
         F.col(_TS).alias("valid_from"),
-        F.when(F.col(_SEED), F.least(F.col(_STORED_TO), nxt)).otherwise(nxt).alias("valid_to"),
+        F.when(F.col(_SEED) & F.coalesce(F.lead(_SEED).over(w_state), F.lit(False)), F.col(_STORED_TO))
+         .when(F.col(_SEED), F.least(F.col(_STORED_TO), nxt)).otherwise(nxt).alias("valid_to"),
     )
 
 
-def _observations(rows: DataFrame, ts: Column, key: str, tie_break: str | None) -> DataFrame:
-    cols = [key, *VALUE_COLUMNS]
+def _observations(rows: DataFrame, ts: Column, key: str, tie_break: str | None,
+                  values: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
+    cols = [key, *values]
     extra = [F.col(tie_break)] if tie_break else []
     return rows.filter(F.col(key).isNotNull()).select(
         *cols, *extra, ts.cast("timestamp_ntz").alias(_TS), F.lit(False).alias(_SEED),
         F.lit(None).cast("timestamp_ntz").alias(_STORED_TO))
 
 
-def _seeds(stored: DataFrame, key: str, tie_break: str | None) -> DataFrame:
+def _seeds(stored: DataFrame, key: str, tie_break: str | None, values: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     extra = [F.lit(None).cast("long").alias(tie_break)] if tie_break else []
     return stored.select(
-        key, *VALUE_COLUMNS, *extra, F.col("valid_from").alias(_TS), F.lit(True).alias(_SEED),
+        key, *values, *extra, F.col("valid_from").alias(_TS), F.lit(True).alias(_SEED),
         F.col("valid_to").alias(_STORED_TO))
 
 
 def backfill_history(staged: DataFrame, ts_col: str = "extracted_at", key: str = KEY,
-                     tracked=TRACKED) -> DataFrame:
+                     tracked=TRACKED, values: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """Full history from many dated extracts in one pass, as if each had been a snapshot run.
 
     ``staged`` holds staged subscription rows and the run time ``ts_col``. Rows
     with a NULL key are dropped, exact repeats in a run count once, and two
     different rows for a key in one run fail the job.
     """
-    obs = _observations(staged, F.col(ts_col), key, None)
-    return _fold(obs, key, tracked, VALUE_COLUMNS, None).select(*HISTORY_COLUMNS)
+    return _fold(_observations(staged, F.col(ts_col), key, None, values), key, tracked, list(values), None)
 
 
-def start_history(extract: DataFrame, run_ts: datetime, key: str = KEY, tracked=TRACKED) -> DataFrame:
+def start_history(extract: DataFrame, run_ts: datetime, key: str = KEY, tracked=TRACKED,
+                  values: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """First run: every live key becomes an open version starting at ``run_ts``."""
-    obs = _observations(extract, F.lit(run_ts), key, None)
-    return _fold(obs, key, tracked, VALUE_COLUMNS, None).select(*HISTORY_COLUMNS)
+    return _fold(_observations(extract, instant(run_ts), key, None, values), key, tracked, list(values), None)
 
 
 def current_versions(history: DataFrame) -> DataFrame:
@@ -122,21 +126,21 @@ def closed_versions(history: DataFrame) -> DataFrame:
 
 
 def apply_observations(history: DataFrame, rows: DataFrame, ts: Column, key: str = KEY,
-                       tracked=TRACKED, tie_break: str | None = None) -> DataFrame:
+                       tracked=TRACKED, tie_break: str | None = None,
+                       values: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """Apply time-stamped staged rows on top of a stored history.
 
-    Every stored version is kept; the key's latest one is the starting state,
-    and an observation that differs from the state before it in a tracked
-    column closes it and opens a new version. Stored and new versions go
-    through the same window pass, so each version ends where the key's next
-    one starts: a sound history keeps its intervals, and a stored history with
-    overlapping versions (several open ones) comes out with one open version
-    and contiguous intervals. Observations must be later than the stored versions.
+    The key's open version (of several, the latest) is the starting state, and
+    an observation that differs from the state before it in a tracked column
+    closes it and opens a new version. A key without an open version starts
+    anew with its first observation. All other stored versions are returned as
+    they are; closed ones pass no shuffle. Observations must be later than the
+    stored versions.
     """
-    obs = _observations(rows, ts, key, tie_break)
-    seeds = _seeds(history, key, tie_break)
-    folded = _fold(seeds.unionByName(obs), key, tracked, VALUE_COLUMNS, tie_break)
-    return folded.select(*HISTORY_COLUMNS)
+    seeds = _seeds(current_versions(history), key, tie_break, values)
+    folded = _fold(seeds.unionByName(_observations(rows, ts, key, tie_break, values)), key, tracked, list(values),
+                   tie_break)
+    return closed_versions(history).select(*folded.columns).unionByName(folded)
 
 
 def latest_valid_from(history: DataFrame):
@@ -145,7 +149,8 @@ def latest_valid_from(history: DataFrame):
 
 
 def advance_history(history: DataFrame, extract: DataFrame, run_ts: datetime, key: str = KEY,
-                    tracked=TRACKED, check_run_ts: bool = True) -> DataFrame:
+                    tracked=TRACKED, check_run_ts: bool = True,
+                    values: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """One snapshot run at ``run_ts``: close changed versions, open new ones, keep the rest.
 
     ``extract`` is the staged live table. Keys missing from it stay open;
@@ -156,7 +161,7 @@ def advance_history(history: DataFrame, extract: DataFrame, run_ts: datetime, ke
         latest = latest_valid_from(history)
         if latest is not None and run_ts <= latest:
             raise ValueError(f"run_ts {run_ts} is not after the latest stored valid_from {latest}")
-    return apply_observations(history, extract, F.lit(run_ts), key, tracked)
+    return apply_observations(history, extract, instant(run_ts), key, tracked, values=values)
 
 
 def replay_extracts(history: DataFrame, extracts: DataFrame, ts_col: str = "extracted_at",
@@ -170,14 +175,14 @@ def replay_extracts(history: DataFrame, extracts: DataFrame, ts_col: str = "extr
     if after is None:
         after = latest_valid_from(history)
     if after is not None:
-        extracts = extracts.filter(F.col(ts_col) > F.lit(after))
+        extracts = extracts.filter(F.col(ts_col) > instant(after))
     return apply_observations(history, extracts, F.col(ts_col), key, tracked)
 
 
 def detect_changes(history: DataFrame, extract: DataFrame, key: str = KEY, tracked=TRACKED) -> DataFrame:
     """Sort every key into new, changed, same or missing (open versions vs. the extract).
 
-    ``extract`` must hold one row per key (staged, repeats removed).
+    A key with several rows or open versions has changed if any pair of them differs.
     """
     h = current_versions(history).select(key, *[F.col(c).alias(f"h_{c}") for c in tracked],
                                          F.lit(True).alias("_in_history"))
@@ -188,12 +193,25 @@ def detect_changes(history: DataFrame, extract: DataFrame, key: str = KEY, track
             .when(F.col("_in_extract").isNull(), F.lit("missing"))
             .when(differs, F.lit("changed"))
             .otherwise(F.lit("same")))
-    return joined.select(key, case.alias("change_case"))
+    # Of the cases that one key can have more than one of, 'changed' is the least.
+    return joined.groupBy(key).agg(F.min(case).alias("change_case"))
+
+
+def column_drift(history: DataFrame, extract: DataFrame, key: str = KEY, tracked=TRACKED) -> DataFrame:
+    """Which tracked columns differ between a key's open version and its row in the extract.
+
+    One row per key with at least one difference; with several rows or open
+    versions, a column differs if any pair of them does.
+    """
+    h = current_versions(history).select(key, *[F.col(c).alias(f"h_{c}") for c in tracked])
+    e = extract.select(key, *[F.col(c).alias(f"e_{c}") for c in tracked])
+    flags = [F.max(~F.col(f"h_{c}").eqNullSafe(F.col(f"e_{c}"))).alias(f"{c}_differs") for c in tracked]
+    return h.join(e, key).groupBy(key).agg(*flags).filter(F.greatest(*[F.col(f"{c}_differs") for c in tracked]))
 
 
 def history_as_of(history: DataFrame, as_of: datetime) -> DataFrame:
     """The version of every key in force at ``as_of``: valid_from <= as_of < valid_to."""
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = instant(as_of)
     return history.filter((F.col("valid_from") <= t)
                           & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))
 

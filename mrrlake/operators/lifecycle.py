@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from mrrlake.functions.movement import ACTIVE, CANCELLED
 from mrrlake.functions import movement_key
+from mrrlake.functions.util import instant, micros_between
 from mrrlake.operators.movements import label_versions
 
 
 def version_timeline(history: DataFrame) -> DataFrame:
     """Every version numbered within its subscription, with its duration in days (NULL while open)."""
     w = Window.partitionBy("subscription_id").orderBy("valid_from")
-    micros = F.timestamp_diff("MICROSECOND", F.col("valid_from"), F.col("valid_to"))
+    micros = micros_between("valid_from", "valid_to")
     return history.select(
         "subscription_id", "valid_from",
         F.rank().over(w).alias("version_no"),
@@ -32,8 +33,8 @@ def subscription_tenure(history: DataFrame, last_run: datetime) -> DataFrame:
     per_key = history.groupBy("subscription_id").agg(
         F.min("valid_from").alias("first_seen"),
         F.min(F.when(is_cancelled, F.col("valid_from"))).alias("cancelled_at"))
-    end = F.coalesce(F.col("cancelled_at"), F.lit(last_run).cast("timestamp_ntz"))
-    micros = F.timestamp_diff("MICROSECOND", F.col("first_seen"), end)
+    end = F.coalesce(F.col("cancelled_at"), instant(last_run))
+    micros = micros_between("first_seen", end)
     return per_key.select("subscription_id", "first_seen", "cancelled_at",
                           F.floor(micros / F.lit(86_400_000_000)).cast("int").alias("tenure_days"))
 
@@ -58,7 +59,7 @@ def repeated_churn(history: DataFrame) -> DataFrame:
 
 def late_change_arrivals(changes: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Distinct change messages received more than ``threshold_seconds`` after the change."""
-    micros = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("received_at"))
+    micros = micros_between("changed_at", "received_at")
     late = changes.filter(micros > F.lit(threshold_seconds * 1_000_000))
     return late.select(
         "change_id", "subscription_id", "changed_at", "received_at",

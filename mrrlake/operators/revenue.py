@@ -21,12 +21,8 @@ def _n():
 
 
 def live_subscriptions(raw_subs: DataFrame) -> DataFrame:
-    """Live rows with an id, exact raw repeats once, then staged.
-
-    Repeats are removed on the raw text, before any parsing, so only distinct
-    rows are typed.
-    """
-    return stage_subscriptions(raw_subs.filter(F.col("subscription_id").isNotNull()).dropDuplicates())
+    """Staged live rows with an id; rows equal after staging (29 and 29.00) count once."""
+    return stage_subscriptions(raw_subs.filter(F.col("subscription_id").isNotNull())).dropDuplicates()
 
 
 def active_only(df: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mrrlake.operators.customers import customer_dimension
+from mrrlake.functions.util import instant
 from mrrlake.operators.history import (
+    KEY,
     advance_history,
     apply_observations,
     backfill_history,
@@ -22,7 +24,7 @@ from mrrlake.operators.history import (
 )
 from mrrlake.operators.movements import mrr_movements
 from mrrlake.operators.staging import stage_subscriptions, stage_users
-from mrrlake.sources.storage import HistoryStore, publish_table
+from mrrlake.sources.storage import HistoryStore, publish_table, run_label
 
 
 def publish_staged_users(raw_users: DataFrame, path: str) -> DataFrame:
@@ -35,29 +37,34 @@ def publish_staged_subscriptions(raw_subs: DataFrame, path: str) -> DataFrame:
     return publish_table(stage_subscriptions(raw_subs), path)
 
 
-def set_aside_rejected(staged: DataFrame, path: str | None) -> DataFrame:
-    """Publish rows with a NULL subscription_id to ``path`` (if given); return the accepted rows."""
+def set_aside_rejected(staged: DataFrame, path: str | None, key: str = KEY) -> DataFrame:
+    """Publish rows with a NULL key to ``path`` (if given); return the accepted rows."""
     if path:
-        publish_table(staged.filter(F.col("subscription_id").isNull()), path)
-    return staged.filter(F.col("subscription_id").isNotNull())
+        publish_table(staged.filter(F.col(key).isNull()), path)
+    return staged.filter(F.col(key).isNotNull())
 
 
 def snapshot_run(spark: SparkSession, staged: DataFrame, store: HistoryStore, run_ts: datetime,
-                 rejected_path: str | None = None) -> DataFrame:
+                 rejected_path: str | None = None, **table) -> DataFrame:
     """Apply one snapshot run at ``run_ts`` and commit the new history as its own version.
 
     If the run is already committed (a restart after a stop), the committed
-    version is returned and nothing is applied twice. Otherwise the newest
-    version before ``run_ts`` is advanced; with none, the history starts.
+    version is returned and nothing is applied twice. A run older than a
+    committed one is refused. Otherwise the newest version is advanced; with
+    none, the history starts. ``table`` gives key, tracked and values of a
+    history that is not of subscriptions.
     """
     if store.has_run(run_ts):
         return store.read(store.path_for(run_ts))
-    accepted = set_aside_rejected(staged, rejected_path)
-    previous = store.read(store.latest_path(before=run_ts))
+    later = [run for run in store.applied_runs() if run > run_label(run_ts)]
+    if later:
+        raise ValueError(f"run {run_ts} is older than the committed run {later[-1]}")
+    accepted = set_aside_rejected(staged, rejected_path, table.get("key", KEY))
+    previous = store.read()
     if previous is None:
-        new = start_history(accepted, run_ts)
+        new = start_history(accepted, run_ts, **table)
     else:
-        new = advance_history(previous, accepted, run_ts)
+        new = advance_history(previous, accepted, run_ts, **table)
     return store.save(new, run_ts)
 
 
@@ -91,7 +98,7 @@ def replay_run(spark: SparkSession, staged_extracts: DataFrame, store: HistorySt
         after = max(after, done) if after is not None else done
     if last is None or (after is not None and last <= after):
         return current
-    pending = staged_extracts.filter(F.col(ts_col) > F.lit(after)) if after is not None else staged_extracts
+    pending = staged_extracts.filter(F.col(ts_col) > instant(after)) if after is not None else staged_extracts
     return store.save(apply_observations(current, pending, F.col(ts_col)), last)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from mrrlake.operators import diagnostics, history as h, lifecycle, revenue
 from mrrlake.plans.jobs import backfill_run, replay_run, set_aside_rejected, snapshot_run
 from mrrlake.queries import inputs as q
-from mrrlake.sources.storage import HistoryStore, new_work_dir
+from mrrlake.schemas import USER_HISTORY
+from mrrlake.sources.storage import HistoryStore, new_work_dir, publish_table
 
 
 def start_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +49,26 @@ def replay_extracts_into_history(spark: SparkSession, data_dir: str) -> DataFram
     return replay_run(spark, staged, store)
 
 
+def snapshot_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One snapshot run of the users table on top of the stored user history.
+
+    Ids with several different rows are set aside with the rows that have none.
+    """
+    root = new_work_dir(spark, "snapshot_users")
+    store = HistoryStore(spark, f"{root}/history", f"{data_dir.rstrip('/')}/user_history.parquet", USER_HISTORY)
+    staged = q.staged_users(spark, data_dir).dropDuplicates()
+    several = staged.groupBy("user_id").count().filter("count > 1").select("user_id")
+    publish_table(staged.join(several, "user_id", "left_semi"), f"{root}/ambiguous")
+    return snapshot_run(spark, staged.join(several, "user_id", "left_anti"), store, q.LIVE_RUN_TS, f"{root}/rejected",
+                        key="user_id", tracked=("country", "signup_date"), values=("country", "signup_date"))
+
+
+def tracked_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tracked columns of each subscription's open version differ from the live row."""
+    live = revenue.live_subscriptions(q.raw_subscriptions(spark, data_dir))
+    return h.column_drift(q.history(spark, data_dir), live)
+
+
 def current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open version of every subscription."""
     return h.current_versions(q.history(spark, data_dir)).drop("valid_to")

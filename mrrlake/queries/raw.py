@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mrrlake.operators import diagnostics, revenue, validation
+from mrrlake.operators import diagnostics, prices, revenue, validation
 from mrrlake.plans.jobs import publish_staged_subscriptions, publish_staged_users
 from mrrlake.queries import inputs as q
-from mrrlake.sources.storage import new_work_dir
+from mrrlake.sources.storage import materialize, new_work_dir, publish_table
+from mrrlake.sources.tables import read_table
 
 
 def stage_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +93,13 @@ def top_customers_by_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.top_customers_by_mrr(q.raw_subscriptions(spark, data_dir), q.raw_users(spark, data_dir), 100)
 
 
+
+
+def normalise_prices_to_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every recurring price as monthly revenue in US dollars, and apart the prices that are none."""
+    root = new_work_dir(spark, "prices")
+    priced = materialize(prices.prices_with_rates(read_table(spark, data_dir, "subscription_prices"),
+                                                  read_table(spark, data_dir, "exchange_rates")), "prices")
+    publish_table(priced.filter("reason is not null").drop("mrr_usd"), f"{root}/set_aside")
+    return publish_table(priced.filter("reason is null").select("subscription_id", "starts_at", "mrr_usd"),
+                         f"{root}/mrr")

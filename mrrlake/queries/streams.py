@@ -2,37 +2,24 @@
 
 from __future__ import annotations
 
-import hashlib
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 
 from mrrlake.operators.revenue import running_active_mrr
 from mrrlake.queries import inputs as q
-from mrrlake.sources.storage import work_root
-from mrrlake.streaming.changes import LAYOUT_VERSION, ChangeFeedJob, default_buckets
-
-
-# One streaming run per job folder at a time within this process.
-_FEED_LOCK = threading.Lock()
+from mrrlake.sources.storage import new_work_dir
+from mrrlake.streaming.changes import ChangeFeedJob
 
 
 def run_change_feed(spark: SparkSession, data_dir: str) -> ChangeFeedJob:
-    """Bring the change-feed tables of ``data_dir`` up to date and return the job.
+    """Stream the whole change feed of ``data_dir`` into a new job folder and return the job.
 
-    The job keeps one folder per (feed, stored history) under the shared work
-    root, as a continuously running stream would: the first call processes the
-    whole feed, later calls resume from the streaming checkpoint and process
-    only files that arrived since.
+    A service that keeps running gives ``ChangeFeedJob`` a folder of its own,
+    which later runs resume.
     """
-    source = f"{data_dir.rstrip('/')}/subscription_changes.parquet"
-    base = q.history_path(data_dir)
-    buckets = default_buckets(spark)
-    with _FEED_LOCK:
-        tag = hashlib.sha1(f"{LAYOUT_VERSION}|{buckets}|{q.FEED_FIRST_DAY}|{source}|{base}".encode()).hexdigest()[:16]
-        job = ChangeFeedJob(spark, source, f"{work_root(spark)}/mrrlake/change_feed-{tag}", base_history=base,
-                            buckets=buckets, counts_from=q.FEED_FIRST_DAY)
-        job.run()
+    job = ChangeFeedJob(spark, f"{data_dir.rstrip('/')}/subscription_changes.parquet",
+                        new_work_dir(spark, "change-feed"), base_history=q.history_path(data_dir),
+                        counts_from=q.FEED_FIRST_DAY)
+    job.run()
     return job
 
 

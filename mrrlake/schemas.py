@@ -38,6 +38,13 @@ HISTORY = _struct(
     ("status", S), ("created_at", TS), ("valid_from", TS), ("valid_to", TS),
 )
 
+USER_HISTORY = _struct(("user_id", S), ("country", S), ("signup_date", TS), ("valid_from", TS), ("valid_to", TS))
+
+SUBSCRIPTION_PRICES = _struct(("subscription_id", S), ("starts_at", TS), ("billing_interval", S), ("currency", S),
+                              ("price", MONEY))
+
+EXCHANGE_RATES = _struct(("currency", S), ("published_at", TS), ("usd_per_unit", T.DecimalType(10, 6)))
+
 STAGED_USERS = _struct(("user_id", S), ("country", S), ("signup_date", TS))
 
 STAGED_SUBSCRIPTIONS = _struct(
@@ -52,6 +59,9 @@ TABLES = {
     "subscription_extracts": SUBSCRIPTION_EXTRACTS,
     "subscription_history": HISTORY,
     "subscription_changes": SUBSCRIPTION_CHANGES,
+    "user_history": USER_HISTORY,
+    "subscription_prices": SUBSCRIPTION_PRICES,
+    "exchange_rates": EXCHANGE_RATES,
 }
 
 HISTORY_COLUMNS = [f.name for f in HISTORY.fields]

@@ -15,6 +15,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from mrrlake import schemas
 
@@ -130,8 +131,10 @@ class HistoryStore:
     version, so a failed write leaves the previous history intact.
     """
 
-    def __init__(self, spark: SparkSession, root: str, initial: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, initial: str | None = None,
+                 schema: StructType = schemas.HISTORY):
         """``initial`` is an existing history table used until this store holds a committed run."""
+        self.schema = schema
         self.spark = spark
         self.root = root.rstrip("/")
         self.initial = initial
@@ -162,7 +165,7 @@ class HistoryStore:
         path = path or self.latest_path()
         if path is None:
             return None
-        return self.spark.read.schema(schemas.HISTORY).parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def save(self, history: DataFrame, run_ts: datetime) -> DataFrame:
         """Write the history produced by the run at ``run_ts`` and return it read back.
@@ -172,7 +175,7 @@ class HistoryStore:
         never touched (``has_run`` is checked first by the jobs).
         """
         target = self.path_for(run_ts)
-        history.select(*schemas.HISTORY_COLUMNS).write.mode("overwrite").parquet(target)
+        history.select(*self.schema.names).write.mode("overwrite").parquet(target)
         return self.read(target)
 
 

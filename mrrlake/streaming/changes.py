@@ -40,7 +40,6 @@ from mrrlake.operators.staging import UNKNOWN_OWNER
 from mrrlake.sources.storage import path_exists
 
 # Version of the job's output layout; a job folder is only resumed by the same layout.
-LAYOUT_VERSION = 3
 
 CHANGE_COLUMNS = [f.name for f in schemas.SUBSCRIPTION_CHANGES.fields]
 ACCEPTED_COLUMNS = ["change_id", "subscription_id", "user_id", "plan_name", "status", "mrr_amount",
@@ -87,14 +86,6 @@ def latest_per_key(rows: DataFrame, ts: str = "changed_at", seq: str = "change_i
     return rows.groupBy("subscription_id").agg(best.alias("r")).select("subscription_id", "r.*")
 
 
-def default_buckets(spark: SparkSession) -> int:
-    """Bucket count following the cluster's shuffle parallelism (1 to 4096).
-
-    A job folder must always be used with the bucket count it was created with.
-    """
-    return max(1, min(4096, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-
-
 def key_bucket(buckets: int) -> F.Column:
     """Hash bucket of the subscription id: the partition key of the job's tables."""
     return F.pmod(F.xxhash64("subscription_id"), F.lit(buckets)).cast("int")
@@ -112,12 +103,12 @@ class ChangeFeedJob:
     """
 
     def __init__(self, spark: SparkSession, source: str, root: str, base_history: str | None = None,
-                 buckets: int | None = None, counts_from: date | None = None):
+                 buckets: int = 16, counts_from: date | None = None):
         self.spark = spark
         self.source = source.rstrip("/")
         self.root = root.rstrip("/")
         self.base_history = base_history
-        self.buckets = buckets or default_buckets(spark)
+        self.buckets = buckets
         self.base_path = f"{self.root}/base_history"
         self.log_path = f"{self.root}/accepted_changes"
         self.quarantine_path = f"{self.root}/quarantined_changes"
@@ -143,6 +134,14 @@ class ChangeFeedJob:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
+    def _keep_settings(self) -> None:
+        """Note the bucket count with the job's tables; a resumed job goes on with the count noted."""
+        path = f"{self.root}/settings"
+        if path_exists(self.spark, f"{path}/_SUCCESS"):
+            self.buckets = self.spark.read.schema("buckets int").parquet(path).first()["buckets"]
+        else:
+            self.spark.range(1).select(F.lit(self.buckets).alias("buckets")).write.mode("overwrite").parquet(path)
+
     def _prepare_base(self) -> None:
         """Copy the stored history into the job's bucketed layout, once."""
         if self.base_history is None or path_exists(self.spark, f"{self.base_path}/_SUCCESS"):
@@ -153,6 +152,7 @@ class ChangeFeedJob:
 
     def run(self, files_per_trigger: int | None = None) -> None:
         """Process everything available now, then stop (rerun to continue after new files)."""
+        self._keep_settings()
         self._prepare_base()
         query = (self._stream(files_per_trigger).writeStream
                  .foreachBatch(self._process)
@@ -180,14 +180,16 @@ class ChangeFeedJob:
          .parquet(f"{path}/batch_id={batch_id}"))
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["change_id"]).withColumn("key_bucket", key_bucket(self.buckets)).persist()
+        delivered = batch.dropDuplicates(["change_id"]).withColumn("key_bucket", key_bucket(self.buckets)).persist()
         # The buckets this batch touches: at most ``buckets`` small integers.
-        touched_buckets = [r[0] for r in fresh.select("key_bucket").distinct().collect()]
+        touched_buckets = [r[0] for r in delivered.select("key_bucket").distinct().collect()]
+        fresh = delivered
         for seen_path, schema in ((self.log_path, LOG_SCHEMA), (self.quarantine_path, QUARANTINE_SCHEMA)):
             seen = self._in_buckets(self._read(seen_path, schema), touched_buckets)
             if seen is not None:
                 earlier = seen.filter(F.col("batch_id") < batch_id).select("key_bucket", "change_id")
                 fresh = fresh.join(earlier, ["key_bucket", "change_id"], "left_anti")
+        fresh = fresh.persist()
         accepted, malformed = split_changes(fresh.drop("key_bucket"))
         bucket = key_bucket(self.buckets)
         self._write(malformed.withColumn("key_bucket", bucket), self.quarantine_path, batch_id)
@@ -196,6 +198,7 @@ class ChangeFeedJob:
         self._upsert_state(touched, touched_buckets, batch_id)
         self._rebuild_history(touched, touched_buckets, batch_id)
         fresh.unpersist()
+        delivered.unpersist()
 
     def _touched_rows(self, path: str, schema: T.StructType, touched: DataFrame, buckets: list[int],
                       batch_id: int) -> DataFrame:
@@ -216,7 +219,7 @@ class ChangeFeedJob:
         base = (self._in_buckets(self.spark.read.schema(BASE_SCHEMA).parquet(self.base_path), buckets)
                 .join(touched, ["key_bucket", "subscription_id"], "left_semi"))
         rows = self._touched_rows(self.log_path, LOG_SCHEMA, touched, buckets, batch_id).select(*ACCEPTED_COLUMNS)
-        versions = apply_observations(base.select(*schemas.HISTORY_COLUMNS), rows, F.col("changed_at"),
+        versions = apply_observations(effective_intervals(base.select(*schemas.HISTORY_COLUMNS)), rows, F.col("changed_at"),
                                       tie_break="change_id").persist()
         self._write(versions.select(*schemas.HISTORY_COLUMNS).withColumn("key_bucket", key_bucket(self.buckets)),
                     self.history_path, batch_id)
