@@ -179,6 +179,32 @@ def replay_extracts(history: DataFrame, extracts: DataFrame, ts_col: str = "extr
     return apply_observations(history, extracts, F.col(ts_col), key, tracked)
 
 
+def run_counts(history: DataFrame, extracts: DataFrame, ts_col: str = "extracted_at", key: str = KEY,
+               tracked=TRACKED) -> DataFrame:
+    """How many keys each run over dated extracts finds new, changed, same and missing.
+
+    ``history`` is the history before the first of the runs. Keys stay open, so
+    a row is compared with the key's row before it, and the missing keys of a
+    run are those opened before it less those it found.
+    """
+    seeds = current_versions(history).select(key, *tracked, F.col("valid_from").alias(_TS), F.lit(True).alias(_SEED))
+    seen = extracts.filter(F.col(key).isNotNull()).select(key, *tracked, F.col(ts_col).alias(_TS),
+                                                          F.lit(False).alias(_SEED))
+    order = Window.partitionBy(key).orderBy(_TS, F.desc(_SEED))
+    before = F.lag(F.struct(_TS, *tracked)).over(order)
+    case = (F.when(F.col("_before").isNull(), "new")
+            .when(null_safe_differs([F.col(c) for c in tracked], [F.col(f"_before.{c}") for c in tracked]), "changed")
+            .otherwise("same"))
+    # Repeats in a run and all but the first of several open versions have a row of their kind before them.
+    rows = (seeds.unionByName(seen).withColumn("_before", before)
+            .filter(F.col("_before").isNull() | (~F.col(_SEED) & (F.col(f"_before.{_TS}") < F.col(_TS)))))
+    runs = rows.groupBy(F.when(~F.col(_SEED), F.col(_TS)).alias("run_ts")).agg(
+        *[F.count_if(case == name).alias(f"{name}_keys") for name in ("new", "changed", "same")])
+    earlier = Window.orderBy(F.asc_nulls_first("run_ts")).rowsBetween(Window.unboundedPreceding, -1)
+    missing = F.coalesce(F.sum("new_keys").over(earlier), F.lit(0)) - F.col("changed_keys") - F.col("same_keys")
+    return runs.withColumn("missing_keys", missing).filter(F.col("run_ts").isNotNull())
+
+
 def detect_changes(history: DataFrame, extract: DataFrame, key: str = KEY, tracked=TRACKED) -> DataFrame:
     """Sort every key into new, changed, same or missing (open versions vs. the extract).
 

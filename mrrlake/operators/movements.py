@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mrrlake.functions import classify_movement, movement_key
+from mrrlake.functions.movement import ACTIVE
+from mrrlake.operators.history import effective_intervals
+from mrrlake.operators.staging import UNKNOWN_OWNER
 
 FACT_COLUMNS = [
     "movement_id", "subscription_id", "user_id", "plan_name", "current_mrr",
@@ -57,3 +60,28 @@ def mrr_movements(history: DataFrame) -> DataFrame:
         F.col("valid_from").alias("movement_date"),
         classify_movement("mrr_amount", "previous_mrr", "status").alias("mrr_movement_type"),
     )
+
+
+def customer_movements(history: DataFrame) -> DataFrame:
+    """Instants at which a customer's MRR over all their subscriptions changes, labelled.
+
+    An owner's changes are summed per instant before the running sum, so an
+    owner of very many subscriptions costs one row per instant. A customer is
+    New again when they return, and a second paid subscription is an Expansion.
+    """
+    paying = effective_intervals(history).filter(
+        (F.col("status") == ACTIVE) & (F.col("mrr_amount") > 0) & (F.col("user_id") != UNKNOWN_OWNER)
+        & F.col("valid_from").isNotNull())
+    amount = F.col("mrr_amount").cast("decimal(38,2)")
+    steps = paying.select("user_id", F.inline(F.array(
+        F.struct(F.col("valid_from").alias("movement_date"), amount.alias("change")),
+        F.struct(F.col("valid_to").alias("movement_date"), (-amount).alias("change")))))
+    changes = (steps.filter(F.col("movement_date").isNotNull()).groupBy("user_id", "movement_date")
+               .agg(F.sum("change").alias("change")).filter("change <> 0"))
+    total = F.sum("change").over(Window.partitionBy("user_id").orderBy("movement_date"))
+    before, after = F.col("previous_mrr"), F.col("current_mrr")
+    return changes.withColumn("current_mrr", total.cast("decimal(38,2)")).select(
+        "user_id", "movement_date", (after - F.col("change")).cast("decimal(38,2)").alias("previous_mrr"),
+        "current_mrr").withColumn(
+        "mrr_movement_type", F.when(before == 0, "New").when(after == 0, "Churn").when(after > before, "Expansion")
+        .otherwise("Contraction"))

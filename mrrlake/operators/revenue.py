@@ -186,6 +186,47 @@ def monthly_mrr_bridge(history: DataFrame, year: int = 2024) -> DataFrame:
     )
 
 
+def mrr_bridge_by_plan(history: DataFrame, year: int = 2024) -> DataFrame:
+    """The monthly bridge per plan: a change of plan moves MRR out of one plan and into the other.
+
+    As in the bridge of all plans, each paying version gives at most two rows
+    to the months in which it starts or stops counting.
+    """
+    cal = MonthStarts(date(year, 1, 1), 13)
+    paying = _active_versions(effective_intervals(history)).filter(F.col("mrr_amount") > 0)
+    k, plan = F.col("k"), F.col("plan_name")
+
+    def entries(*found):
+        """One row (k, plan_name, part, amount) for each of the (k, plan, part, amount) that has an amount."""
+        rows = F.array(*[F.struct(m.alias("k"), p.alias("plan_name"), F.lit(part).alias("part"),
+                                  amount.cast(TOTAL).alias("amount")) for m, p, part, amount in found])
+        return F.inline(F.filter(rows, lambda row: row["amount"] > 0))
+
+    levels = in_force_totals(paying, cal, ["plan_name"]).select(entries(
+        (k, plan, "opening_mrr", F.col("amount")), (k - 1, plan, "closing_mrr", F.col("amount"))))
+    amount = F.col("mrr_amount")
+    edges = coverage(paying, cal).filter("_a < _b").select("subscription_id", F.inline(F.array(
+        F.struct((F.col("_b") - 1).alias("k"), amount.alias("o"), plan.alias("p"), F.lit(0).cast("decimal(10,2)").alias("c"),
+                 F.lit(None).cast("string").alias("q")),
+        F.struct((F.col("_a") - 1).alias("k"), F.lit(0).cast("decimal(10,2)").alias("o"),
+                 F.lit(None).cast("string").alias("p"), amount.alias("c"), plan.alias("q")))))
+    pairs = edges.groupBy("subscription_id", "k").agg(
+        F.sum("o").alias("o"), F.max("p").alias("p"), F.sum("c").alias("c"), F.max("q").alias("q"))
+    o, p, c, q = (F.col(name) for name in "opcq")
+    both = (o > 0) & (c > 0)
+    stays, moves = both & p.eqNullSafe(q), both & ~p.eqNullSafe(q)
+    changes = pairs.select(entries(
+        (k, q, "new_mrr", F.when(o == 0, c)), (k, p, "churned_mrr", F.when(c == 0, o)),
+        (k, p, "expansion_mrr", F.when(stays, c - o)), (k, p, "contraction_mrr", F.when(stays, o - c)),
+        (k, q, "moved_in_mrr", F.when(moves, c)), (k, p, "moved_out_mrr", F.when(moves, o))))
+    parts = ["opening_mrr", "new_mrr", "expansion_mrr", "contraction_mrr", "moved_in_mrr", "moved_out_mrr",
+             "churned_mrr", "closing_mrr"]
+    return (levels.unionByName(changes).filter((k >= 0) & (k < 12)).groupBy("k", "plan_name")
+            .agg(*[F.coalesce(F.sum(F.when(F.col("part") == name, F.col("amount"))), F.lit(0)).cast(TOTAL).alias(name)
+                   for name in parts])
+            .select(cal.label(k).alias("month"), "plan_name", *parts))
+
+
 def subscription_cohorts(history: DataFrame, year: int = 2024) -> DataFrame:
     """Per cohort (month of a key's first valid_from) and month end of ``year`` not before it:
     cohort size, active keys and their MRR."""

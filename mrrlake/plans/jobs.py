@@ -20,6 +20,7 @@ from mrrlake.operators.history import (
     apply_observations,
     backfill_history,
     latest_valid_from,
+    run_counts,
     start_history,
 )
 from mrrlake.operators.movements import mrr_movements
@@ -80,16 +81,19 @@ def backfill_run(spark: SparkSession, staged_extracts: DataFrame, store: History
 
 
 def replay_run(spark: SparkSession, staged_extracts: DataFrame, store: HistoryStore,
-               ts_col: str = "extracted_at") -> DataFrame:
+               ts_col: str = "extracted_at", log: bool = False) -> DataFrame:
     """Apply every dated extract not yet applied, in time order, and commit the result.
 
     The committed version is labelled with the last applied run, which is how
     a restart knows where to resume; runs not later than the stored history's
     latest ``valid_from`` are skipped, so replaying applied runs changes nothing.
+    With ``log``, the counts of each run are kept with the history (``store.read_log``).
     """
     last = staged_extracts.agg(F.max(ts_col)).first()[0]
     current = store.read(store.latest_path())
     if current is None:
+        if log and last is not None:
+            store.save_log(run_counts(spark.createDataFrame([], store.schema), staged_extracts, ts_col), last)
         return backfill_run(spark, staged_extracts, store, ts_col)
     after = latest_valid_from(current)
     applied = store.applied_runs()
@@ -99,6 +103,8 @@ def replay_run(spark: SparkSession, staged_extracts: DataFrame, store: HistorySt
     if last is None or (after is not None and last <= after):
         return current
     pending = staged_extracts.filter(F.col(ts_col) > instant(after)) if after is not None else staged_extracts
+    if log:
+        store.save_log(run_counts(current, pending, ts_col), last)
     return store.save(apply_observations(current, pending, F.col(ts_col)), last)
 
 

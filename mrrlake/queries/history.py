@@ -49,6 +49,14 @@ def replay_extracts_into_history(spark: SparkSession, data_dir: str) -> DataFram
     return replay_run(spark, staged, store)
 
 
+def snapshot_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many subscriptions each replayed run found new, changed, same and missing."""
+    root = new_work_dir(spark, "run_history")
+    store = HistoryStore(spark, f"{root}/history", initial=q.history_path(data_dir))
+    replay_run(spark, set_aside_rejected(q.staged_extracts(spark, data_dir), f"{root}/rejected"), store, log=True)
+    return store.read_log()
+
+
 def snapshot_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """One snapshot run of the users table on top of the stored user history.
 
@@ -150,6 +158,11 @@ def monthly_mrr_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_mrr_bridge(q.history(spark, data_dir), q.REPORT_YEAR)
 
 
+def mrr_bridge_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly MRR bridge of the report year per plan, with moves between plans."""
+    return revenue.mrr_bridge_by_plan(q.history(spark, data_dir), q.REPORT_YEAR)
+
+
 def subscription_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort retention by month first recorded."""
     return revenue.subscription_cohorts(q.history(spark, data_dir), q.REPORT_YEAR)

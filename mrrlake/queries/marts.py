@@ -26,6 +26,12 @@ def build_mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(_fact(spark, data_dir), new_work_dir(spark, "fct_mrr_movements"))
 
 
+def build_customer_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish when customers were won, grew, shrank or were lost, over all their subscriptions."""
+    return publish_table(movements.customer_movements(q.history(spark, data_dir)),
+                         new_work_dir(spark, "fct_customer_movements"))
+
+
 def build_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customer dimension."""
     return publish_table(_dimension(spark, data_dir), new_work_dir(spark, "dim_customers"))

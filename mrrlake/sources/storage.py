@@ -178,6 +178,18 @@ class HistoryStore:
         history.select(*self.schema.names).write.mode("overwrite").parquet(target)
         return self.read(target)
 
+    def save_log(self, runs: DataFrame, run_ts: datetime) -> None:
+        """Write one log row per run that the history of ``run_ts`` applies; call it before ``save``.
+
+        The rows count once that history is committed, so an interrupted run leaves none.
+        """
+        runs.write.mode("overwrite").parquet(f"{self.root}/log/{run_label(run_ts)}")
+
+    def read_log(self) -> DataFrame:
+        """The log rows of all committed runs."""
+        paths = [f"{self.root}/log/{run}" for run in self.applied_runs()]
+        return self.spark.read.parquet(*[p for p in paths if path_exists(self.spark, p)])
+
 
 __all__ = [
     "HistoryStore",

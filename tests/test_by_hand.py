@@ -9,7 +9,7 @@ from mrrlake import schemas
 from mrrlake.operators.history import backfill_history, column_drift, detect_changes
 from mrrlake.operators.prices import prices_with_rates
 from mrrlake.operators.staging import stage_subscriptions
-from mrrlake.plans.jobs import snapshot_run
+from mrrlake.plans.jobs import replay_run, snapshot_run
 from mrrlake.queries import history, marts, raw, streams
 from mrrlake.sources.storage import HistoryStore
 from tests import golden
@@ -100,6 +100,16 @@ def test_session_time_zone_changes_nothing(spark, data_root, query):
     assert found[0] == found[1] and found[0]
 
 
+def test_run_log(spark, tmp_path):
+    """Of the second run's keys i is new, f, h and k are the same, and g is missing; a repeated run adds no row."""
+    staged = stage_subscriptions(golden.raw_extracts(spark), keep=["extracted_at"])
+    store = HistoryStore(spark, f"{tmp_path}/history")
+    expected = [(golden.RUNS[0], 10, 0, 0, 0), (golden.RUNS[1], 1, 6, 3, 1), (golden.RUNS[2], 0, 5, 5, 1)]
+    for runs in (1, 3, 3):
+        replay_run(spark, staged.unionByName(staged).filter(staged.extracted_at <= golden.RUNS[runs - 1]), store, log=True)
+        assert rows(store.read_log()) == expected[:runs]
+
+
 def test_changes_and_drift_have_one_row_per_key(spark):
     stored = [("s", "u", "pro", Decimal("9.00"), "active", CREATED, datetime(2024, 1, d), None) for d in (7, 14)]
     live = [("s", "u", "pro", "active", Decimal("9.00"), CREATED), ("s", "u", "pro", None, Decimal("9.00"), CREATED)]
