@@ -18,10 +18,38 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
-def word_codes(documents: DataFrame) -> DataFrame:
-    """doc_id and ``codes``: two bytes of hash for each word of the text, in order."""
+# Bits of the filter that spares most documents that are not wanted the shuffle: 4 MB for any number of documents.
+FILTER_BITS, BITMAP_BITS = 1 << 25, 1 << 15
+
+
+def _filter_place() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """FILTER_BITS bits in bytes, least bit first, of which those are set that a doc_id hashes to."""
+    marked = (ids.select(_filter_place().alias("place"))
+              .select(F.shiftright("place", 15).alias("part"), F.pmod("place", F.lit(BITMAP_BITS)).alias("bit"))
+              .repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    out = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), "u1")
+    for part, bits in marked.collect():
+        out[part] = np.frombuffer(bits, "u1")
+    return out.ravel()
+
+
+def codes_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id and ``codes``, two bytes of hash per word in order, of the documents whose doc_id is in ``wanted``.
+
+    A filter of fixed size drops most other documents where they are read; a
+    join drops the rest. The result is stored for repeated reading.
+    """
+    ids = materialize(wanted.select("doc_id").distinct(), "wanted-documents")
+    marked = documents.sparkSession.sparkContext.broadcast(id_filter(ids))
+
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch.column("place").to_numpy()
+            batch = batch.filter(pa.array((marked.value[place >> 3] >> (place & 7) & 1).astype(bool)))
             for row, stop, data, offsets in text_chunks(batch.column("text")):
                 hashes, first = word_hashes(data, offsets)
                 short = (hashes >> np.uint64(48)).astype("<u2")
@@ -29,13 +57,9 @@ def word_codes(documents: DataFrame) -> DataFrame:
                                                [None, pa.py_buffer((first * 2).astype("i4")), pa.py_buffer(short)])
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[row:stop], stored], ["doc_id", "codes"])
 
-    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-            .mapInArrow(codes, "doc_id long, codes binary"))
-
-
-def codes_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Word codes of the documents whose doc_id is in ``wanted``, stored for repeated reading."""
-    return materialize(word_codes(documents).join(wanted.select("doc_id").distinct(), "doc_id", "left_semi"),
+    texts = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+             .filter("doc_id is not null").select("*", _filter_place().alias("place")))
+    return materialize(texts.mapInArrow(codes, "doc_id long, codes binary").join(ids, "doc_id", "left_semi"),
                        "word-codes")
 
 
