@@ -34,28 +34,28 @@ VALUE_COLUMNS = ["user_id", "plan_name", "mrr_amount", "status", "created_at"]
 
 _TS = "_observed_at"
 _SEED = "_is_seed"
-_STORED_TO = "_stored_to"
+_ENDS = "_is_end"
 
 
 def _fold(observations: DataFrame, key: str, tracked, value_cols: list[str],
           tie_break: str | None) -> DataFrame:
     """Fold time-stamped observations of each key into versions.
 
-    ``observations`` has ``key``, ``value_cols``, ``_observed_at`` and ``_is_seed``.
+    ``observations`` has ``key``, ``value_cols``, ``_observed_at``, ``_is_seed``
+    (an open version as stored) and ``_is_end`` (the key was deleted).
     Within one key and instant, exact repeats count once. Without ``tie_break``
     two different rows at one instant are a conflict and fail the job; with it,
-    the row with the greatest ``tie_break`` value is the state at that instant.
+    a deletion or else the row with the greatest ``tie_break`` value is the
+    state at that instant.
     """
     if tie_break:
-        order = [F.col(_TS), F.col(_SEED).desc(), F.col(tie_break).desc()]
+        order = [F.col(_TS), F.col(_SEED).desc(), F.col(_ENDS).desc(), F.col(tie_break).desc()]
     else:
         order = [F.col(_TS), F.col(_SEED).desc(), *[F.col(c).asc_nulls_first() for c in value_cols]]
-    if _STORED_TO not in observations.columns:
-        observations = observations.withColumn(_STORED_TO, F.lit(None).cast("timestamp_ntz"))
     w_obs = Window.partitionBy(key).orderBy(*order)
     same_instant = F.coalesce(F.lag(_TS).over(w_obs) == F.col(_TS), F.lit(False))
     if tie_break:
-        keep = ~same_instant
+        keep = F.col(_SEED) | ~same_instant
     else:
         differs = null_safe_differs([F.col(c) for c in value_cols],
                                     [F.lag(c).over(w_obs) for c in value_cols])
@@ -68,19 +68,16 @@ def _fold(observations: DataFrame, key: str, tracked, value_cols: list[str],
     states = observations.withColumn("_keep", keep).filter(F.col("_keep")).drop("_keep")
 
     w_state = Window.partitionBy(key).orderBy(_TS)
-    opens = F.lag(_TS).over(w_state).isNull() | null_safe_differs(
+    opens = F.lag(_TS).over(w_state).isNull() | F.lag(_ENDS).over(w_state) | null_safe_differs(
         [F.col(c) for c in tracked], [F.lag(c).over(w_state) for c in tracked])
-    versions = states.withColumn("_opens", opens).filter(F.col("_opens") | F.col(_SEED)).drop("_opens")
-    # A version ends where the key's next version starts. Of several stored
-    # versions only the last is open to change; the others stay as they are.
-    nxt = F.lead(_TS).over(w_state)
-    return versions.select(
-        key,
-        *value_cols,
-        F.col(_TS).alias("valid_from"),
-        F.when(F.col(_SEED) & F.coalesce(F.lead(_SEED).over(w_state), F.lit(False)), F.col(_STORED_TO))
-         .when(F.col(_SEED), F.least(F.col(_STORED_TO), nxt)).otherwise(nxt).alias("valid_to"),
-    )
+    steps = states.withColumn("_opens", opens).filter(F.col("_opens") | F.col(_SEED) | F.col(_ENDS)).drop("_opens")
+    # A version ends where the key's next version starts or the key is deleted.
+    # Of several stored versions only the last is open to change; the others end with the key.
+    before_seed = F.col(_SEED) & F.coalesce(F.lead(_SEED).over(w_state), F.lit(False))
+    deleted_at = F.min(F.when(F.col(_ENDS), F.col(_TS))).over(w_state.rowsBetween(1, Window.unboundedFollowing))
+    ended = steps.withColumn("valid_to", F.when(before_seed, deleted_at if tie_break else F.lit(None))
+                             .otherwise(F.lead(_TS).over(w_state)))
+    return ended.filter(~F.col(_ENDS)).select(key, *value_cols, F.col(_TS).alias("valid_from"), "valid_to")
 
 
 def _observations(rows: DataFrame, ts: Column, key: str, tie_break: str | None,
@@ -88,15 +85,13 @@ def _observations(rows: DataFrame, ts: Column, key: str, tie_break: str | None,
     cols = [key, *values]
     extra = [F.col(tie_break)] if tie_break else []
     return rows.filter(F.col(key).isNotNull()).select(
-        *cols, *extra, ts.cast("timestamp_ntz").alias(_TS), F.lit(False).alias(_SEED),
-        F.lit(None).cast("timestamp_ntz").alias(_STORED_TO))
+        *cols, *extra, ts.cast("timestamp_ntz").alias(_TS), F.lit(False).alias(_SEED), F.lit(False).alias(_ENDS))
 
 
 def _seeds(stored: DataFrame, key: str, tie_break: str | None, values: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     extra = [F.lit(None).cast("long").alias(tie_break)] if tie_break else []
     return stored.select(
-        key, *values, *extra, F.col("valid_from").alias(_TS), F.lit(True).alias(_SEED),
-        F.col("valid_to").alias(_STORED_TO))
+        key, *values, *extra, F.col("valid_from").alias(_TS), F.lit(True).alias(_SEED), F.lit(False).alias(_ENDS))
 
 
 def backfill_history(staged: DataFrame, ts_col: str = "extracted_at", key: str = KEY,
@@ -127,7 +122,7 @@ def closed_versions(history: DataFrame) -> DataFrame:
 
 def apply_observations(history: DataFrame, rows: DataFrame, ts: Column, key: str = KEY,
                        tracked=TRACKED, tie_break: str | None = None,
-                       values: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
+                       values: Sequence[str] = VALUE_COLUMNS, deletions: DataFrame | None = None) -> DataFrame:
     """Apply time-stamped staged rows on top of a stored history.
 
     The key's open version (of several, the latest) is the starting state, and
@@ -136,10 +131,17 @@ def apply_observations(history: DataFrame, rows: DataFrame, ts: Column, key: str
     anew with its first observation. All other stored versions are returned as
     they are; closed ones pass no shuffle. Observations must be later than the
     stored versions.
+
+    ``deletions`` (the key and deleted_at; needs a ``tie_break``) close every
+    version of the key that is open then. A later observation starts anew.
     """
-    seeds = _seeds(current_versions(history), key, tie_break, values)
-    folded = _fold(seeds.unionByName(_observations(rows, ts, key, tie_break, values)), key, tracked, list(values),
-                   tie_break)
+    steps = _seeds(current_versions(history), key, tie_break, values).unionByName(
+        _observations(rows, ts, key, tie_break, values))
+    if deletions is not None:
+        ends = deletions.filter(F.col(key).isNotNull() & F.col("deleted_at").isNotNull()).select(
+            key, F.col("deleted_at").alias(_TS), F.lit(False).alias(_SEED), F.lit(True).alias(_ENDS))
+        steps = steps.unionByName(ends, allowMissingColumns=True)
+    folded = _fold(steps, key, tracked, list(values), tie_break)
     return closed_versions(history).select(*folded.columns).unionByName(folded)
 
 

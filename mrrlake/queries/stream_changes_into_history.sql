@@ -11,27 +11,29 @@ with acc as (select distinct change_id, subscription_id, coalesce(user_id, 'unkn
 last_at_instant as (
     select * from (select *, row_number() over (partition by subscription_id, changed_at order by change_id desc) as r
                    from acc) x where r = 1
+), open_stored as (
+    select *, row_number() over (partition by subscription_id order by valid_from desc) as back
+    from subscription_history where valid_to is null
 ), seq as (
-    select subscription_id, user_id, plan_name, mrr_amount, status, created_at, valid_from as t, 1 as stored,
-           valid_to as stored_to
-    from subscription_history
+    select subscription_id, user_id, plan_name, mrr_amount, status, created_at, valid_from as t
+    from open_stored where back = 1
     union all
-    select subscription_id, user_id, plan_name, mrr_amount, status, created_at, changed_at, 0, null
-    from last_at_instant
-), l as (
-    select *, row_number() over w as rn, lag(plan_name) over w as p_plan, lag(status) over w as p_status,
-           lag(mrr_amount) over w as p_mrr
-    from seq window w as (partition by subscription_id order by t)
+    select subscription_id, user_id, plan_name, mrr_amount, status, created_at, changed_at from last_at_instant
 ), starts as (
-    select * from l where rn = 1 or stored = 1 or p_plan is distinct from plan_name or p_status is distinct from status
-                       or p_mrr is distinct from mrr_amount
-), ended as (
-    select *, lead(t) over (partition by subscription_id order by t) as nxt from starts
+    select * from seq
+    window w as (partition by subscription_id order by t)
+    qualify row_number() over w = 1 or lag(plan_name) over w is distinct from plan_name
+         or lag(status) over w is distinct from status or lag(mrr_amount) over w is distinct from mrr_amount
 ), new_history as (
-    -- a version ends where the next starts; a stored version keeps an earlier stored end
+    -- the latest open version and the changes; all other stored versions stay as they are
     select subscription_id, user_id, plan_name, mrr_amount, status, created_at, t as valid_from,
-           case when stored = 1 and stored_to is not null and (nxt is null or stored_to < nxt) then stored_to
-                else nxt end as valid_to
-    from ended
+           lead(t) over (partition by subscription_id order by t) as valid_to
+    from starts
+    union all
+    select subscription_id, user_id, plan_name, mrr_amount, status, created_at, valid_from, valid_to
+    from subscription_history where valid_to is not null
+    union all
+    select subscription_id, user_id, plan_name, mrr_amount, status, created_at, valid_from, valid_to
+    from open_stored where back > 1
 )
 select * from new_history

@@ -10,7 +10,7 @@ from mrrlake.sources.storage import new_work_dir
 from mrrlake.streaming.changes import ChangeFeedJob
 
 
-def run_change_feed(spark: SparkSession, data_dir: str) -> ChangeFeedJob:
+def run_change_feed(spark: SparkSession, data_dir: str, deletions: str | None = None) -> ChangeFeedJob:
     """Stream the whole change feed of ``data_dir`` into a new job folder and return the job.
 
     A service that keeps running gives ``ChangeFeedJob`` a folder of its own,
@@ -18,7 +18,7 @@ def run_change_feed(spark: SparkSession, data_dir: str) -> ChangeFeedJob:
     """
     job = ChangeFeedJob(spark, f"{data_dir.rstrip('/')}/subscription_changes.parquet",
                         new_work_dir(spark, "change-feed"), base_history=q.history_path(data_dir),
-                        counts_from=q.FEED_FIRST_DAY)
+                        counts_from=q.FEED_FIRST_DAY, deletions=deletions)
     job.run()
     return job
 
@@ -38,6 +38,11 @@ def stream_changes_into_history(spark: SparkSession, data_dir: str) -> DataFrame
     return run_change_feed(spark, data_dir).history()
 
 
+def stream_deletions_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history with the changes applied and the versions of deleted subscriptions closed."""
+    return run_change_feed(spark, data_dir, f"{data_dir.rstrip('/')}/subscription_deletions.parquet").history()
+
+
 def stream_daily_movement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily movement counts by type, kept per micro-batch; late messages correct their own day."""
     return run_change_feed(spark, data_dir).daily_movement_counts()

@@ -33,6 +33,9 @@ SUBSCRIPTION_CHANGES = _struct(
     ("changed_at", TS), ("received_at", TS),
 )
 
+SUBSCRIPTION_DELETIONS = _struct(("deletion_id", T.LongType()), ("subscription_id", S), ("deleted_at", TS),
+                                 ("received_at", TS))
+
 HISTORY = _struct(
     ("subscription_id", S), ("user_id", S), ("plan_name", S), ("mrr_amount", MONEY),
     ("status", S), ("created_at", TS), ("valid_from", TS), ("valid_to", TS),
@@ -59,6 +62,7 @@ TABLES = {
     "subscription_extracts": SUBSCRIPTION_EXTRACTS,
     "subscription_history": HISTORY,
     "subscription_changes": SUBSCRIPTION_CHANGES,
+    "subscription_deletions": SUBSCRIPTION_DELETIONS,
     "user_history": USER_HISTORY,
     "subscription_prices": SUBSCRIPTION_PRICES,
     "exchange_rates": EXCHANGE_RATES,

@@ -17,6 +17,9 @@ it with Structured Streaming and, per micro-batch (``foreachBatch``):
    their accepted changes in event-time order, so a late message lands where
    it belongs, and (optionally) their per-day movement counts.
 
+A feed of deletions can be read along with the changes. Both are one stream, so
+a batch rebuilds the history of a key from all that either feed said of it.
+
 Every write of batch N goes to partitions tagged ``batch_id=N`` and replaces
 them if the batch is retried, so a restart after a stop neither loses nor
 repeats a change; the streaming checkpoint records which batches are done.
@@ -34,13 +37,11 @@ from pyspark.sql import types as T
 
 from mrrlake import schemas
 from mrrlake.functions import is_datetime_text, is_plain_decimal, parse_money, parse_timestamp
-from mrrlake.operators.history import apply_observations, effective_intervals
+from mrrlake.operators.history import apply_observations
 from mrrlake.operators.movements import label_versions
 from mrrlake.operators.staging import UNKNOWN_OWNER
 from mrrlake.sources.storage import path_exists
 
-# Version of the job's output layout; a job folder is only resumed by the same layout.
-
 CHANGE_COLUMNS = [f.name for f in schemas.SUBSCRIPTION_CHANGES.fields]
 ACCEPTED_COLUMNS = ["change_id", "subscription_id", "user_id", "plan_name", "status", "mrr_amount",
                     "created_at", "changed_at", "received_at"]
@@ -56,6 +57,7 @@ QUARANTINE_SCHEMA = T.StructType(list(schemas.SUBSCRIPTION_CHANGES.fields) + [_B
 STATE_SCHEMA = T.StructType([T.StructField(c, _TYPES[c]) for c in STATE_COLUMNS]
                             + [T.StructField("change_id", T.LongType()), _BATCH, _BUCKET])
 HISTORY_UPDATES_SCHEMA = T.StructType(list(schemas.HISTORY.fields) + [_BATCH, _BUCKET])
+DELETIONS_SCHEMA = T.StructType(list(schemas.SUBSCRIPTION_DELETIONS.fields) + [_BATCH, _BUCKET])
 BASE_SCHEMA = T.StructType(list(schemas.HISTORY.fields) + [_BUCKET])
 
 
@@ -96,6 +98,7 @@ class ChangeFeedJob:
 
     ``source`` is a folder the feed's Parquet files arrive in (or one file).
     ``base_history`` is the stored history the changes are applied on top of.
+    ``deletions`` is a feed of deleted subscriptions, stored like ``source``.
     All outputs and the streaming checkpoint live under ``root``. Every table
     of the job is partitioned by ``key_bucket`` (a hash of subscription_id
     into ``buckets`` values), so a micro-batch reads only the buckets of the
@@ -103,15 +106,17 @@ class ChangeFeedJob:
     """
 
     def __init__(self, spark: SparkSession, source: str, root: str, base_history: str | None = None,
-                 buckets: int = 16, counts_from: date | None = None):
+                 buckets: int = 16, counts_from: date | None = None, deletions: str | None = None):
         self.spark = spark
         self.source = source.rstrip("/")
         self.root = root.rstrip("/")
+        self.deletions = deletions.rstrip("/") if deletions else None
         self.base_history = base_history
         self.buckets = buckets
         self.base_path = f"{self.root}/base_history"
         self.log_path = f"{self.root}/accepted_changes"
         self.quarantine_path = f"{self.root}/quarantined_changes"
+        self.deletions_path = f"{self.root}/deletions"
         self.state_path = f"{self.root}/current_state_updates"
         self.history_path = f"{self.root}/history_updates"
         self.counts_path = f"{self.root}/daily_count_updates"
@@ -119,14 +124,23 @@ class ChangeFeedJob:
         self.checkpoint = f"{self.root}/_checkpoint"
 
     # -- source ---------------------------------------------------------------------------
-    def _stream(self, files_per_trigger: int | None) -> DataFrame:
-        reader = self.spark.readStream.schema(schemas.SUBSCRIPTION_CHANGES)
+    def _feed(self, source: str, schema: T.StructType, files_per_trigger: int | None) -> DataFrame:
+        reader = self.spark.readStream.schema(schema)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        if self.source.endswith(".parquet") and not self._is_dir(self.source):
-            folder, name = self.source.rsplit("/", 1)
+        if source.endswith(".parquet") and not self._is_dir(source):
+            folder, name = source.rsplit("/", 1)
             return reader.option("pathGlobFilter", name).parquet(folder)
-        return reader.parquet(self.source)
+        return reader.parquet(source)
+
+    def _stream(self, files_per_trigger: int | None) -> DataFrame:
+        """Messages of both feeds; those of deletions have a deletion_id."""
+        changes = self._feed(self.source, schemas.SUBSCRIPTION_CHANGES, files_per_trigger)
+        if self.deletions is None:
+            return changes.withColumns({"deletion_id": F.lit(None).cast("long"),
+                                        "deleted_at": F.lit(None).cast("timestamp_ntz")})
+        deleted = self._feed(self.deletions, schemas.SUBSCRIPTION_DELETIONS, files_per_trigger)
+        return changes.unionByName(deleted.filter(F.col("deletion_id").isNotNull()), allowMissingColumns=True)
 
     def _is_dir(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -180,10 +194,13 @@ class ChangeFeedJob:
          .parquet(f"{path}/batch_id={batch_id}"))
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        delivered = batch.dropDuplicates(["change_id"]).withColumn("key_bucket", key_bucket(self.buckets)).persist()
+        delivered = (batch.dropDuplicates(["change_id", "deletion_id"])
+                     .withColumn("key_bucket", key_bucket(self.buckets)).persist())
         # The buckets this batch touches: at most ``buckets`` small integers.
         touched_buckets = [r[0] for r in delivered.select("key_bucket").distinct().collect()]
-        fresh = delivered
+        # A deletion that is delivered again closes nothing more, so repeats need no lookup.
+        deleted = delivered.filter(F.col("deletion_id").isNotNull())
+        fresh = delivered.filter(F.col("deletion_id").isNull()).drop("deletion_id", "deleted_at")
         for seen_path, schema in ((self.log_path, LOG_SCHEMA), (self.quarantine_path, QUARANTINE_SCHEMA)):
             seen = self._in_buckets(self._read(seen_path, schema), touched_buckets)
             if seen is not None:
@@ -196,6 +213,10 @@ class ChangeFeedJob:
         self._write(accepted.withColumn("key_bucket", bucket), self.log_path, batch_id)
         touched = accepted.select("subscription_id").distinct().withColumn("key_bucket", bucket)
         self._upsert_state(touched, touched_buckets, batch_id)
+        if self.deletions is not None:
+            columns = [f.name for f in schemas.SUBSCRIPTION_DELETIONS.fields]
+            self._write(deleted.select(*columns, "key_bucket"), self.deletions_path, batch_id)
+            touched = touched.unionByName(deleted.select("subscription_id", "key_bucket")).distinct()
         self._rebuild_history(touched, touched_buckets, batch_id)
         fresh.unpersist()
         delivered.unpersist()
@@ -219,8 +240,11 @@ class ChangeFeedJob:
         base = (self._in_buckets(self.spark.read.schema(BASE_SCHEMA).parquet(self.base_path), buckets)
                 .join(touched, ["key_bucket", "subscription_id"], "left_semi"))
         rows = self._touched_rows(self.log_path, LOG_SCHEMA, touched, buckets, batch_id).select(*ACCEPTED_COLUMNS)
-        versions = apply_observations(effective_intervals(base.select(*schemas.HISTORY_COLUMNS)), rows, F.col("changed_at"),
-                                      tie_break="change_id").persist()
+        deleted = None
+        if self.deletions is not None:
+            deleted = self._touched_rows(self.deletions_path, DELETIONS_SCHEMA, touched, buckets, batch_id)
+        versions = apply_observations(base.select(*schemas.HISTORY_COLUMNS), rows, F.col("changed_at"),
+                                      tie_break="change_id", deletions=deleted).persist()
         self._write(versions.select(*schemas.HISTORY_COLUMNS).withColumn("key_bucket", key_bucket(self.buckets)),
                     self.history_path, batch_id)
         if self.counts_from is not None:
@@ -256,15 +280,12 @@ class ChangeFeedJob:
         base = self.spark.read.schema(BASE_SCHEMA).parquet(self.base_path).select(*schemas.HISTORY_COLUMNS)
         updates = self._read(self.history_path, HISTORY_UPDATES_SCHEMA)
         if updates is None:
-            return effective_intervals(base)
+            return base
         last = F.max("batch_id").over(Window.partitionBy("subscription_id"))
         rebuilt = (updates.withColumn("_last", last).filter(F.col("batch_id") == F.col("_last"))
                    .select(*schemas.HISTORY_COLUMNS))
         untouched = base.join(rebuilt.select("subscription_id").distinct(), "subscription_id", "left_anti")
-        # Keys the feed never touched keep their stored versions; where a stored
-        # key has overlapping open versions, the later one is the open one, as
-        # it is for every key the fold rebuilds.
-        return effective_intervals(untouched).unionByName(rebuilt)
+        return untouched.unionByName(rebuilt)
 
     def daily_movement_counts(self) -> DataFrame:
         """Movements per day and label from ``counts_from`` on, as kept batch by batch.

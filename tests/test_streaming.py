@@ -2,7 +2,8 @@
 and a restart neither loses nor repeats a change."""
 
 import tempfile
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
@@ -60,9 +61,6 @@ def test_restart_does_not_repeat(spark, data_root, feed):
 
 
 def test_late_message_lands_in_event_time_order(spark):
-    from datetime import datetime
-    from decimal import Decimal
-
     # Made-up history and messages for the test: one subscription edited twice,
     # the earlier edit arriving late, plus a repeated delivery and a malformed one.
     root = tempfile.mkdtemp(prefix="late-")
@@ -93,3 +91,44 @@ def test_late_message_lands_in_event_time_order(spark):
                       (date(2025, 1, 10), "Expansion"): (1, Decimal("100.00"))}
     assert sorted(r["change_id"] for r in job.accepted().collect()) == [1, 2]
     assert [r["change_id"] for r in job.quarantined().collect()] == [3]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_deletions_close_what_is_open_then(spark, order):
+    # Made-up history and messages for the test. s1: edited, deleted, then sold again at the same price.
+    # s2: two open versions by mistake, both closed. s3: deleted before its version starts, so left alone.
+    # s4: a change and a deletion at one instant, of which only the deletion counts. s5 has no stored version.
+    root = tempfile.mkdtemp(prefix="deletions-")
+    stored, price = datetime(2024, 12, 1), Decimal("10.00")
+    rows = [(s, "u", "pro", price, "active", None, at, None) for s, at in (
+        ("s1", stored), ("s2", stored), ("s2", datetime(2024, 12, 8)), ("s3", stored), ("s4", stored))]
+    spark.createDataFrame(rows, schemas.HISTORY).write.parquet(f"{root}/history.parquet")
+
+    def january(day):
+        return datetime(2025, 1, day)
+
+    def change(number, key, amount, day):
+        return number, key, "u", "pro", "active", amount, None, january(day), january(day)
+
+    changes = [[change(1, "s1", "20", 5)], [change(2, "s1", "20", 9)], [change(3, "s4", "30", 7)]]
+    deletions = [[(1, "s1", january(7), january(7)), (2, "s2", january(8), january(8))],
+                 [(3, "s3", datetime(2024, 11, 1), january(8)), (1, "s1", january(7), january(7))],
+                 [(4, "s4", january(7), january(7)), (5, "s5", january(7), january(7))]]
+    for part, at in enumerate(order):
+        spark.createDataFrame(changes[at], schemas.SUBSCRIPTION_CHANGES).coalesce(1).write.parquet(
+            f"{root}/changes/part{part}")
+        spark.createDataFrame(deletions[at], schemas.SUBSCRIPTION_DELETIONS).coalesce(1).write.parquet(
+            f"{root}/deletions/part{part}")
+    job = ChangeFeedJob(spark, f"{root}/changes/*", f"{root}/job", base_history=f"{root}/history.parquet",
+                        deletions=f"{root}/deletions/*")
+    job.run(files_per_trigger=1)
+    found = job.history().select("subscription_id", "mrr_amount", "valid_from", "valid_to").collect()
+    assert sorted(map(tuple, found), key=lambda r: (r[0], r[2])) == [
+        ("s1", price, stored, january(5)),
+        ("s1", 2 * price, january(5), january(7)),
+        ("s1", 2 * price, january(9), None),
+        ("s2", price, stored, january(8)),
+        ("s2", price, datetime(2024, 12, 8), january(8)),
+        ("s3", price, stored, None),
+        ("s4", price, stored, january(7)),
+    ]
