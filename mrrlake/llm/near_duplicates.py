@@ -10,11 +10,11 @@ sketches are aligned, and those similar enough are linked.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mrrlake.llm.copies import codes_of, linked_classes, text_key, with_codes
@@ -25,6 +25,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # A pair at the least similarity agrees on one of the bands with a chance of over 99 %.
 BANDS, SKETCHES_PER_BAND = 16, 3
+# Words in one block of a large group; every text counts for some words more, so that blocks of short texts stay small.
+BLOCK_WEIGHT, LEAST_WEIGHT = 500_000, 200
 _SEEDS = np.random.default_rng(11).integers(0, 1 << 32, (2, BANDS * SKETCHES_PER_BAND, 1), dtype="u4")
 
 
@@ -92,16 +94,85 @@ def _similarities(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(align, "a long, b long, similarity double")
 
 
-def _candidates(members: DataFrame, priority: Column) -> DataFrame:
-    """Pairs (a, b) of each member of a group with the group's lead, the member of highest priority."""
-    leads = members.groupBy("key").agg(F.max(F.struct(priority.alias("priority"), "doc_id")).alias("lead"))
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each member of a group with the group's lead, the member that shares most bands."""
+    leads = members.groupBy("key").agg(F.max(F.struct("shared", "doc_id")).alias("lead"))
     return (members.join(leads.select("key", F.col("lead.doc_id").alias("lead")), "key").filter("lead <> doc_id")
             .select(F.least("lead", "doc_id").alias("a"), F.greatest("lead", "doc_id").alias("b")).distinct())
 
 
-def _similar(pairs: DataFrame, codes: DataFrame, label: str) -> DataFrame:
-    return materialize(_similarities(with_codes(pairs, codes)).filter(F.col("similarity") >= SIMILARITY)
-                       .select("a", "b"), label)
+def links_between(codes: Sequence[np.ndarray], classes: np.ndarray, bands: np.ndarray, band: int,
+                  left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join the classes of similar texts, one of ``left`` and one of ``right``.
+
+    Texts are aligned only if their shingles in any order agree well enough,
+    which no alignment can exceed. Pairs that share a band before ``band`` are
+    left to the group of that band.
+    """
+    shingles = [occurrence_labelled(shingle_hashes(mix(c.astype("u8")), SHINGLE)) for c in codes]
+    sizes = np.array([len(s) for s in shingles])
+    numbers = np.unique(np.concatenate(shingles), return_inverse=True)[1]
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    others = np.concatenate([numbers[first[j]:first[j + 1]] for j in right])
+    starts = np.concatenate([[0], np.cumsum(sizes[right])[:-1]])
+    held = np.zeros(len(numbers), "i4")
+    classes, links = classes.copy(), []
+    for i in left.tolist():
+        apart = (classes[right] != classes[i]) & ~(bands[right, :band] == bands[i, :band]).any(axis=1)
+        if not apart.any():
+            continue
+        own = numbers[first[i]:first[i + 1]]
+        held[own] = 1
+        common = np.add.reduceat(held[others], starts)
+        held[own] = 0
+        near = apart & (common >= SIMILARITY * (sizes[i] + sizes[right] - common))
+        for j in right[near].tolist():
+            if classes[i] != classes[j] and aligned_similarity(codes[i], codes[j]) >= SIMILARITY:
+                links.append((i, j))
+                classes[classes == classes[j]] = classes[i]
+    return links
+
+
+def _remaining_links(members: DataFrame, banded: DataFrame, classes: DataFrame, codes: DataFrame) -> DataFrame:
+    """Links (a, b) between texts that share a band but no class.
+
+    In each group, the texts outside its largest class are compared with all
+    texts of other classes. Large groups are cut into blocks, and every two
+    blocks are compared on their own.
+    """
+    known = codes.select("doc_id", (F.length("codes") / 2 + LEAST_WEIGHT).alias("weight"))
+    members = materialize(members.select("key", "doc_id").join(classes, "doc_id", "left").join(known, "doc_id")
+                          .withColumn("class_id", F.coalesce("class_id", "doc_id")), "classes-by-band")
+    largest = (members.groupBy("key", "class_id").agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("weight"))
+               .groupBy("key").agg(F.max(F.struct("n", "class_id", "weight")).alias("main"),
+                                   F.sum("weight").alias("total"), F.count(F.lit(1)).alias("classes"))
+               .filter("classes > 1")
+               .select("key", F.col("main.class_id").alias("main"),
+                       F.ceil(F.col("main.weight") / BLOCK_WEIGHT).alias("main_blocks"),
+                       F.ceil((F.col("total") - F.col("main.weight")) / BLOCK_WEIGHT).alias("blocks")))
+    # Blocks of the largest class are numbered from -1 downwards, the others from 0 upwards.
+    placed = members.join(largest, "key").withColumn("block", F.expr(
+        "if(class_id = main, -1 - pmod(xxhash64(doc_id), main_blocks), pmod(xxhash64(doc_id), blocks))"))
+    meets = F.expr("if(block < 0, sequence(0, blocks - 1), sequence(-main_blocks, blocks - 1))")
+    dealt = (placed.select("key", "doc_id", "class_id", "block", F.explode(meets).alias("other"))
+             .select("key", "doc_id", "class_id", "block", F.least("block", "other").alias("low"),
+                     F.greatest("block", "other").alias("high"))
+             .join(banded, "doc_id").join(codes, "doc_id"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, block = group["doc_id"].to_numpy(), group["block"].to_numpy()
+        low, high = group["low"][0].as_py(), group["high"][0].as_py()
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        links = []
+        if len(left) and len(right):
+            bands = np.array(group["bands"].to_pylist())
+            band = int(np.flatnonzero(bands[0] == group["key"][0].as_py())[0])
+            links = links_between([np.frombuffer(c.as_py(), "<u2") for c in group["codes"]],
+                                  group["class_id"].to_numpy(), bands, band, left, right)
+        return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()),
+                         "b": pa.array([ids[j] for _, j in links], pa.int64())})
+
+    return materialize(dealt.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long"), "nearer-copies")
 
 
 def _classes(documents: DataFrame, banded: DataFrame) -> DataFrame:
@@ -109,25 +180,17 @@ def _classes(documents: DataFrame, banded: DataFrame) -> DataFrame:
 
     First, all that share a band are compared with the one among them that
     shares most bands with others: the text that edited copies go back to.
-    Then those that share two bands but no class yet are compared within that
-    smaller group. Pairs grow with the documents, not with the size of groups.
+    Then all that share a band but no class yet are compared with each other.
     """
     keys = banded.select("doc_id", F.explode("bands").alias("key"))
     sizes = keys.groupBy("key").count().filter("count > 1")
     members = materialize(keys.join(sizes, "key"), "shared-bands")
     shared = members.groupBy("doc_id").agg(F.sum("count").alias("shared"))
     codes = codes_of(documents, shared)
-    links = _similar(_candidates(members.join(shared, "doc_id"), F.col("shared")), codes, "near-copies")
+    pairs = with_codes(_candidates(members.join(shared, "doc_id")), codes)
+    links = materialize(_similarities(pairs).filter(F.col("similarity") >= SIMILARITY).select("a", "b"), "near-copies")
     classes = linked_classes(links)
-    after = F.concat(F.slice("bands", 2, BANDS), F.slice("bands", 1, 1))
-    twice = (banded.join(shared, "doc_id", "left_semi")
-             .select("doc_id", F.explode(F.zip_with("bands", after, lambda x, y: F.xxhash64(x, y))).alias("key")))
-    apart = _candidates(twice, F.xxhash64("doc_id", "key"))
-    for side in ("a", "b"):
-        apart = apart.join(classes.select(F.col("doc_id").alias(side), F.col("class_id").alias(f"class_{side}")),
-                           side, "left")
-    apart = apart.filter(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
-    more = _similar(apart, codes, "nearer-copies")
+    more = _remaining_links(members, banded, classes, codes)
     return classes if more.isEmpty() else linked_classes(links.unionByName(more))
 
 
