@@ -2,8 +2,10 @@
 
 Runs of five words, thinned to the least hash in every window of sixteen, are
 the seeds. Each document's seeds are matched with those of the first document
-that holds them, and the matches of a pair are chained: in the order of both
-texts, with a cost for every word skipped. The best chain up to each match is
+that holds them, and every two seeds of a possible passage with the first
+document that holds both equally far apart: a common phrase may stand in an
+earlier document without the passage around it. The matches of a pair are
+chained: in the order of both texts, with a cost for every word skipped. The best chain up to each match is
 looked up in a Fenwick tree. Chains long enough are aligned word by word.
 """
 
@@ -28,7 +30,7 @@ GAP_COST = 0.1
 
 
 def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and place of a document's seeds, each hash once; none if it has too few words for a passage.
+    """Hash and place of a document's seeds, in order, each hash once; none if it has too few words for a passage.
 
     Where one word is repeated, equal runs follow each other; they are told
     apart by how many came before.
@@ -41,8 +43,21 @@ def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     runs = np.where(streak > 0, mix(runs + streak.astype("u8")), runs)
     windows = np.lib.stride_tricks.sliding_window_view(runs, WINDOW)
     places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    found, first = np.unique(runs[places], return_index=True)
-    return found, places[first]
+    places = places[np.sort(np.unique(runs[places], return_index=True)[1])]
+    return runs[places], places
+
+
+def seed_pairs(found: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, first place and distance of every two seeds that a passage of least length can reach from end to end.
+
+    The outermost seeds of such a passage are at least ``WINDOW`` - 1 words apart.
+    """
+    low = np.searchsorted(places, places + WINDOW - 1)
+    count = np.searchsorted(places, places + LEAST_WORDS - SEED_WORDS, "right") - low
+    one = np.repeat(np.arange(len(places)), count)
+    two = np.arange(len(one)) - np.repeat(np.cumsum(count) - count - low, count)
+    apart = places[two] - places[one]
+    return mix(mix(found[one] + apart.astype("u8")) + found[two]), places[one], apart
 
 
 def chains(matches: Sequence[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -137,6 +152,27 @@ def _seeded(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(find, "doc_id long, n_words long, seeds array<long>, places array<int>")
 
 
+def _paired(shared: DataFrame) -> DataFrame:
+    """Seed pairs of each document from its shared seeds (doc_id, place, seed)."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, held in zip(batch.column("doc_id").to_pylist(), batch.column("held")):
+                places, found = (held.values.field(c).to_numpy() for c in ("place", "seed"))
+                keys, first, apart = seed_pairs(found.view("u8"), places.astype("i8"))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view("i8")), pa.array(np.full(len(keys), doc_id, "i8")),
+                                                  pa.array(first.astype("i4")), pa.array(apart.astype("i4"))],
+                                                 ["key", "doc_id", "place", "apart"])
+
+    held = shared.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "seed"))).alias("held"))
+    return held.mapInArrow(find, "key long, doc_id long, place int, apart int")
+
+
+def _first_holders(placed: DataFrame, key: str) -> DataFrame:
+    """For each key that several documents hold: the first of them (a) and the first place there (x)."""
+    return (placed.groupBy(key).agg(F.min(F.struct("doc_id", "place")).alias("lead"), F.max("doc_id").alias("last"))
+            .filter("lead.doc_id < last").select(key, F.col("lead.doc_id").alias("a"), F.col("lead.place").alias("x")))
+
+
 def _aligned(pairs: DataFrame) -> DataFrame:
     names = ["partner_id", "doc_id", "partner_start", "partner_end", "start", "end", "similarity"]
 
@@ -179,11 +215,14 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
                          .dropDuplicates(["doc_id"]), "seeds")
     placed = seeded.select("doc_id", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(
         F.col("s.seeds").alias("seed"), "doc_id", F.col("s.places").alias("place"))
-    leads = (placed.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("lead"), F.count(F.lit(1)).alias("n"))
-             .filter("n > 1").select("seed", F.col("lead.doc_id").alias("a"), F.col("lead.place").alias("x")))
-    pairs = materialize(placed.join(leads, "seed").filter("a <> doc_id")
-                        .groupBy("a", F.col("doc_id").alias("b"))
-                        .agg(F.collect_list(F.struct("x", F.col("place").alias("y"))).alias("matches"))
+    shared = materialize(placed.join(_first_holders(placed, "seed"), "seed"), "shared-seeds")
+    paired = materialize(_paired(shared), "seed-pairs")
+    both = (paired.join(_first_holders(paired, "key"), "key")
+            .select("a", "doc_id", F.explode(F.array(F.struct("x", F.col("place").alias("y")), F.struct(
+                (F.col("x") + F.col("apart")).alias("x"), (F.col("place") + F.col("apart")).alias("y")))).alias("match")))
+    pairs = materialize(shared.select("a", "doc_id", F.struct("x", F.col("place").alias("y")).alias("match"))
+                        .unionByName(both).filter("a <> doc_id")
+                        .groupBy("a", F.col("doc_id").alias("b")).agg(F.collect_set("match").alias("matches"))
                         .filter(F.size("matches") > 1), "seed-matches")
     codes = codes_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     whole = (copies.join(firsts, "digest").filter("doc_id <> first")
