@@ -30,7 +30,7 @@ GAP_COST = 0.1
 
 
 def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and place of a document's seeds, in order, each hash once; none if it has too few words for a passage.
+    """Hash and place of a document's seeds, in order; none if it has too few words for a passage.
 
     Where one word is repeated, equal runs follow each other; they are told
     apart by how many came before.
@@ -43,7 +43,6 @@ def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     runs = np.where(streak > 0, mix(runs + streak.astype("u8")), runs)
     windows = np.lib.stride_tricks.sliding_window_view(runs, WINDOW)
     places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    places = places[np.sort(np.unique(runs[places], return_index=True)[1])]
     return runs[places], places
 
 
