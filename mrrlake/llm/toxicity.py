@@ -3,7 +3,7 @@
 Writers hide words behind look-alike characters (``1d10t``), spaces or marks
 between letters (``i d i o t``) and repetition (``idiooot``). Such spans are
 read as the output of a noisy channel: every character stands for one of a few
-letters or for none, and the most likely reading under a character trigram
+letters, for none or for the end of a word, and the most likely reading under a character trigram
 model of the corpus is taken. A linear model then scores the words as written
 together with the restored ones.
 """
@@ -27,8 +27,8 @@ TRAINING = {"rounds": 5, "rate": 0.5, "l1": 4.0}
 # Letters that a character may stand for besides itself.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
-# Words of common languages are shorter; what is longer is no disguised word and stays as it is.
-LONGEST_WORD = 64
+# Readings of longer spans are not kept for reuse.
+LONGEST_CACHED = 64
 PREFIXES = (4, 5)
 _SYMBOLS = 27
 
@@ -73,56 +73,82 @@ def letter_trigrams(documents: DataFrame) -> np.ndarray:
 
 
 class Restorer:
-    """Most likely plain reading of a disguised word."""
+    """Most likely plain reading of a disguised span: words with a blank between them."""
 
-    def __init__(self, trigrams: np.ndarray, lookalike_cost: float = 1.0, repeat_cost: float = 1.0):
+    def __init__(self, trigrams: np.ndarray, lookalike_cost: float = 1.0, repeat_cost: float = 1.0,
+                 literal_cost: float = 6.0, split_cost: float = 1.5):
         smooth = trigrams + 0.1
+        # A word begins alike after any other.
+        smooth[0, 0] = trigrams[:, 0].sum(axis=0) + 0.1
+        smooth[0, 0, 0] = 0.1
         self.logs = np.log(smooth / smooth.sum(axis=2, keepdims=True))
         self.lookalike_cost, self.repeat_cost = lookalike_cost, repeat_cost
+        self.literal_cost, self.split_cost = literal_cost, split_cost
         self.cached = None
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"cached": None}
 
     def lattice(self, word: str) -> list[list[tuple[str, float]]]:
-        """For each character, or run of one letter: the letters it may stand for and what each reading costs."""
+        """For each character, or run of one letter: the letters it may stand for and what each reading costs.
+
+        A blank as a reading ends a word. A look-alike may be the digit or mark
+        it is, which is rare within a word but not for a "!" at its end.
+        """
         plain = "".join(c for c in unicodedata.normalize("NFKD", word.lower()) if not unicodedata.combining(c))
-        out, at = [], 0
+        out, at, closing = [], 0, len(plain.rstrip("!"))
         while at < len(plain):
             char, end = plain[at], at + 1
             while end < len(plain) and plain[end] == char:
                 end += 1
             readings = [(c, self.lookalike_cost) for c in LOOKALIKES.get(char, "")]
+            other = [(" ", 1.0 if at >= closing else self.literal_cost)] if readings else [("", 0.0), (" ", self.split_cost)]
             if "a" <= char <= "z":
-                readings = [(char, 0.0)]
+                readings, other = [(char, 0.0)], []
             if end - at >= 3:
-                out.append([(c * n, cost + self.repeat_cost) for c, cost in readings for n in (1, 2)] or [("", 0.0)])
+                out.append([(c * n, cost + self.repeat_cost) for c, cost in readings for n in (1, 2)] + other)
+            elif end - at == 2 and char in LOOKALIKES:
+                # Both are letters, or neither is.
+                out.append([(c + d, 2 * self.lookalike_cost) for c, _ in readings for d, _ in readings]
+                           + [(" ", 2 * cost) for _, cost in other])
             else:
-                out += [readings or [("", 0.0)]] * (end - at)
+                out += [readings + other] * (end - at)
             at = end
         return out
 
     def restore(self, word: str) -> str:
         """The reading with the least cost under the trigram model, found by dynamic programming."""
+        if len(word) > LONGEST_CACHED:
+            return self._restore(word)
         if self.cached is None:
             self.cached = lru_cache(maxsize=50_000)(self._restore)
         return self.cached(word)
 
     def _restore(self, word: str) -> str:
-        best = {(0, 0): (0.0, "")}
+        best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         for readings in self.lattice(word):
-            after: dict[tuple[int, int], tuple[float, str]] = {}
+            after: dict[tuple[int, int], tuple[float, tuple]] = {}
             for (a, b), (cost, text) in best.items():
                 for letters, extra in readings:
                     x, y, total = a, b, cost + extra
                     for letter in letters:
-                        z = ord(letter) - 96
-                        total -= self.logs[x, y, z]
-                        x, y = y, z
+                        if letter != " ":
+                            z = ord(letter) - 96
+                            total -= self.logs[x, y, z]
+                            x, y = y, z
+                        elif y:
+                            total -= self.logs[x, y, 0]
+                            x, y = 0, 0
                     if (x, y) not in after or total < after[x, y][0]:
-                        after[x, y] = (total, text + letters)
+                        after[x, y] = (total, (text, letters) if letters else text)
             best = after
-        return min((cost - self.logs[a, b, 0], text) for (a, b), (cost, text) in best.items())[1]
+        _, text = min(((cost - (self.logs[a, b, 0] if b else 0), text) for (a, b), (cost, text) in best.items()),
+                      key=lambda found: found[0])
+        parts = []
+        while text:
+            text, letters = text
+            parts.append(letters)
+        return " ".join("".join(reversed(parts)).split())
 
 
 def disguised_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,14 +164,14 @@ def disguised_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     odd[1:-1] += mark[:-1] & letter[1:]
     odd[2:-1] += letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]) & (data[2:] < 128)
     seen = np.cumsum(odd)
-    inside = (seen[ends - 1] > seen[starts]) & (ends - starts <= LONGEST_WORD)
+    inside = seen[ends - 1] > seen[starts]
     word_starts, word_ends, word_first = find_runs(IS_WORD[data], offsets)
     word_of = np.repeat(np.arange(len(offsets) - 1), np.diff(word_first))
     single = word_ends - word_starts == 1
     linked = single[1:] & single[:-1] & (word_starts[1:] - word_ends[:-1] == 1) & (word_of[1:] == word_of[:-1])
     edges = np.diff(np.concatenate([[0], linked.astype("i1"), [0]]))
     a, b = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    rows = (b - a >= 2) & (b - a <= LONGEST_WORD)
+    rows = b - a >= 2
     return (np.concatenate([of[inside], word_of[a[rows]]]), np.concatenate([starts[inside], word_starts[a[rows]]]),
             np.concatenate([ends[inside], word_ends[b[rows]]]))
 
@@ -169,14 +195,13 @@ class WordFeatures:
         of = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
         texts, hashes = [np.tile(of, 1 + len(PREFIXES))], [self._hashes(data, starts, ends)]
         spans = disguised_spans(data, offsets)
-        restored = [self.restorer.restore(data[a:b].tobytes().decode(errors="ignore")).encode()
-                    for a, b in zip(spans[1].tolist(), spans[2].tolist())]
+        restored = [(text, word.encode()) for text, a, b in zip(*(s.tolist() for s in spans))
+                    for word in self.restorer.restore(data[a:b].tobytes().decode(errors="ignore")).split()]
         if restored:
-            bounds = np.concatenate([[0], np.cumsum([len(w) for w in restored])])
-            full = np.diff(bounds) > 0
-            joined = np.frombuffer(b"".join(restored), "u1")
-            texts.append(np.tile(spans[0][full], 1 + len(PREFIXES)))
-            hashes.append(self._hashes(joined, bounds[:-1][full], bounds[1:][full]))
+            bounds = np.concatenate([[0], np.cumsum([len(word) for _, word in restored])])
+            joined = np.frombuffer(b"".join(word for _, word in restored), "u1")
+            texts.append(np.tile([text for text, _ in restored], 1 + len(PREFIXES)))
+            hashes.append(self._hashes(joined, bounds[:-1], bounds[1:]))
         return np.concatenate(texts), np.concatenate(hashes)
 
 
