@@ -154,14 +154,14 @@ class Restorer:
 def disguised_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, start and end of the spans to restore.
 
-    These are runs between blanks that hold a look-alike before a letter, or a
+    These are runs between blanks that hold a look-alike next to a letter, or a
     letter three times in a row, and rows of three or more single letters.
     """
     starts, ends, first = find_runs(data > 32, offsets)
     of = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     letter, mark = IS_LETTER[data], IS_MARK[data]
     odd = np.zeros(len(data) + 1, "i4")
-    odd[1:-1] += mark[:-1] & letter[1:]
+    odd[1:-1] += (mark[:-1] & letter[1:]) | (letter[:-1] & mark[1:])
     odd[2:-1] += letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]) & (data[2:] < 128)
     seen = np.cumsum(odd)
     inside = seen[ends - 1] > seen[starts]
