@@ -101,8 +101,7 @@ def labelled_spans(text: str) -> list[tuple[str, int, int, bool, str, str]]:
     strict = strict_spans(text)
     loose: list[tuple[str, int, int]] = []
     for kind, pattern, needed in (("email", _SPELT_EMAIL, "at"), ("phone", _LOCAL_PHONE, None)):
-        if needed is None and _DIGIT.search(text) or needed and re.search(r"[\[(\x20]at[\])\x20]", text) \
-                and re.search(r"[\[(\x20]dot[\])\x20]|[\[(]at[\])]", text):
+        if needed is None and _DIGIT.search(text) or needed and re.search(r"[\[(\x20]at[\])\x20]", text):
             free = free_of(strict + loose)
             for m in pattern.finditer(text):
                 if free(*m.span()) and (kind == "email" or 7 <= sum(map(str.isdigit, m[0])) <= 15):
