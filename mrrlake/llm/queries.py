@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mrrlake.llm import personal_data, secrets, spans
 from mrrlake.llm.contamination import contained_items
+from mrrlake.llm.main_text import main_texts
 from mrrlake.llm.mixture import mix_sources
 from mrrlake.llm.near_duplicates import near_duplicate_classes
 from mrrlake.llm.quality import LEAST_SCORE, quality_scores
@@ -94,3 +95,8 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     return near_duplicate_classes(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without what stands around it, and its length."""
+    return main_texts(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
