@@ -245,14 +245,64 @@ def history_as_of(history: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def effective_intervals(history: DataFrame, key: str = KEY) -> DataFrame:
-    """Each version ends no later than the next version of its key starts.
-
-    In a sound history this changes nothing. Where a key has overlapping
-    versions (for example two open ones), the later-starting version is the
-    one in force, so every key has at most one version at any instant.
+    """Each version only for the times when it is in force.
+
+    In a sound history this changes nothing. Where versions of a key overlap
+    (for example two open ones), the latest-starting one is in force, and an
+    earlier one resumes if it outlasts the later one: such a version gives a
+    row for each of its times. Versions that are never in force have none. A
+    key's overlapping versions are compared with each other, all in one window
+    pass.
+    """
+    end = F.coalesce("valid_to", instant(datetime.max))
+    by_start = Window.partitionBy(key).orderBy("valid_from", end)
+    whole = by_start.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = history.withColumns({
+        "_place": F.row_number().over(by_start),
+        "_mixed": F.coalesce(end > F.lead("valid_from").over(by_start), F.lit(False))})
+    ranked = ranked.withColumn("_mixed", F.max("_mixed").over(whole))
+    times = F.struct(F.col("_place").alias("place"), F.col("valid_from").alias("from"), end.alias("to"))
+    ranked = ranked.withColumn("_all", F.collect_list(F.when(F.col("_mixed"), times)).over(whole))
+
+    def piece(since: Column, until: Column) -> Column:
+        return F.struct(since.alias("from"), until.alias("to"))
+
+    def cut(found: Column, later: Column) -> Column:
+        """Go on behind a later version, keeping the time before it."""
+        free = F.when((found["at"] < later["from"]) & (found["at"] < end),
+                      F.array_append(found["free"], piece(found["at"], F.least(later["from"], end))))
+        return F.struct(F.greatest(found["at"], later["to"]).alias("at"),
+                        F.coalesce(free, found["free"]).alias("free"))
+
+    nothing = F.array().cast("array<struct<from:timestamp_ntz,to:timestamp_ntz>>")
+    free = F.aggregate(
+        F.filter("_all", lambda other: (other["place"] > F.col("_place")) & (other["from"] < other["to"])),
+        F.struct(F.col("valid_from").alias("at"), nothing.alias("free")), cut,
+        lambda found: F.when(found["at"] < end, F.array_append(found["free"], piece(found["at"], end)))
+        .otherwise(found["free"]))
+    in_force = ranked.withColumn("_time", F.explode(F.when(F.col("_mixed"), free)
+                                                    .otherwise(F.array(piece(F.col("valid_from"), end)))))
+    return in_force.filter("_time.from < _time.to").withColumns({
+        "valid_from": F.col("_time.from"),
+        "valid_to": F.nullif(F.col("_time.to"), instant(datetime.max))}).select(*history.columns)
+
+
+def repair_history(history: DataFrame, key: str = KEY, tracked=TRACKED,
+                   values: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
+    """The history that says the same at every instant without overlaps.
+
+    One row per unbroken stretch of time in which the version in force keeps
+    its tracked columns; the others are those at the start of the stretch.
     """
-    nxt = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
-    return history.withColumn("valid_to", F.least(F.col("valid_to"), nxt))
+    by_start = Window.partitionBy(key).orderBy("valid_from")
+    goes_on = (F.lag("valid_to").over(by_start) == F.col("valid_from")) & ~null_safe_differs(
+        [F.col(c) for c in tracked], [F.lag(c).over(by_start) for c in tracked])
+    opens = F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1)
+    stretches = effective_intervals(history, key).withColumn("_opens", opens).withColumn(
+        "_stretch", F.sum("_opens").over(by_start))
+    first = F.min(F.struct("valid_from", *values)).alias("first")
+    return stretches.groupBy(key, "_stretch").agg(first, F.max_by("valid_to", "valid_from").alias("valid_to")).select(
+        key, *[F.col(f"first.{c}").alias(c) for c in values], F.col("first.valid_from").alias("valid_from"), "valid_to")
 
 
 def integrity_violations(history: DataFrame, key: str = KEY) -> DataFrame:

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from mrrlake.functions.movement import ACCEPTED_MOVEMENT_TYPES
 
 
+# Over so many tasks the rows of one orphan key are spread.
+PARTS = 32
+
+
 class DataQualityError(RuntimeError):
     """Raised after publishing when any declared check fails."""
 
@@ -43,10 +47,14 @@ def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str
     """Child rows with a non-NULL ``col`` matching no ``parent.field`` (exact).
 
     The orphan keys are found on per-key counts; the rows are then picked with
-    a semi-join against that (small, runtime-sized) key set, which adaptive
-    execution broadcasts when it fits under the broadcast threshold.
+    a semi-join against them. One orphan may hold a large share of the rows, so
+    each key is there ``PARTS`` times and a row meets one of these by a hash of
+    all its columns: the rows of a key are spread over as many tasks.
     """
-    return child.join(orphan_keys(child, col, parent, field).select(col), col, "left_semi")
+    part = F.pmod(F.xxhash64(*child.columns), F.lit(PARTS)).cast("int")
+    orphans = orphan_keys(child, col, parent, field).select(
+        col, F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("_part"))
+    return child.withColumn("_part", part).join(orphans, [col, "_part"], "left_semi").select(*child.columns)
 
 
 def check_accepted_values(df: DataFrame, col: str, values) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mrrlake.functions import clean_country, timestamp_or_fail
 from mrrlake.functions.movement import ACTIVE, CANCELLED
 from mrrlake.operators.history import effective_intervals
-from mrrlake.operators.staging import stage_subscriptions, stage_users
+from mrrlake.operators.staging import UNKNOWN_OWNER, stage_subscriptions, stage_users
 from mrrlake.operators.calendar import DayStarts, MonthStarts, coverage, in_force_totals
 
 TOTAL = "decimal(38,2)"
@@ -116,10 +116,14 @@ def users_without_subscriptions(raw_users: DataFrame, raw_subs: DataFrame) -> Da
 
 
 def ownership_drift(history: DataFrame, subs: DataFrame) -> DataFrame:
-    """Keys whose open version's owner differs from the live owner (owner is untracked)."""
-    live = live_subscriptions(subs).select("subscription_id", F.col("user_id").alias("live_user_id")).distinct()
-    open_v = history.filter(F.col("valid_to").isNull()).select(
-        "subscription_id", F.col("user_id").alias("history_user_id"))
+    """Keys whose open version's owner differs from the live owner (owner is untracked).
+
+    Of several open versions the latest-starting counts, of several live rows
+    the one with the least owner.
+    """
+    live = live_subscriptions(subs).groupBy("subscription_id").agg(F.min("user_id").alias("live_user_id"))
+    latest = F.max(F.struct("valid_from", "user_id"))["user_id"]
+    open_v = history.filter(F.col("valid_to").isNull()).groupBy("subscription_id").agg(latest.alias("history_user_id"))
     return (open_v.join(live, "subscription_id", "inner")
             .filter(~F.col("history_user_id").eqNullSafe(F.col("live_user_id")))
             .select("subscription_id", "history_user_id", "live_user_id"))
@@ -232,8 +236,9 @@ def subscription_cohorts(history: DataFrame, year: int = 2024) -> DataFrame:
     cohort size, active keys and their MRR."""
     cal = MonthStarts(date(year, 2, 1), 12)
     first_month = F.trunc(F.min("valid_from").over(Window.partitionBy("subscription_id")), "month")
-    with_cohort = effective_intervals(history).withColumn("cohort_month", first_month)
-    sizes = (with_cohort.select("subscription_id", "cohort_month").distinct()
+    recorded = history.withColumn("cohort_month", first_month)
+    with_cohort = effective_intervals(recorded)
+    sizes = (recorded.select("subscription_id", "cohort_month").distinct()
              .groupBy("cohort_month").agg(_n().alias("cohort_size")))
     active = in_force_totals(_active_versions(with_cohort), cal, ["cohort_month"])
     # Month k covers month-start labels year-01 .. year-12; a cohort appears
@@ -308,3 +313,58 @@ def revenue_retention(history: DataFrame, year: int = 2024) -> DataFrame:
         "ending_mrr",
         F.round(F.col("ending_mrr") / F.col("starting_mrr"), 6).cast("double").alias("net_retention"),
         F.round(F.col("retained_mrr") / F.col("starting_mrr"), 6).cast("double").alias("gross_retention"))
+
+
+def mrr_cube(history: DataFrame, user_history: DataFrame, year: int = 2024) -> DataFrame:
+    """Month-end subscriptions, customers and MRR by plan and by the owner's country then, with all subtotals.
+
+    Subscriptions are summed per owner, plan and month before they meet the
+    owners' countries, so an owner of very many costs a row per plan and month.
+    A row's ``all_plans`` or ``all_countries`` tells a subtotal from a NULL.
+    """
+    cal = MonthStarts(date(year, 2, 1), 12)
+
+    def at_month_ends(versions: DataFrame) -> DataFrame:
+        held = coverage(versions, cal).filter("_a < _b")
+        return held.withColumn("k", F.explode(F.sequence(F.col("_a"), F.col("_b") - 1)))
+
+    owned = (at_month_ends(_active_versions(effective_intervals(history))).groupBy("k", "plan_name", "user_id")
+             .agg(_n().alias("subscriptions"), _sum_money("mrr_amount").alias("mrr")))
+    countries = at_month_ends(effective_intervals(user_history, "user_id")).select("k", "user_id", "country")
+    k, plan, country = F.col("k"), F.col("plan_name"), F.col("country")
+    return (owned.join(countries, ["k", "user_id"], "left")
+            .groupingSets([[k, plan, country], [k, plan], [k, country], [k]], k, plan, country)
+            .agg((F.grouping("plan_name") == 1).alias("all_plans"), (F.grouping("country") == 1).alias("all_countries"),
+                 F.sum("subscriptions").alias("active_subscriptions"),
+                 F.count_distinct(F.when(F.col("user_id") != UNKNOWN_OWNER, F.col("user_id"))).alias("customers"),
+                 F.sum("mrr").cast(TOTAL).alias("active_mrr"))
+            .select(cal.label(k, 1).alias("month"), "all_plans", "plan_name", "all_countries", "country",
+                    "active_subscriptions", "customers", "active_mrr"))
+
+
+def customer_lifetime_revenue(history: DataFrame, last_day: date) -> DataFrame:
+    """What each customer has paid up to ``last_day``: every day earns its share of the month's MRR.
+
+    A day counts with the version in force at its midnight, for that version's
+    owner. Each customer's month is rounded once, so a whole month at one amount
+    earns exactly that amount.
+    """
+    last = F.lit(last_day)
+    paying = _active_versions(effective_intervals(history)).filter(
+        (F.col("mrr_amount") != 0) & (F.col("user_id") != UNKNOWN_OWNER))
+    midnight = F.to_date("valid_from")
+    late = F.col("valid_from") > midnight.cast("timestamp_ntz")
+    days = paying.withColumns({
+        "first": F.when(late, F.date_add(midnight, 1)).otherwise(midnight),
+        "last": F.least(F.to_date(F.col("valid_to") - F.expr("interval 1 microsecond")), last)}).filter(
+        "first <= last")
+    month = F.col("month")
+    held = days.withColumn("month", F.explode(F.sequence(
+        F.trunc("first", "month"), F.trunc("last", "month"), F.expr("interval 1 month"))))
+    count = F.datediff(F.least("last", F.last_day(month)), F.greatest("first", month)) + 1
+    monthly = held.groupBy("user_id", "month").agg(
+        F.sum(F.col("mrr_amount") * count).alias("earned"), F.min("first").alias("first"), F.max("last").alias("last"))
+    earned = F.round(F.col("earned") / F.dayofmonth(F.last_day(month)), 2)
+    return monthly.groupBy("user_id").agg(
+        F.min("first").alias("first_paid_day"), F.max("last").alias("last_paid_day"),
+        F.sum(earned).cast(TOTAL).alias("lifetime_revenue"))

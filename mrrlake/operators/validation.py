@@ -47,7 +47,7 @@ def raw_user_violations(raw: DataFrame) -> DataFrame:
     checks = {
         "null_user_id": F.col("user_id").isNull(),
         "null_country": F.col("country").isNull(),
-        "unknown_country": F.col("country").isNotNull() & ~clean_country("country").rlike("^[A-Z]{2}$"),
+        "unknown_country": F.col("country").isNotNull() & ~clean_country("country").rlike(r"^[A-Z]{2}\z"),
         "bad_signup_date": F.col("signup_date").isNotNull() & ~is_datetime_text("signup_date"),
     }
     return raw_violations(raw, "user_id", checks, "repeated_user_id")

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mrrlake.operators import diagnostics, history as h, lifecycle, revenue
+from mrrlake.operators import diagnostics, history as h, lifecycle, prices, revenue
+from mrrlake.operators.payers import daily_payers, payers_in_periods
 from mrrlake.plans.jobs import backfill_run, replay_run, set_aside_rejected, snapshot_run
 from mrrlake.queries import inputs as q
 from mrrlake.schemas import USER_HISTORY
 from mrrlake.sources.storage import HistoryStore, new_work_dir, publish_table
+from mrrlake.sources.tables import read_table
 
 
 def start_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,8 +178,6 @@ def late_change_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.late_change_arrivals(q.changes(spark, data_dir), 3600)
 
 
-
-
 def revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly net and gross revenue retention of paying owners over the report year."""
     return revenue.revenue_retention(q.history(spark, data_dir), q.REPORT_YEAR)
@@ -183,3 +186,33 @@ def revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly plan-to-plan moves (upgrade and downgrade paths) with their MRR change."""
     return lifecycle.plan_transitions(q.history(spark, data_dir))
+
+
+def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history without overlapping versions, committed beside the one it was made from."""
+    store = HistoryStore(spark, f"{new_work_dir(spark, 'repair')}/history", initial=q.history_path(data_dir))
+    return store.save(h.repair_history(store.read()), q.LIVE_RUN_TS)
+
+
+def price_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored versions whose MRR is not what the subscription was being charged when they began."""
+    return prices.price_mismatches(q.history(spark, data_dir), read_table(spark, data_dir, "subscription_prices"),
+                                   read_table(spark, data_dir, "exchange_rates"))
+
+
+def mrr_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end subscriptions, customers and MRR of the report year by plan and country, with all subtotals."""
+    return revenue.mrr_cube(q.history(spark, data_dir), q.user_history(spark, data_dir), q.REPORT_YEAR)
+
+
+def payers_in_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct payers of every run of whole months of the report year, from stored daily sketches."""
+    first = date(q.REPORT_YEAR, 1, 1)
+    daily = publish_table(daily_payers(q.history(spark, data_dir), first, (date(q.REPORT_YEAR + 1, 1, 1) - first).days),
+                          new_work_dir(spark, "daily-payers"))
+    months = spark.range(12).select(F.add_months(F.lit(first), F.col("id").cast("int")).alias("from_month"))
+    periods = months.withColumn("to_month", F.explode(F.sequence(
+        "from_month", F.lit(date(q.REPORT_YEAR, 12, 1)), F.expr("interval 1 month"))))
+    found = payers_in_periods(daily, periods.withColumns({"first_day": F.col("from_month"),
+                                                          "last_day": F.last_day("to_month")}))
+    return found.select("from_month", "to_month", "payers")

@@ -46,6 +46,14 @@ def changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "subscription_changes")
 
 
+def deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "subscription_deletions")
+
+
+def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "user_history")
+
+
 def staged_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_users(raw_users(spark, data_dir))
 

@@ -1,20 +1,13 @@
 -- Monthly MRR bridge for 2024 from per-subscription MRR at each month boundary
 -- (the version in force is the latest-starting one where a key's versions overlap).
-with hn as (
-    select subscription_id, user_id, plan_name, mrr_amount, status, created_at, valid_from,
-           case when nx is null then valid_to when valid_to is null or nx < valid_to then nx else valid_to end as valid_to
-    from (select *, lead(valid_from) over (partition by subscription_id order by valid_from) as nx
-          from subscription_history) x
-),
-inst as (select t from generate_series(timestamp '2024-01-01', timestamp '2025-01-01', interval 1 month) g(t)),
-keys as (select distinct subscription_id from hn),
+with inst as (select t from generate_series(timestamp '2024-01-01', timestamp '2025-01-01', interval 1 month) g(t)),
+keys as (select distinct subscription_id from subscription_history),
 v as (
-    select k.subscription_id, i.t,
-           coalesce(max(case when h.status = 'active' then h.mrr_amount end), 0) as mrr
+    select k.subscription_id, i.t, case when h.status = 'active' then coalesce(h.mrr_amount, 0) else 0 end as mrr
     from keys k cross join inst i
-    left join hn h on h.subscription_id = k.subscription_id
+    left join subscription_history h on h.subscription_id = k.subscription_id
          and h.valid_from <= i.t and (h.valid_to is null or h.valid_to > i.t)
-    group by k.subscription_id, i.t
+    qualify row_number() over (partition by k.subscription_id, i.t order by h.valid_from desc nulls last) = 1
 ),
 p as (
     select a.subscription_id, cast(a.t as date) as month, a.mrr as o, b.mrr as c

@@ -1,8 +1,9 @@
--- Keys whose open version's owner differs from the live owner.
-select h.subscription_id, h.user_id as history_user_id, l.user_id as live_user_id
-from subscription_history h join (select distinct subscription_id, user_id from (select subscription_id, coalesce(user_id, 'unknown') as user_id, plan_name, status,
-           cast(trim(mrr_amount, ' ') as decimal(10,2)) as mrr_amount,
-           cast(created_at as timestamp) as created_at
-    from (select distinct * from raw_subscriptions where subscription_id is not null) r) x) l
-  on h.subscription_id = l.subscription_id
-where h.valid_to is null and h.user_id is distinct from l.user_id
+-- Keys whose latest open version's owner differs from the live owner.
+with live as (
+    select subscription_id, min(coalesce(user_id, 'unknown')) as live_user_id
+    from raw_subscriptions where subscription_id is not null group by subscription_id),
+held as (
+    select subscription_id, user_id as history_user_id from subscription_history where valid_to is null
+    qualify row_number() over (partition by subscription_id order by valid_from desc) = 1)
+select subscription_id, history_user_id, live_user_id
+from held join live using (subscription_id) where history_user_id is distinct from live_user_id

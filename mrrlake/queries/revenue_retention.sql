@@ -1,16 +1,12 @@
 -- Monthly net and gross revenue retention of owners paying at the start of each month of 2024.
-with hn as (
-    select subscription_id, user_id, plan_name, mrr_amount, status, created_at, valid_from,
-           case when nx is null then valid_to when valid_to is null or nx < valid_to then nx else valid_to end as valid_to
-    from (select *, lead(valid_from) over (partition by subscription_id order by valid_from) as nx
-          from subscription_history) x
-),
-inst as (select t from generate_series(timestamp '2024-01-01', timestamp '2025-01-01', interval 1 month) g(t)),
+with inst as (select t from generate_series(timestamp '2024-01-01', timestamp '2025-01-01', interval 1 month) g(t)),
 owner_mrr as (
-    select h.user_id, i.t, sum(h.mrr_amount) as mrr
-    from hn h join inst i on h.valid_from <= i.t and (h.valid_to is null or h.valid_to > i.t)
-    where h.status = 'active' and h.mrr_amount is not null
-    group by h.user_id, i.t
+    select user_id, t, sum(mrr_amount) as mrr
+    from (select h.*, i.t from subscription_history h
+          join inst i on h.valid_from <= i.t and (h.valid_to is null or h.valid_to > i.t)
+          qualify row_number() over (partition by h.subscription_id, i.t order by h.valid_from desc) = 1) held
+    where status = 'active' and mrr_amount is not null
+    group by user_id, t
 ),
 pairs as (
     select a.user_id, a.t, a.mrr, coalesce(b.mrr, 0) as end_mrr

@@ -40,7 +40,7 @@ from mrrlake.functions import is_datetime_text, is_plain_decimal, parse_money, p
 from mrrlake.operators.history import apply_observations
 from mrrlake.operators.movements import label_versions
 from mrrlake.operators.staging import UNKNOWN_OWNER
-from mrrlake.sources.storage import path_exists
+from mrrlake.sources.storage import list_dirs, path_exists
 
 CHANGE_COLUMNS = [f.name for f in schemas.SUBSCRIPTION_CHANGES.fields]
 ACCEPTED_COLUMNS = ["change_id", "subscription_id", "user_id", "plan_name", "status", "mrr_amount",
@@ -99,6 +99,8 @@ class ChangeFeedJob:
     ``source`` is a folder the feed's Parquet files arrive in (or one file).
     ``base_history`` is the stored history the changes are applied on top of.
     ``deletions`` is a feed of deleted subscriptions, stored like ``source``.
+    Without ``base_history`` no history is kept, without ``counts_from`` no
+    daily counts, and without ``keep_state`` no current state.
     All outputs and the streaming checkpoint live under ``root``. Every table
     of the job is partitioned by ``key_bucket`` (a hash of subscription_id
     into ``buckets`` values), so a micro-batch reads only the buckets of the
@@ -106,8 +108,10 @@ class ChangeFeedJob:
     """
 
     def __init__(self, spark: SparkSession, source: str, root: str, base_history: str | None = None,
-                 buckets: int = 16, counts_from: date | None = None, deletions: str | None = None):
+                 buckets: int = 16, counts_from: date | None = None, deletions: str | None = None,
+                 keep_state: bool = True):
         self.spark = spark
+        self.keep_state = keep_state
         self.source = source.rstrip("/")
         self.root = root.rstrip("/")
         self.deletions = deletions.rstrip("/") if deletions else None
@@ -212,7 +216,8 @@ class ChangeFeedJob:
         self._write(malformed.withColumn("key_bucket", bucket), self.quarantine_path, batch_id)
         self._write(accepted.withColumn("key_bucket", bucket), self.log_path, batch_id)
         touched = accepted.select("subscription_id").distinct().withColumn("key_bucket", bucket)
-        self._upsert_state(touched, touched_buckets, batch_id)
+        if self.keep_state:
+            self._upsert_state(touched, touched_buckets, batch_id)
         if self.deletions is not None:
             columns = [f.name for f in schemas.SUBSCRIPTION_DELETIONS.fields]
             self._write(deleted.select(*columns, "key_bucket"), self.deletions_path, batch_id)
@@ -260,6 +265,19 @@ class ChangeFeedJob:
             return None
         return updates.groupBy("subscription_id").agg(F.max("batch_id").alias("batch_id"))
 
+    def last_rebuild(self) -> int:
+        """Number of the last batch whose history is complete; -1 before the first."""
+        done = [int(name.removeprefix("batch_id=")) for name in list_dirs(self.spark, self.history_path)
+                if path_exists(self.spark, f"{self.history_path}/{name}/_SUCCESS")]
+        return max(done, default=-1)
+
+    def rebuilt_history(self, after: int, through: int) -> DataFrame:
+        """All versions of the keys that the batches after one and up to another rebuilt, as the last of these left them."""
+        batches = F.col("batch_id").between(after + 1, through)
+        updates = self._read(self.history_path, HISTORY_UPDATES_SCHEMA).filter(batches)
+        last = F.max("batch_id").over(Window.partitionBy("subscription_id"))
+        return updates.withColumn("_last", last).filter("batch_id = _last").select(*schemas.HISTORY_COLUMNS)
+
     def accepted(self) -> DataFrame:
         """Typed accepted changes, one row per change_id."""
         return self._read(self.log_path, LOG_SCHEMA).select(*ACCEPTED_COLUMNS)

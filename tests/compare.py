@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["raw_users", "raw_subscriptions", "subscription_extracts", "subscription_history",
-          "subscription_changes"]
+          "subscription_changes", "subscription_prices", "exchange_rates", "user_history"]
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:

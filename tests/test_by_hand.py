@@ -73,6 +73,17 @@ def test_month_ends(spark, folder):
     assert found[date(2024, 1, 1), "pro"] == (2, Decimal("40.00"))
 
 
+def test_versions_per_subscription(spark, folder):
+    """f, g, h and k keep their first version; the other seven have two or three."""
+    assert rows(history.version_distribution(spark, folder)) == [(11, 11, 4, 7)]
+    several = {key: len(labels) for key, labels in golden.EXPECTED_LABELS.items() if len(labels) > 1}
+    found = history.multi_version_rows(spark, folder)
+    assert {r[0]: r[1] for r in found.groupBy("subscription_id").count().collect()} == several
+    assert rows(found.filter("subscription_id = 'c'")) == [
+        ("c", Decimal("20.00"), "active", "pro", golden.RUNS[1], None),
+        ("c", Decimal("20.00"), "cancelled", "pro", golden.RUNS[0], golden.RUNS[1])]
+
+
 def test_closed_key_opens_again(spark, tmp_path):
     closed = ("s", "u", "pro", Decimal("9.00"), "active", CREATED, datetime(2024, 1, 7), datetime(2024, 2, 4))
     spark.createDataFrame([closed], schemas.HISTORY).write.parquet(f"{tmp_path}/stored")

@@ -1,6 +1,9 @@
 """Physical plans: no Python in the hot path, one shuffle for the history fold, pruned scans."""
 
+from pyspark.sql import functions as F
+
 from mrrlake.operators.history import backfill_history
+from mrrlake.operators.quality import check_relationship
 from mrrlake.queries import history, inputs as q, marts, raw
 
 
@@ -31,3 +34,22 @@ def test_no_python_in_registered_reports(spark, data_root):
                marts.movements_by_country_month, raw.top_customers_by_mrr):
         p = plan(fn(spark, d))
         assert "Python" not in p, fn.__name__
+
+
+def test_rows_of_one_orphan_are_spread(spark):
+    """A join that shuffles meets the rows of a key in many tasks, not in one."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+                "spark.sql.shuffle.partitions": "16"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        child = spark.range(2000).select(F.when(F.col("id") % 10 == 0, "known").otherwise("lost").alias("owner"), "id")
+        parent = spark.createDataFrame([("known",)], "user_id string")
+        found = check_relationship(child, "owner", parent, "user_id")
+        tasks = found.groupBy("owner", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {r["owner"] for r in tasks} == {"lost"} and sum(r["count"] for r in tasks) == 1800
+    assert len(tasks) >= 8 and max(r["count"] for r in tasks) < 900

@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from mrrlake import schemas
 from mrrlake.streaming.changes import ChangeFeedJob
-from mrrlake.queries import duckdb_statement
+from mrrlake.operators.movements import mrr_movements
+from mrrlake.plans.alerts import raise_alerts
+from mrrlake.plans.movement_fact import MovementFact
+from mrrlake.queries import duckdb_statement, streams
+from mrrlake.sources.storage import list_dirs
 from tests.compare import duckdb_over, normalise
 
 
@@ -132,3 +136,48 @@ def test_deletions_close_what_is_open_then(spark, order):
         ("s3", price, stored, None),
         ("s4", price, stored, january(7)),
     ]
+
+
+def test_fact_follows_the_feed(spark, data_root, feed):
+    """After every refresh the fact equals a full rebuild; unchanged subscriptions are not written again."""
+    root = tempfile.mkdtemp(prefix="fact-")
+    base = f"{data_root}/sf0.001/subscription_history.parquet"
+    job = ChangeFeedJob(spark, f"{root}/feed/*", f"{root}/job", base_history=base, keep_state=False)
+    fact = MovementFact(spark, f"{root}/fact", refreshes_per_base=2)
+    stored = spark.read.schema(schemas.HISTORY).parquet(base)
+    fact.start(stored)
+    assert normalise(fact.read().collect()) == normalise(mrr_movements(stored).collect())
+    for part in (3, 1, 2):
+        spark.read.parquet(f"{feed}/part{part}").write.parquet(f"{root}/feed/part{part}")
+        job.run()
+        fact.refresh(job)
+        found = normalise(fact.read().collect())
+        assert found == normalise(mrr_movements(job.history()).collect())
+        folders = list_dirs(spark, f"{root}/fact/refresh")
+        fact.refresh(job)
+        fact.start(stored)
+        assert list_dirs(spark, f"{root}/fact/refresh") == folders and normalise(fact.read().collect()) == found
+    assert len(list_dirs(spark, f"{root}/fact/base")) == 2
+    written = spark.read.parquet(f"{root}/fact/refresh/{folders[0]}").select("subscription_id").distinct()
+    changed = spark.read.parquet(f"{feed}/part3").select("subscription_id")
+    assert written.join(changed, "subscription_id", "left_anti").isEmpty()
+
+
+def test_an_alert_is_raised_once(spark, tmp_path):
+    def due(*rows):
+        return spark.createDataFrame(rows, "key string, since int, plan string")
+
+    path = f"{tmp_path}/alerts"
+    assert normalise(raise_alerts(due(("a", 1, "x"), ("b", 1, "x")), path, ["key", "since"]).collect()) == normalise(
+        [("a", 1, "x"), ("b", 1, "x")])
+    # b was past due by mistake, a has another plan by now, and a second stretch has come.
+    again = raise_alerts(due(("a", 1, "y"), ("a", 5, "y")), path, ["key", "since"])
+    assert normalise(again.collect()) == normalise([("a", 1, "x"), ("a", 5, "y")])
+
+
+def test_changes_alone_need_no_history(spark, data_root, tmp_path):
+    spark.read.parquet(f"{data_root}/sf0.001/subscription_changes.parquet").write.parquet(
+        f"{tmp_path}/subscription_changes.parquet")
+    for query in (streams.stream_dedup_changes, streams.stream_current_state):
+        assert normalise(query(spark, str(tmp_path)).collect()) == normalise(
+            query(spark, f"{data_root}/sf0.001").collect())
