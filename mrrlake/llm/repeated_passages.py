@@ -6,7 +6,9 @@ that holds them, and every two seeds of a possible passage with the first
 document that holds both equally far apart: a common phrase may stand in an
 earlier document without the passage around it. The matches of a pair are
 chained: in the order of both texts, with a cost for every word skipped. The best chain up to each match is
-looked up in a Fenwick tree. Chains long enough are aligned word by word.
+looked up in a Fenwick tree. Chains long enough are aligned word by word. Where
+shared seeds are left over, whole runs of 50 words are matched, so that every
+document that shares as many words with an earlier one is found.
 """
 
 from __future__ import annotations
@@ -32,30 +34,40 @@ GAP_COST = 0.1
 def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and place of a document's seeds, in order; none if it has too few words for a passage.
 
-    Where one word is repeated, equal runs follow each other; they are told
-    apart by how many came before.
+    Where a few words are repeated over and over, the same runs come back; they
+    are told apart by how far the repetition has gone.
     """
     if len(hashes) < LEAST_WORDS:
         return np.zeros(0, "u8"), np.zeros(0, "i8")
     runs = shingle_hashes(hashes, SEED_WORDS)
-    at = np.arange(len(runs))
-    streak = at - np.maximum.accumulate(np.where(np.append(True, runs[1:] != runs[:-1]), at, 0))
-    runs = np.where(streak > 0, mix(runs + streak.astype("u8")), runs)
+    plain, at = runs, np.arange(len(runs))
+    for period in range(1, WINDOW + 1):
+        again = plain[period:] == plain[:-period]
+        if again.any():
+            far = at[:len(again)] - np.maximum.accumulate(np.where(again, -1, at[:len(again)]))
+            fresh = again & (runs[period:] == plain[period:])
+            runs = np.append(runs[:period], np.where(fresh, mix(plain[period:] + far.astype("u8")), runs[period:]))
     windows = np.lib.stride_tricks.sliding_window_view(runs, WINDOW)
     places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
     return runs[places], places
 
 
-def seed_pairs(found: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def seed_pairs(found: np.ndarray, places: np.ndarray, leads: np.ndarray,
+               marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Key, first place and distance of every two seeds that a passage of least length can reach from end to end.
 
-    The outermost seeds of such a passage are at least ``WINDOW`` - 1 words apart.
+    The outermost seeds of such a passage are at least ``WINDOW`` - 1 words
+    apart. ``leads`` and ``marks`` are the document and place to which each seed
+    leads. Two seeds that lead to one document, equally far apart there, find
+    it without being paired, and so they do wherever else they stand like this.
     """
     low = np.searchsorted(places, places + WINDOW - 1)
     count = np.searchsorted(places, places + LEAST_WORDS - SEED_WORDS, "right") - low
     one = np.repeat(np.arange(len(places)), count)
     two = np.arange(len(one)) - np.repeat(np.cumsum(count) - count - low, count)
     apart = places[two] - places[one]
+    new = (leads[one] != leads[two]) | (marks[two] - marks[one] != apart)
+    one, two, apart = one[new], two[new], apart[new]
     return mix(mix(found[one] + apart.astype("u8")) + found[two]), places[one], apart
 
 
@@ -115,25 +127,39 @@ def common_words(a: Sequence[int], b: Sequence[int]) -> int:
 
 
 def align(a: np.ndarray, b: np.ndarray, chain: Sequence[tuple[int, int]]) -> tuple[int, int, int, int, float]:
-    """Bounds of a chain's passage in both texts, widened while words agree, and the share of equal words."""
+    """Bounds of a chain's passage in both texts, widened while words agree, and the share of equal words.
+
+    The texts are compared only between one match of the chain and the next.
+    """
     (x, y), (u, v) = chain[0], chain[-1]
-    u, v = u + SEED_WORDS, v + SEED_WORDS
-    x, y = _widen(a[:x][::-1], b[:y][::-1], x, y, -1)
-    u, v = _widen(a[u:], b[v:], u, v, 1)
-    equal = common_words(a[x:u].tolist(), b[y:v].tolist())
+    start, end = _widen(a, b, x, y, -1), _widen(a, b, u + SEED_WORDS, v + SEED_WORDS, 1)
+    equal = start + end + SEED_WORDS
+    for (x0, y0), (x1, y1) in zip(chain, chain[1:]):
+        step, other = x1 - x0, y1 - y0
+        if step == other and (a[x0:x1] == b[y0:y1]).all():
+            equal += step
+        else:
+            equal += common_words(a[x0:x1].tolist(), b[y0:y1].tolist())
+    x, y, u, v = x - start, y - start, u + SEED_WORDS + end, v + SEED_WORDS + end
     return x, u, y, v, equal / max(u - x, v - y)
 
 
-def _widen(a: np.ndarray, b: np.ndarray, x: int, y: int, step: int) -> tuple[int, int]:
-    """Move a bound outwards to where equal words most outweigh unequal ones, stopping after a bad stretch."""
-    size = min(len(a), len(b))
-    total = np.cumsum(np.where(a[:size] == b[:size], 1, -3))
-    if not size:
-        return x, y
-    bad = np.flatnonzero(np.maximum.accumulate(np.maximum(total, 0)) - total > 12)
-    total = total[:bad[0]] if len(bad) else total
-    words = int(total.argmax()) + 1 if len(total) and total.max() > 0 else 0
-    return x + step * words, y + step * words
+def _widen(a: np.ndarray, b: np.ndarray, x: int, y: int, step: int) -> int:
+    """By how many words a bound moves outwards to where equal words most outweigh unequal ones.
+
+    It looks ahead in growing stretches and stops after a bad one.
+    """
+    room = min(x, y) if step < 0 else min(len(a) - x, len(b) - y)
+    size = min(room, 64)
+    while size:
+        one, two = (a[x - size:x][::-1], b[y - size:y][::-1]) if step < 0 else (a[x:x + size], b[y:y + size])
+        total = np.cumsum(np.where(one == two, 1, -3))
+        bad = np.flatnonzero(np.maximum.accumulate(np.maximum(total, 0)) - total > 12)
+        if len(bad) or size == room:
+            total = total[:bad[0]] if len(bad) else total
+            return int(total.argmax()) + 1 if len(total) and total.max() > 0 else 0
+        size = min(room, 4 * size)
+    return 0
 
 
 def _seeded(documents: DataFrame) -> DataFrame:
@@ -152,24 +178,61 @@ def _seeded(documents: DataFrame) -> DataFrame:
 
 
 def _paired(shared: DataFrame) -> DataFrame:
-    """Seed pairs of each document from its shared seeds (doc_id, place, seed)."""
+    """Seed pairs of each document from its shared seeds (doc_id, place, seed, a, x)."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, held in zip(batch.column("doc_id").to_pylist(), batch.column("held")):
-                places, found = (held.values.field(c).to_numpy() for c in ("place", "seed"))
-                keys, first, apart = seed_pairs(found.view("u8"), places.astype("i8"))
+                places, found, leads, marks = (held.values.field(c).to_numpy() for c in ("place", "seed", "a", "x"))
+                keys, first, apart = seed_pairs(found.view("u8"), places.astype("i8"), leads, marks.astype("i8"))
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view("i8")), pa.array(np.full(len(keys), doc_id, "i8")),
                                                   pa.array(first.astype("i4")), pa.array(apart.astype("i4"))],
                                                  ["key", "doc_id", "place", "apart"])
 
-    held = shared.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "seed"))).alias("held"))
+    held = shared.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "seed", "a", "x"))).alias("held"))
     return held.mapInArrow(find, "key long, doc_id long, place int, apart int")
 
 
+def passage_runs(codes: np.ndarray, places: np.ndarray, shared: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and place of every run of ``LEAST_WORDS`` words with a wanted seed and no seed that is not shared.
+
+    All are places of seeds; a run of which another document has every word has only shared seeds.
+    """
+    runs = len(codes) - LEAST_WORDS + 1
+    if runs < 1:
+        return np.zeros(0, "u8"), np.zeros(0, "i8")
+
+    def holding(some: np.ndarray) -> np.ndarray:
+        edges = np.zeros(runs + 1, "i8")
+        np.add.at(edges, np.clip(some - LEAST_WORDS + SEED_WORDS, 0, runs), 1)
+        np.add.at(edges, np.clip(some + 1, 0, runs), -1)
+        return np.cumsum(edges[:-1]) > 0
+
+    at = np.flatnonzero(holding(wanted) & ~holding(np.setdiff1d(places, shared)))
+    if not len(at):
+        return np.zeros(0, "u8"), at
+    low, high = at[0], at[-1] + LEAST_WORDS
+    return shingle_hashes(mix(codes[low:high].astype("u8")), LEAST_WORDS)[at - low], at
+
+
+def _passage_runs(rows: DataFrame) -> DataFrame:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, codes, *places in zip(batch.column("doc_id").to_pylist(), batch.column("codes").to_pylist(),
+                                              *(batch.column(c) for c in ("places", "shared", "wanted"))):
+                keys, at = passage_runs(np.frombuffer(codes, "<u2"), *(p.values.to_numpy().astype("i8") for p in places))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view("i8")), pa.array(np.full(len(keys), doc_id, "i8")),
+                                                  pa.array(at.astype("i4"))], ["run", "doc_id", "place"])
+
+    return rows.select("doc_id", "codes", "places", "shared", "wanted").mapInArrow(find, "run long, doc_id long, place int")
+
+
 def _first_holders(placed: DataFrame, key: str) -> DataFrame:
-    """For each key that several documents hold: the first of them (a) and the first place there (x)."""
-    return (placed.groupBy(key).agg(F.min(F.struct("doc_id", "place")).alias("lead"), F.max("doc_id").alias("last"))
-            .filter("lead.doc_id < last").select(key, F.col("lead.doc_id").alias("a"), F.col("lead.place").alias("x")))
+    """For each key that several documents hold: the first of them (a) and the first place there (x).
+
+    Stored, so that a join with the key of very many documents can be split over tasks.
+    """
+    return materialize(placed.groupBy(key).agg(F.min(F.struct("doc_id", "place")).alias("lead"), F.max("doc_id").alias("last"))
+            .filter("lead.doc_id < last").select(key, F.col("lead.doc_id").alias("a"), F.col("lead.place").alias("x")), f"first-{key}")
 
 
 def _aligned(pairs: DataFrame) -> DataFrame:
@@ -196,6 +259,30 @@ def _aligned(pairs: DataFrame) -> DataFrame:
                                   "start long, `end` long, similarity double")
 
 
+def _passages_of_the_rest(texts: DataFrame, seeded: DataFrame, shared: DataFrame, found: DataFrame) -> DataFrame:
+    """Passages around the shared seeds that no passage found so far holds.
+
+    All their seeds may lead to documents that hold only parts of the passage.
+    So whole runs of ``LEAST_WORDS`` words are matched here, but only those that
+    hold such a seed and none that is not shared.
+    """
+    spans = found.select("doc_id", "start", F.col("end").alias("stop"))
+    inside = (shared["doc_id"] == spans["doc_id"]) & (shared["place"] >= spans["start"]) & (shared["place"] < spans["stop"])
+    left = materialize(shared.join(spans, inside, "left_anti").select("seed").distinct(), "seeds-left")
+    held = shared.join(left.withColumn("left", F.lit(True)), "seed", "left").groupBy("doc_id").agg(
+        F.collect_list("place").alias("shared"), F.collect_list(F.when(F.col("left"), F.col("place"))).alias("wanted"))
+    rows = materialize(held.filter(F.size("wanted") > 0).join(seeded.select("doc_id", "places"), "doc_id"), "places-left")
+    runs = materialize(_passage_runs(rows.join(codes_of(texts, rows), "doc_id")), "passage-runs")
+    # A run counts as matches close enough to each other to be chained.
+    steps = range(0, LEAST_WORDS - SEED_WORDS + 1, 15)
+    pairs = materialize(
+        runs.join(_first_holders(runs, "run"), "run").filter("a <> doc_id")
+        .select("a", F.col("doc_id").alias("b"), F.explode(F.array(*[
+            F.struct((F.col("x") + i).alias("x"), (F.col("place") + i).alias("y")) for i in steps])).alias("match"))
+        .groupBy("a", "b").agg(F.collect_set("match").alias("matches")), "run-matches")
+    return _aligned(with_codes(pairs, codes_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))))
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one.
 
@@ -224,11 +311,13 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
                         .groupBy("a", F.col("doc_id").alias("b")).agg(F.collect_set("match").alias("matches"))
                         .filter(F.size("matches") > 1), "seed-matches")
     codes = codes_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    found = materialize(_aligned(with_codes(pairs, codes)), "passages")
+    found = found.unionByName(_passages_of_the_rest(texts, seeded, shared, found))
     whole = (copies.join(firsts, "digest").filter("doc_id <> first")
              .join(seeded.select(F.col("doc_id").alias("first"), "n_words"), "first")
              .filter(F.col("n_words") >= LEAST_WORDS)
              .select(F.col("first").alias("partner_id"), "doc_id", F.lit(0).cast("long").alias("partner_start"),
                      F.col("n_words").alias("partner_end"), F.lit(0).cast("long").alias("start"),
                      F.col("n_words").alias("end"), F.lit(1.0).alias("similarity")))
-    return _aligned(with_codes(pairs, codes)).unionByName(whole).select(
+    return found.unionByName(whole).select(
         "doc_id", "start", "end", "partner_id", "partner_start", "partner_end", "similarity")
