@@ -193,21 +193,24 @@ def _paired(shared: DataFrame) -> DataFrame:
 
 
 def passage_runs(codes: np.ndarray, places: np.ndarray, shared: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and place of every run of ``LEAST_WORDS`` words with a wanted seed and no seed that is not shared.
+    """Hash and place of every run of ``LEAST_WORDS`` words that holds a wanted seed and may stand elsewhere too.
 
-    All are places of seeds; a run of which another document has every word has only shared seeds.
+    ``places``, ``shared`` and ``wanted`` are places of seeds. A run that another
+    document has in full shares the seeds in its middle; those near its ends
+    also depend on the words outside of it.
     """
     runs = len(codes) - LEAST_WORDS + 1
     if runs < 1:
         return np.zeros(0, "u8"), np.zeros(0, "i8")
 
-    def holding(some: np.ndarray) -> np.ndarray:
+    def holding(some: np.ndarray, margin: int) -> np.ndarray:
+        """Whether a run holds one of some seeds, at least ``margin`` words from either end."""
         edges = np.zeros(runs + 1, "i8")
-        np.add.at(edges, np.clip(some - LEAST_WORDS + SEED_WORDS, 0, runs), 1)
-        np.add.at(edges, np.clip(some + 1, 0, runs), -1)
+        np.add.at(edges, np.clip(some - LEAST_WORDS + SEED_WORDS + margin, 0, runs), 1)
+        np.add.at(edges, np.clip(some + 1 - margin, 0, runs), -1)
         return np.cumsum(edges[:-1]) > 0
 
-    at = np.flatnonzero(holding(wanted) & ~holding(np.setdiff1d(places, shared)))
+    at = np.flatnonzero(holding(wanted, 0) & ~holding(np.setdiff1d(places, shared), WINDOW - 1))
     if not len(at):
         return np.zeros(0, "u8"), at
     low, high = at[0], at[-1] + LEAST_WORDS
@@ -268,7 +271,7 @@ def _passages_of_the_rest(texts: DataFrame, seeded: DataFrame, shared: DataFrame
     """
     spans = found.select("doc_id", "start", F.col("end").alias("stop"))
     inside = (shared["doc_id"] == spans["doc_id"]) & (shared["place"] >= spans["start"]) & (shared["place"] < spans["stop"])
-    left = materialize(shared.join(spans, inside, "left_anti").select("seed").distinct(), "seeds-left")
+    left = materialize(shared.filter("a <> doc_id").join(spans, inside, "left_anti").select("seed").distinct(), "seeds-left")
     held = shared.join(left.withColumn("left", F.lit(True)), "seed", "left").groupBy("doc_id").agg(
         F.collect_list("place").alias("shared"), F.collect_list(F.when(F.col("left"), F.col("place"))).alias("wanted"))
     rows = materialize(held.filter(F.size("wanted") > 0).join(seeded.select("doc_id", "places"), "doc_id"), "places-left")
