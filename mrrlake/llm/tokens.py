@@ -81,7 +81,8 @@ class TokenEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True)))) if added else None
         self._forget()
 
     def _forget(self) -> None:
@@ -90,6 +91,18 @@ class TokenEncoder:
         self.length = np.zeros(1 << SLOT_BITS, "i4")
         self.pool, self.used = np.zeros(1 << 22, "u4"), 0
 
+    def _pieces(self, text: str, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where pieces begin. The file's added tokens are pieces of their own, and cut a text in two."""
+        found = [m.span() for m in self.added.finditer(text)] if self.added else []
+        edges = set(bounds.tolist()) if found else ()
+        found = [(a, b) for a, b in found if not any(i in edges for i in range(a + 1, b))]
+        if not found:
+            return piece_starts(points, bounds)
+        cuts = np.array(found)
+        starts = piece_starts(points, np.union1d(bounds, cuts))
+        token = np.searchsorted(cuts[:, 0], starts, "left") - 1
+        return starts[(token < 0) | (starts >= cuts[token, 1])]
+
     def _learn(self, points: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple:
         """Encode pieces that the table lacks; their places in the pool."""
         pieces = [points[a:b].astype("<u4").tobytes().decode("utf-32-le") for a, b in zip(starts, ends)]
@@ -112,11 +125,12 @@ class TokenEncoder:
             return np.zeros(0, "u4"), np.zeros(len(offsets), "i8")
         if self.used > 1 << 24:
             self._forget()
-        points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+        text = data.tobytes().decode()
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
         character = np.zeros(len(data) + 1, "i8")
         np.cumsum((data & 0xC0) != 0x80, out=character[1:])
         bounds = character[offsets]
-        starts = piece_starts(points, bounds)
+        starts = self._pieces(text, points, bounds)
         ends = np.append(starts[1:], len(points))
         hashes = hash_segments(mix(points.astype("u8") + np.uint64(1)), starts, ends) | np.uint64(1)
         slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype("i8")
