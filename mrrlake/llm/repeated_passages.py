@@ -192,41 +192,52 @@ def _paired(shared: DataFrame) -> DataFrame:
     return held.mapInArrow(find, "key long, doc_id long, place int, apart int")
 
 
-def passage_runs(codes: np.ndarray, places: np.ndarray, shared: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and place of every run of ``LEAST_WORDS`` words that holds a wanted seed and may stand elsewhere too.
+def likely_runs(n_words: int, places: np.ndarray, shared: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where runs of ``LEAST_WORDS`` words begin that hold a wanted seed and may stand in another document.
 
-    ``places``, ``shared`` and ``wanted`` are places of seeds. A run that another
-    document has in full shares the seeds in its middle; those near its ends
-    also depend on the words outside of it.
+    ``places``, ``shared`` and ``wanted`` are places of seeds. A run that stands
+    elsewhere too shares a seed in each stretch of ``WINDOW``, and all seeds in
+    its middle; others near its ends depend on the words outside of it.
     """
-    runs = len(codes) - LEAST_WORDS + 1
-    if runs < 1:
-        return np.zeros(0, "u8"), np.zeros(0, "i8")
+    runs = max(0, n_words - LEAST_WORDS + 1)
 
-    def holding(some: np.ndarray, margin: int) -> np.ndarray:
-        """Whether a run holds one of some seeds, at least ``margin`` words from either end."""
+    def holding(some: np.ndarray, low: int) -> np.ndarray:
+        """Whether one of some seeds stands in the stretch from ``low`` words on."""
         edges = np.zeros(runs + 1, "i8")
-        np.add.at(edges, np.clip(some - LEAST_WORDS + SEED_WORDS + margin, 0, runs), 1)
-        np.add.at(edges, np.clip(some + 1 - margin, 0, runs), -1)
+        np.add.at(edges, np.clip(some - low - WINDOW + 1, 0, runs), 1)
+        np.add.at(edges, np.clip(some - low + 1, 0, runs), -1)
         return np.cumsum(edges[:-1]) > 0
 
-    at = np.flatnonzero(holding(wanted, 0) & ~holding(np.setdiff1d(places, shared), WINDOW - 1))
-    if not len(at):
-        return np.zeros(0, "u8"), at
-    low, high = at[0], at[-1] + LEAST_WORDS
-    return shingle_hashes(mix(codes[low:high].astype("u8")), LEAST_WORDS)[at - low], at
+    stretches = (0, WINDOW - 1, LEAST_WORDS - SEED_WORDS - WINDOW + 1)
+    found = ~holding(np.setdiff1d(places, shared), stretches[1])
+    for low in stretches:
+        found &= holding(shared, low)
+    return np.flatnonzero(found & np.logical_or.reduce([holding(wanted, low) for low in stretches]))
 
 
-def _passage_runs(rows: DataFrame) -> DataFrame:
+def _likely_runs(rows: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, codes, *places in zip(batch.column("doc_id").to_pylist(), batch.column("codes").to_pylist(),
-                                              *(batch.column(c) for c in ("places", "shared", "wanted"))):
-                keys, at = passage_runs(np.frombuffer(codes, "<u2"), *(p.values.to_numpy().astype("i8") for p in places))
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view("i8")), pa.array(np.full(len(keys), doc_id, "i8")),
-                                                  pa.array(at.astype("i4"))], ["run", "doc_id", "place"])
+            runs = [likely_runs(n, *(p.values.to_numpy().astype("i8") for p in places)) for n, *places in zip(
+                batch.column("n_words").to_pylist(), *(batch.column(c) for c in ("places", "shared", "wanted")))]
+            made = pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([r.astype("i4") for r in runs], pa.list_(pa.int32()))], ["doc_id", "runs"])
+            yield made.filter(pa.array([len(r) > 0 for r in runs], pa.bool_()))
+
+    return rows.select("doc_id", "n_words", "places", "shared", "wanted").mapInArrow(find, "doc_id long, runs array<int>")
+
+
+def _hashed_runs(rows: DataFrame) -> DataFrame:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, runs, codes in zip(*(batch.column(c) for c in ("doc_id", "runs", "codes"))):
+                at = runs.values.to_numpy()
+                words = np.frombuffer(codes.as_py(), "<u2")[at[0]:at[-1] + LEAST_WORDS]
+                keys = shingle_hashes(mix(words.astype("u8")), LEAST_WORDS)[at - at[0]]
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view("i8")), pa.array(np.full(len(at), doc_id.as_py(), "i8")),
+                                                  pa.array(at)], ["run", "doc_id", "place"])
 
-    return rows.select("doc_id", "codes", "places", "shared", "wanted").mapInArrow(find, "run long, doc_id long, place int")
+    return rows.select("doc_id", "runs", "codes").mapInArrow(find, "run long, doc_id long, place int")
 
 
 def _first_holders(placed: DataFrame, key: str) -> DataFrame:
@@ -267,15 +278,15 @@ def _passages_of_the_rest(texts: DataFrame, seeded: DataFrame, shared: DataFrame
 
     All their seeds may lead to documents that hold only parts of the passage.
     So whole runs of ``LEAST_WORDS`` words are matched here, but only those that
-    hold such a seed and none that is not shared.
+    hold such a seed and whose other seeds are shared as well.
     """
     spans = found.select("doc_id", "start", F.col("end").alias("stop"))
     inside = (shared["doc_id"] == spans["doc_id"]) & (shared["place"] >= spans["start"]) & (shared["place"] < spans["stop"])
     left = materialize(shared.filter("a <> doc_id").join(spans, inside, "left_anti").select("seed").distinct(), "seeds-left")
     held = shared.join(left.withColumn("left", F.lit(True)), "seed", "left").groupBy("doc_id").agg(
         F.collect_list("place").alias("shared"), F.collect_list(F.when(F.col("left"), F.col("place"))).alias("wanted"))
-    rows = materialize(held.filter(F.size("wanted") > 0).join(seeded.select("doc_id", "places"), "doc_id"), "places-left")
-    runs = materialize(_passage_runs(rows.join(codes_of(texts, rows), "doc_id")), "passage-runs")
+    rows = materialize(_likely_runs(held.filter(F.size("wanted") > 0).join(seeded.drop("seeds"), "doc_id")), "likely-runs")
+    runs = materialize(_hashed_runs(rows.join(codes_of(texts, rows), "doc_id")), "passage-runs")
     # A run counts as matches close enough to each other to be chained.
     steps = range(0, LEAST_WORDS - SEED_WORDS + 1, 15)
     pairs = materialize(
