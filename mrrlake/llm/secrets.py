@@ -25,12 +25,12 @@ KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_TOKEN = r"[A-Za-z0-9+/_=-]{%d,}"
 _MIXED = re.compile(r"[0-9][^0-9]*[A-Za-z]|[A-Za-z][^A-Za-z]*[0-9]")
 _CLASSES = str.maketrans({c: n for n, chars in {
     "a": "abcdef", "g": "ghijklmnopqrstuvwxyz", "A": "ABCDEF", "G": "GHIJKLMNOPQRSTUVWXYZ", "0": "0123456789",
     "-": "+/_.=-"}.items() for c in chars})
-CREDENTIALS_PER_KIND = 400
+CREDENTIALS_PER_KIND, LONGEST_LEARNT, SHORTEST_JUDGED = 400, 200, 16
 END = "$"
 
 
@@ -45,9 +45,15 @@ def pattern_spans(text: str) -> list[tuple[str, int, int, str]]:
 
 
 class FormatAutomaton:
-    """A probabilistic automaton over character classes, learned by merging prefix-tree states."""
+    """A probabilistic automaton over character classes, learned by merging prefix-tree states.
+
+    States at the same depth are merged first, so that each holds as many
+    formats as possible before states of different depths are compared. A
+    fixed length thus stays fixed, and only lengths that vary become loops.
+    """
 
     def __init__(self, formats: Iterable[str], alpha: float = 0.05):
+        self.bound = math.sqrt(0.5 * math.log(2 / alpha))
         self.counts: list[dict[str, int]] = [{}]
         self.next: list[dict[str, int]] = [{}]
         for text in formats:
@@ -60,32 +66,55 @@ class FormatAutomaton:
                         self.counts.append({})
                         self.next.append({})
                     state = self.next[state][c]
-        self.bound = math.sqrt(0.5 * math.log(2 / alpha))
-        self._merge()
+        self.merged_into = list(range(len(self.next)))
+        self.apart: set[tuple[int, int]] = set()
+        self._merge_depths()
+        self._number(self._merge_across_depths())
         labelled = sorted(self.likelihood(f) for f in set(formats))
         self.least = labelled[len(labelled) // 20] if labelled else 0.0
 
+    def _state(self, number: int) -> int:
+        """The state that a state was merged into."""
+        while self.merged_into[number] != number:
+            self.merged_into[number] = number = self.merged_into[self.merged_into[number]]
+        return number
+
+    def _after(self, states: Iterable[int]) -> list[int]:
+        return list(dict.fromkeys(self._state(t) for s in states for _, t in sorted(self.next[s].items())))
+
     def _differ(self, a: int, b: int) -> bool:
         """Whether the states' next characters differ by more than chance allows."""
         n, m = sum(self.counts[a].values()), sum(self.counts[b].values())
-        margin = self.bound * (1 / math.sqrt(n) + 1 / math.sqrt(m)) if n and m else math.inf
-        return any(abs(self.counts[a].get(c, 0) / n - self.counts[b].get(c, 0) / m) > margin
-                   for c in self.counts[a].keys() | self.counts[b].keys()) if n and m else False
+        margin = self.bound * (1 / math.sqrt(n) + 1 / math.sqrt(m))
+        return margin < 1 and any(abs(self.counts[a].get(c, 0) / n - self.counts[b].get(c, 0) / m) > margin
+                                  for c in self.counts[a].keys() | self.counts[b].keys())
 
     def _compatible(self, a: int, b: int) -> bool:
-        pairs = [(a, b)]
-        while pairs:
-            x, y = pairs.pop()
-            if self._differ(x, y):
+        """Whether neither the states nor any two that the same characters lead to differ."""
+        origin: dict[tuple[int, int], tuple[int, int] | None] = {(a, b): None}
+        open_ = [(a, b)]
+        while open_:
+            x, y = pair = open_.pop()
+            if pair in self.apart or self._differ(x, y):
+                while pair:
+                    self.apart.add(pair)
+                    pair = origin[pair]
                 return False
-            pairs += [(self.next[x][c], self.next[y][c]) for c in self.next[x].keys() & self.next[y].keys()]
+            for c in self.next[x].keys() & self.next[y].keys():
+                after = self._state(self.next[x][c]), self._state(self.next[y][c])
+                if after[0] != after[1] and after not in origin:
+                    origin[after] = pair
+                    open_.append(after)
         return True
 
-    def _fold(self, into: int, tree: int) -> None:
-        """Add a subtree that nothing else refers to into a state and its successors."""
-        pairs = [(into, tree)]
+    def _join(self, into: int, other: int) -> None:
+        """Merge two states, and then those that the same characters lead to."""
+        pairs = [(into, other)]
         while pairs:
-            x, y = pairs.pop()
+            x, y = map(self._state, pairs.pop())
+            if x == y:
+                continue
+            self.merged_into[y] = x
             for c, n in self.counts[y].items():
                 self.counts[x][c] = self.counts[x].get(c, 0) + n
             for c, child in self.next[y].items():
@@ -94,49 +123,71 @@ class FormatAutomaton:
                 else:
                     self.next[x][c] = child
 
-    def _merge(self) -> None:
-        """Settle the states next to settled ones: merge each into the first it is compatible with, or keep it."""
-        kept, done = [0], {0}
-        while open_ := next(((s, c) for s in kept for c in sorted(self.next[s]) if self.next[s][c] not in done), None):
-            state, c = open_
-            child = self.next[state][c]
-            same = next((k for k in kept if self._compatible(k, child)), None)
+    def _merge_depths(self) -> None:
+        layer = [0]
+        while layer:
+            kept: list[int] = []
+            for state in sorted(self._after(layer), key=lambda s: -sum(self.counts[s].values())):
+                same = next((k for k in kept if self._compatible(k, state)), None)
+                if same is None:
+                    kept.append(state)
+                else:
+                    self._join(same, state)
+            layer = kept
+
+    def _merge_across_depths(self) -> list[int]:
+        """Merge each state next to settled ones into the first it is compatible with, or settle it."""
+        kept = [0]
+        while open_ := [s for s in self._after(kept) if s not in set(kept)]:
+            same = next((k for k in kept if self._compatible(k, open_[0])), None)
             if same is None:
-                kept.append(child)
-                done.add(child)
+                kept.append(open_[0])
             else:
-                self.next[state][c] = same
-                self._fold(same, child)
-        self.states = len(kept)
+                self._join(same, open_[0])
+                kept = list(dict.fromkeys(map(self._state, kept)))
+        return kept
+
+    def _number(self, kept: list[int]) -> None:
+        """Keep only what scoring needs: per state and character, the log-probability and the next state."""
+        number = {s: i for i, s in enumerate(kept)}
+        self.steps = [{c: (math.log(n / sum(self.counts[s].values())),
+                           number[self._state(self.next[s][c])] if c != END else 0)
+                       for c, n in self.counts[s].items()} for s in kept]
+        del self.counts, self.next, self.merged_into, self.apart
 
     def likelihood(self, text: str) -> float:
-        """Mean log-probability per character of a format, its end included."""
+        """Mean log-probability per character of a format, its end included; minus infinity if it cannot occur."""
         state, total = 0, 0.0
         for c in text + END:
-            seen = self.counts[state] if state is not None else {}
-            total += math.log((seen.get(c, 0) + 0.01) / (sum(seen.values()) + 0.07))
-            state = self.next[state].get(c) if state is not None else None
+            if c not in self.steps[state]:
+                return -math.inf
+            step, state = self.steps[state][c]
+            total += step
         return total / (len(text) + 1)
 
     def accepts(self, text: str) -> bool:
         """Whether a format is as likely as all but the least likely twentieth of the labelled ones."""
-        return self.likelihood(text) >= self.least
+        return -math.inf < self.likelihood(text) >= self.least
 
 
-def secrets(documents: DataFrame, credentials_per_kind: int = CREDENTIALS_PER_KIND) -> DataFrame:
+def secrets(documents: DataFrame, credentials_per_kind: int = CREDENTIALS_PER_KIND,
+            longest_learnt: int = LONGEST_LEARNT, shortest_judged: int = SHORTEST_JUDGED) -> DataFrame:
     """Secrets of every whole text: doc_id, strict and spans, both arrays of (kind, start, end).
 
     ``strict`` are the fixed patterns' spans, ``spans`` also those added
     because of their format; an added span has the kind of the automaton that
     found it likeliest. Each automaton learns from up to
-    ``credentials_per_kind`` different formats, taken by hash from all of
-    the corpus. Positions count code points, ends excluded. Null and empty
+    ``credentials_per_kind`` different formats of up to ``longest_learnt``
+    characters, taken by hash from all of the corpus. Tokens without a pattern
+    are judged from ``shortest_judged`` characters on, as shorter ones look
+    like words and numbers; patterns find credentials of any length. Positions count code points, ends excluded. Null and empty
     texts have none. Repeated rows are reported each; other columns are ignored.
     """
     key = documents.schema["doc_id"].dataType.simpleString()
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("format", pa.string())])
     plain = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
     names = [f.name for f in span]
+    token = re.compile(_TOKEN % shortest_judged)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,7 +196,7 @@ def secrets(documents: DataFrame, credentials_per_kind: int = CREDENTIALS_PER_KI
                 text = value.as_py()
                 strict = pattern_spans(text)
                 free = free_of([s[:3] for s in strict])
-                loose = [(None, *m.span(), m[0]) for m in _TOKEN.finditer(text)
+                loose = [(None, *m.span(), m[0]) for m in token.finditer(text)
                          if _MIXED.search(m[0]) and free(*m.span())]
                 rows.append([dict(zip(names, (k, a, b, t.translate(_CLASSES)))) for k, a, b, t in strict + loose])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.list_(span))],
@@ -153,7 +204,7 @@ def secrets(documents: DataFrame, credentials_per_kind: int = CREDENTIALS_PER_KI
 
     found = materialize(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
         find, f"doc_id {key}, found array<struct<kind:string,start:long,end:long,format:string>>"), "secrets")
-    formats = (found.select(F.explode("found").alias("s")).filter("s.kind is not null and length(s.format) <= 200")
+    formats = (found.select(F.explode("found").alias("s")).filter(F.col("s.kind").isNotNull() & (F.length("s.format") <= longest_learnt))
                .select("s.kind", "s.format").distinct())
     first = Window.partitionBy("kind").orderBy(F.xxhash64("format"), "format")
     labelled = (formats.withColumn("place", F.row_number().over(first))
