@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 VECTORS_PER_BLOCK = 65_536
-QUERIES_PER_CHUNK = 512
+QUERIES_AT_ONCE = 512
 PROJECTIONS = 64
 # Share of the windows that a vector at the current radius falls into with near certainty.
 COLLISIONS = 0.62
@@ -99,54 +99,76 @@ class ProjectionIndex:
         return rows[best], exact[best]
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype("f8")
-    return flat.reshape(len(column), -1)
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype("f8").reshape(len(vectors), -1)
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20,
-                    vectors_per_block: int = VECTORS_PER_BLOCK,
-                    queries_per_chunk: int = QUERIES_PER_CHUNK) -> DataFrame:
+                    vectors_per_block: int = VECTORS_PER_BLOCK) -> DataFrame:
     """The k vectors of largest inner product found for each query: query_id, rank, vec_id, score.
 
-    Both tables have vec_id and embedding. Queries and vectors meet in blocks
-    of bounded size, and a query's own id is no answer to it. Ties go to the
+    Both tables have vec_id and embedding. Vectors are dealt into blocks of
+    about ``vectors_per_block``. A task indexes one block and then reads the
+    queries against it one after the other, so that neither vectors nor indexes
+    multiply with the queries. With fewer blocks than cores, several tasks share
+    the queries of a block. A query's own id is no answer to it. Ties go to the
     smaller vec_id. Vectors that are null, zero, or hold a null or non-finite
     component take no part; vectors of different lengths are not compared.
     Repeated rows count once. Other columns are ignored.
     """
-    def parts(rows: DataFrame) -> DataFrame:
-        return (rows.filter(usable(F.col("embedding")))
-                .select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"),
-                        F.size("embedding").alias("length")))
-
-    valid, asked = parts(vectors), parts(queries)
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
+    valid, asked = (rows.filter(usable(F.col("embedding"))).select("vec_id", "embedding") for rows in (vectors, queries))
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     size, longest = valid.agg(F.count(F.lit(1)), F.max(norm)).first()
-    blocks, chunks = (max(1, math.ceil(n / m)) for n, m in ((size, vectors_per_block),
-                                                            (asked.count(), queries_per_chunk)))
-    place, zero = F.xxhash64("vec_id"), F.lit(0).cast("long")
-    here = valid.select("*", F.pmod(place, F.lit(blocks)).alias("block"),
-                        F.explode(F.sequence(zero, F.lit(chunks - 1).cast("long"))).alias("chunk"))
-    there = asked.select("*", F.explode(F.sequence(zero, F.lit(blocks - 1).cast("long"))).alias("block"),
-                         F.pmod(place, F.lit(chunks)).alias("chunk"))
-
-    def search(stored: pa.Table, sought: pa.Table) -> pa.Table:
-        out: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
-        if len(stored) and len(sought):
-            ids, first = np.unique(stored["vec_id"].to_numpy(), return_index=True)
-            own, at = np.unique(sought["vec_id"].to_numpy(), return_index=True)
-            index = ProjectionIndex(ids, _matrix(stored["embedding"])[first], longest)
-            for query, (found, scores) in zip(own, index.search(own, _matrix(sought["embedding"])[at], k)):
-                out["query_id"].append(np.full(len(found), query))
-                out["vec_id"].append(found)
-                out["score"].append(scores)
-        kinds = {"query_id": "i8", "vec_id": "i8", "score": "f8"}
-        return pa.table({n: np.concatenate([np.zeros(0, kinds[n]), *v]) for n, v in out.items()})
-
-    keys = ("length", "block", "chunk")
+    blocks = max(1, math.ceil(size / vectors_per_block))
+    shares = max(1, math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / blocks))
+    place = F.xxhash64("vec_id")
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    stored = valid.select("*", F.lit(False).alias("asked"), F.pmod(place, F.lit(blocks)).cast("int").alias("block"),
+                          every(shares).alias("share"))
+    sought = asked.select("*", F.lit(True).alias("asked"), every(blocks).alias("block"),
+                          F.pmod(place, F.lit(shares)).cast("int").alias("share"))
+    order = ("length", "block", "share", "asked", "vec_id", "embedding")
+    dealt = (stored.unionByName(sought).withColumn("length", F.size("embedding"))
+             .repartitionById(blocks * shares, F.col("block") * shares + F.col("share"))
+             .sortWithinPartitions(*order).select(*order))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, block, index, last = None, [], None, None
+        for ids, embeddings, key, is_query in _runs(batches):
+            if key != group:
+                group, block, index, last = key, [], None, None
+            if not is_query:
+                block.append((ids, _matrix(embeddings)))
+                continue
+            if block:
+                known, first = np.unique(np.concatenate([i for i, _ in block]), return_index=True)
+                index = ProjectionIndex(known, np.concatenate([v for _, v in block])[first], longest)
+                block = []
+            new = np.append(ids[:1] != last, ids[1:] != ids[:-1])
+            last = ids[-1]
+            if index and new.any():
+                own = ids[new]
+                found = list(index.search(own, _matrix(embeddings)[new], k))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(own, [len(f) for f, _ in found])), pa.array(np.concatenate([f for f, _ in found])),
+                     pa.array(np.concatenate([s for _, s in found]))], ["query_id", "vec_id", "score"])
+
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (here.groupBy(*keys).cogroup(there.groupBy(*keys))
-            .applyInArrow(search, "query_id long, vec_id long, score double")
+    return (dealt.mapInArrow(search, "query_id long, vec_id long, score double")
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array, tuple[int, ...], bool]]:
+    """Ids and vectors of neighbouring rows of one block that are all stored or all queries, a bounded number a time."""
+    for batch in batches:
+        keys = np.stack([batch.column(n).to_numpy(zero_copy_only=False).astype("i8")
+                         for n in ("length", "block", "share", "asked")], axis=1)
+        ids = batch.column("vec_id").to_numpy()
+        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        edges = np.union1d(cuts, np.arange(0, len(ids), QUERIES_AT_ONCE)).tolist() + [len(ids)]
+        for a, b in zip(edges[:-1], edges[1:]):
+            yield ids[a:b], batch.column("embedding")[a:b], tuple(keys[a, :3].tolist()), bool(keys[a, 3])

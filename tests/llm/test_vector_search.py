@@ -14,7 +14,7 @@ def test_recall_and_odd_vectors(spark):
     odd = [(2000, None, ""), (2001, [0.0] * 16, ""), (2002, [float("nan")] * 16, ""), (2003, [None] * 16, ""),
            (2004, [1.0, 2.0], ""), (0, vectors[0].tolist(), "")]
     table = spark.createDataFrame([(i, v.tolist(), "") for i, v in enumerate(vectors)] + odd, SCHEMA)
-    found = nearest_vectors(table, table.filter("vec_id % 20 = 0"), k=5, vectors_per_block=400, queries_per_chunk=20)
+    found = nearest_vectors(table, table.filter("vec_id % 20 = 0"), k=5, vectors_per_block=400)
     exact = vectors.astype("f8") @ vectors.astype("f8").T
     hits = total = 0
     answers = {}
