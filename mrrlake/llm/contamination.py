@@ -112,6 +112,12 @@ def _occurrences(texts: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
-    """The documents, with all their columns, that hold no window of any benchmark item."""
-    hit = contained_items(documents, benchmark, size).filter("n_hit > 0").select("doc_id")
-    return documents.join(hit, "doc_id", "left_anti")
+    """The documents, with all their columns, that hold no window of any benchmark item.
+
+    Each text is judged by itself, also where its doc_id is null or stands for
+    several texts.
+    """
+    key = F.concat_ws(":", "doc_id", F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+    hit = contained_items(documents.select(key.alias("doc_id"), "text"), benchmark, size).filter("n_hit > 0")
+    return (documents.select(F.struct("*").alias("document"), key.alias("key"))
+            .join(hit.select(F.col("doc_id").alias("key")), "key", "left_anti").select("document.*"))

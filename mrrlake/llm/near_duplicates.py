@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mrrlake.llm.copies import codes_of, linked_classes, text_key, with_codes
@@ -194,24 +194,42 @@ def _classes(documents: DataFrame, banded: DataFrame) -> DataFrame:
     return classes if more.isEmpty() else linked_classes(links.unionByName(more))
 
 
+def _text_classes(documents: DataFrame, sketched: DataFrame) -> DataFrame:
+    """For the digest of every text, the first doc_id that has it and the least doc_id of its class."""
+    firsts = materialize(sketched.groupBy("digest").agg(F.min("doc_id").alias("first")), "first-copies")
+    banded = (sketched.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").groupBy("doc_id")
+              .agg(F.min("digest").alias("digest"), F.max("digest").alias("other"), F.first("bands").alias("bands"))
+              .filter((F.col("digest") == F.col("other")) & (F.size("bands") > 0)))
+    classes = _classes(documents, banded.select("doc_id", "bands")).withColumnRenamed("doc_id", "first")
+    return firsts.join(classes, "first", "left").select("digest", "first",
+                                                        F.coalesce("class_id", "first").alias("class_id"))
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """The class of every document: doc_id and class_id, the least doc_id of its class.
 
     Equal texts share a class, and so do texts whose shingles, in order, agree
     to 0.8 or more, directly or over others. A text of fewer than five words is
     one shingle. Null and empty texts equal each other. Repeated rows of one
-    doc_id give repeated rows; other columns are ignored.
+    doc_id give repeated rows; other columns are ignored. Documents without a
+    doc_id, or with one that stands for several texts, are compared only for
+    equality; without a doc_id on any copy, class_id is null.
     """
     sketched = materialize(_sketched(documents), "sketches")
-    firsts = materialize(sketched.groupBy("digest").agg(F.min("doc_id").alias("first")), "first-copies")
-    banded = sketched.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").filter(
-        F.size("bands") > 0).dropDuplicates(["doc_id"])
-    classes = _classes(documents, banded.select("doc_id", "bands")).withColumnRenamed("doc_id", "first")
-    merged = firsts.join(classes, "first", "left").select("digest", F.coalesce("class_id", "first").alias("class_id"))
-    return sketched.select("doc_id", "digest").join(merged, "digest").select("doc_id", "class_id")
+    classes = _text_classes(documents, sketched).select("digest", "class_id")
+    return sketched.select("doc_id", "digest").join(classes, "digest").select("doc_id", "class_id")
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each class, the first by doc_id, with all its columns."""
-    kept = near_duplicate_classes(documents).filter("doc_id = class_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each class, the first by doc_id, with all its columns.
+
+    Different texts under one doc_id, or without any, are all kept unless an
+    earlier document has the same text.
+    """
+    def named(doc_id: str) -> Column:
+        return F.coalesce(F.col(doc_id).cast("string"), F.lit("")).alias("name")
+
+    classes = _text_classes(documents, materialize(_sketched(documents), "sketches"))
+    kept = classes.filter("first <=> class_id").select(named("first"), "digest")
+    return (documents.select(F.struct("*").alias("document"), named("doc_id"), text_key(F.col("text")).alias("digest"))
+            .join(kept, ["name", "digest"], "left_semi").dropDuplicates(["name", "digest"]).select("document.*"))
