@@ -26,7 +26,7 @@ SIMILARITY = 0.8
 # A pair at the least similarity agrees on one of the bands with a chance of over 99 %.
 BANDS, SKETCHES_PER_BAND = 16, 3
 # Words in one block of a large group; every text counts for some words more, so that blocks of short texts stay small.
-BLOCK_WEIGHT, LEAST_WEIGHT = 500_000, 200
+BLOCK_WEIGHT, LEAST_WEIGHT = 1_500_000, 200
 _SEEDS = np.random.default_rng(11).integers(0, 1 << 32, (2, BANDS * SKETCHES_PER_BAND, 1), dtype="u4")
 
 
@@ -101,38 +101,68 @@ def _candidates(members: DataFrame) -> DataFrame:
             .select(F.least("lead", "doc_id").alias("a"), F.greatest("lead", "doc_id").alias("b")).distinct())
 
 
+def _rarest_shingles(numbers: np.ndarray, sizes: np.ndarray, overlap: float) -> np.ndarray:
+    """Places of the shingles of which any text sharing ``overlap`` of them must hold one: each text's first few."""
+    place = np.arange(len(numbers)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return np.flatnonzero(place <= np.repeat(sizes - np.ceil(overlap * sizes - 1e-9), sizes))
+
+
 def links_between(codes: Sequence[np.ndarray], classes: np.ndarray, bands: np.ndarray, band: int,
                   left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
     """Links that join the classes of similar texts, one of ``left`` and one of ``right``.
 
-    Texts are aligned only if their shingles in any order agree well enough,
-    which no alignment can exceed. Pairs that share a band before ``band`` are
-    left to the group of that band.
+    Shingles are ordered by rarity among the texts. Two similar texts share one
+    of the rarest of the shorter text and somewhat more of the longer one, so
+    that texts with only a common template are not compared. Of the others,
+    those are aligned whose shingles in any order agree well enough, which no
+    alignment can exceed. Pairs that share a band before ``band`` are left to
+    the group of that band.
     """
     shingles = [occurrence_labelled(shingle_hashes(mix(c.astype("u8")), SHINGLE)) for c in codes]
     sizes = np.array([len(s) for s in shingles])
-    numbers = np.unique(np.concatenate(shingles), return_inverse=True)[1]
-    first = np.concatenate([[0], np.cumsum(sizes)])
-    others = np.concatenate([numbers[first[j]:first[j + 1]] for j in right])
-    starts = np.concatenate([[0], np.cumsum(sizes[right])[:-1]])
-    held = np.zeros(len(numbers), "i4")
+    first, text = np.concatenate([[0], np.cumsum(sizes)]), np.repeat(np.arange(len(sizes)), sizes)
+    _, numbers, counts = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    rarity = np.empty(len(counts), "i8")
+    rarity[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    numbers = np.sort(text * len(counts) + rarity[numbers]) - text * len(counts)
+
+    among_right = np.isin(text, right)
+    lookups = []
+    for held_by_right, sought in ((2 * SIMILARITY / (1 + SIMILARITY), SIMILARITY),
+                                  (SIMILARITY, 2 * SIMILARITY / (1 + SIMILARITY))):
+        stored = _rarest_shingles(numbers, sizes, held_by_right)
+        stored = stored[among_right[stored]]
+        stored = stored[np.argsort(numbers[stored], kind="stable")]
+        lookups.append((text[stored], np.searchsorted(numbers[stored], np.arange(len(counts) + 1)),
+                        sizes - np.ceil(sought * sizes - 1e-9).astype("i8") + 1))
+
+    held = np.zeros(len(counts), bool)
     classes, links = classes.copy(), []
     for i in left.tolist():
-        apart = (classes[right] != classes[i]) & ~(bands[right, :band] == bands[i, :band]).any(axis=1)
-        if not apart.any():
-            continue
         own = numbers[first[i]:first[i + 1]]
-        held[own] = 1
-        common = np.add.reduceat(held[others], starts)
-        held[own] = 0
-        near = apart & (common >= SIMILARITY * (sizes[i] + sizes[right] - common))
-        for j in right[near].tolist():
+        found = [holders[places] for holders, start, length in lookups
+                 for places in [_ranges(start[own[:length[i]]], start[own[:length[i]] + 1])]]
+        others = np.unique(np.concatenate(found))
+        others = others[(classes[others] != classes[i]) & ~(bands[others, :band] == bands[i, :band]).any(axis=1)]
+        if not len(others):
+            continue
+        held[own] = True
+        common = np.add.reduceat(held[numbers[_ranges(first[others], first[others + 1])]],
+                                 np.cumsum(sizes[others]) - sizes[others], dtype="i8")
+        held[own] = False
+        for j in others[common >= SIMILARITY * (sizes[i] + sizes[others] - common)].tolist():
             if classes[i] != classes[j] and aligned_similarity(codes[i], codes[j]) >= SIMILARITY:
                 links.append((i, j))
                 classes[classes == classes[j]] = classes[i]
     return links
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers from each start up to its end, one range after the other."""
+    lengths = ends - starts
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
 def _remaining_links(members: DataFrame, banded: DataFrame, classes: DataFrame, codes: DataFrame) -> DataFrame:
     """Links (a, b) between texts that share a band but no class.
 
