op2_vector_neighbours: count window collisions once per query, not once per radius

Symptom: Searching nearest vectors spends nearly all its CPU time in the Python workers, in one stage.
Evidence: A profile of the index shows about two thirds of the time in counting, id by id, which vectors fall into the windows, over about seven radii per query, and most of the rest in copying vectors to verify them.
Fix: The index keeps each vector's place in every sorted projection, so a count is a comparison of places. A search begins at the radius where the last query ended and corrects it up or down, which gives the same answer as widening from the least radius. Vectors are verified in parts that fit the cache.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 177 -> 165 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 7574 -> 2384 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 640 -> 196 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 186 -> 118 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -4,8 +4,8 @@ Every vector is projected on a number of random directions, and each
 projection is kept sorted. A query opens a window around its own projections
 and widens all windows step by step, as if hashing anew with wider buckets. A
 vector that falls into enough of the windows is verified with its exact inner
-product. The search ends once the k best verified lie within the radius for
-which the windows are wide enough.
+product. The answer comes from the least radius at which the k best verified
+lie within the radius for which the windows are wide enough.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql.window import Window
 
 VECTORS_PER_BLOCK = 65_536
 QUERIES_AT_ONCE = 512
+# So few that their vectors stay in the processor's cache.
+VERIFIED_AT_ONCE = 2048
 PROJECTIONS = 64
 # Share of the windows that a vector at the current radius falls into with near certainty.
 COLLISIONS = 0.62
@@ -49,49 +51,77 @@ class ProjectionIndex:
         random = np.random.default_rng(7)
         turns = [np.linalg.qr(random.standard_normal((size, size)))[0] for _ in range(-(-projections // size))]
         self.directions = np.concatenate(turns, axis=1)[:, :projections] * math.sqrt(size)
-        values = (np.column_stack([scaled, lifted]) @ self.directions).T
-        self.order = np.argsort(values, axis=1).astype("i4")
-        self.sorted = np.take_along_axis(values, self.order, axis=1)
+        self.sorted = np.ascontiguousarray((np.column_stack([scaled, lifted]) @ self.directions).T)
+        # Where each vector stands in each sorted projection, in the smallest type that holds it.
+        self.places = np.empty(self.sorted.shape, np.min_scalar_type(len(ids)))
+        for values, places in zip(self.sorted, self.places):
+            order = np.argsort(values)
+            places[order] = np.arange(len(ids))
+            values[:] = values[order]
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, the ids and inner products of its k nearest found, itself left out."""
         unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
         centres = np.column_stack([unit, np.zeros(len(unit))]) @ self.directions
         radii = FIRST_RADIUS * GROWTH ** np.arange(math.ceil(math.log(2 / FIRST_RADIUS, GROWTH)) + 1)
-        edges = [np.stack([np.stack([np.searchsorted(row, centre - r), np.searchsorted(row, centre + r)])
-                           for row, centre in zip(self.sorted, centres.T)]) for r in radii]
+        first, end = (np.array([[np.searchsorted(row, centre + r) for row, centre in zip(self.sorted, centres.T)]
+                                for r in reach], self.places.dtype) for reach in (-radii, radii))
+        step = 0
         for number, query in enumerate(queries):
-            yield self._nearest(ids[number], query, unit[number], [e[:, :, number].tolist() for e in edges], radii, k)
-
-    def _nearest(self, own: int, query: np.ndarray, unit: np.ndarray, edges: list, radii: np.ndarray,
-                 k: int) -> tuple[np.ndarray, np.ndarray]:
-        count = len(self.ids)
-        hits, open_ = np.zeros(count, "i8"), self.ids != own
-        found, scores = np.zeros(0, "i8"), np.zeros(0)
-        longest_step = np.linalg.norm(query)
-        last = None
-        for radius, edge in zip(radii, edges):
-            if last is None:
-                slices = [row[a:b] for row, (a, b) in zip(self.order, edge)]
-            else:
-                slices = [part for row, (a, b), (c, d) in zip(self.order, edge, last) for part in (row[a:c], row[d:b])]
-            hits += np.bincount(np.concatenate(slices), minlength=count)
-            last = edge
-            found, scores = self._verify(np.flatnonzero(open_ & (hits >= COLLISIONS * len(self.order))), query,
-                                         found, scores, k)
-            open_ &= hits < COLLISIONS * len(self.order)
-            if len(found) == k and 2 - 2 * scores[-1] / (self.longest * longest_step) <= radius * radius:
-                return self.ids[found], scores
-        found, scores = self._verify(np.flatnonzero(open_), query, found, scores, k)
-        return self.ids[found], scores
-
-    def _verify(self, rows: np.ndarray, query: np.ndarray, found: np.ndarray, scores: np.ndarray,
-                k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k best of those found and of new rows, by exact inner product and then by id."""
-        if not len(rows):
-            return found, scores
-        exact = np.einsum("ij,j->i", self.vectors[rows], query)
-        rows, exact = np.concatenate([found, rows]), np.concatenate([scores, exact])
+            windows = np.stack([first[:, :, number], end[:, :, number] - first[:, :, number]], axis=2)
+            rows, scores, step = self._nearest(ids[number], query, windows, radii, k, step)
+            yield self.ids[rows], scores
+
+    def _nearest(self, own: int, query: np.ndarray, windows: np.ndarray, radii: np.ndarray, k: int,
+                 step: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """The k best at the least radius that holds k vectors of enough collisions, and the step of that radius.
+
+        Wider windows hold all that narrower ones do, so the search may begin at
+        any step: it widens the windows until they suffice, then narrows them
+        for the few vectors within the radius. The last query's step is a good
+        guess that saves most of the counting.
+        """
+        longest = self.longest * np.linalg.norm(query)
+        unseen, scores = self.ids != own, np.full(len(self.ids), -np.inf)
+
+        def verify(rows: np.ndarray) -> None:
+            unseen[rows] = False
+            for start in range(0, len(rows), VERIFIED_AT_ONCE):
+                part = rows[start:start + VERIFIED_AT_ONCE]
+                scores[part] = np.einsum("ij,j->i", self.vectors[part], query)
+
+        def within(rows: np.ndarray | slice, step: int) -> np.ndarray:
+            return 2 - 2 * scores[rows] / longest <= radii[step] * radii[step]
+
+        while True:
+            verify(np.flatnonzero(unseen & self._collide(self.places, windows[step])))
+            near = np.flatnonzero(within(slice(None), step))
+            if len(near) >= k:
+                break
+            if step == len(radii) - 1:
+                verify(np.flatnonzero(unseen))
+                near = np.flatnonzero(self.ids != own)
+                return *self._best(near, scores, k), step
+            step += 1
+        while step:
+            fewer = near[within(near, step - 1)]
+            fewer = fewer[self._collide(self.places[:, fewer], windows[step - 1])]
+            if len(fewer) < k:
+                break
+            near, step = fewer, step - 1
+        return *self._best(near, scores, k), step
+
+    def _collide(self, places: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Whether each vector falls into enough of the windows, given as first place and length."""
+        hits = np.zeros(places.shape[1], np.min_scalar_type(len(places)))
+        for row, (first, length) in zip(places, windows):
+            # Places before the first wrap around to large numbers.
+            hits += (row - first < length).view("u1")
+        return hits >= COLLISIONS * len(places)
+
+    def _best(self, rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k best rows by exact inner product and then by id."""
+        exact = scores[rows]
         if len(rows) > k:
             near = exact >= np.partition(exact, -k)[-k]
             rows, exact = rows[near], exact[near]
