op4_benchmark_contamination: split each text once per pass, with a cheaper word pattern

Symptom: Looking for benchmark passages spends nearly all its CPU time in two passes that split the documents into words; the pass that only counts words takes twice as long as the one that compares them.
Evidence: The plan of the counting pass evaluates the word pattern twice, in a filter that Spark adds for an inner explode and again in the projection. On a fifth of a 0.1 GB sample, excluding all other characters took about 4.2 s, naming the characters of a word 1.4 s.
Fix: The counting pass uses an outer explode, whose null words the join drops, and the pattern names the characters that words have. Both match the same words.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 765 -> 241 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 44 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6263 -> 1345 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 106 -> 23 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 301 -> 178 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from mrrlake.sources.storage import materialize
 
-# Characters of a word, once ASCII letters are in lower case.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Characters of a word, once ASCII letters are in lower case. Naming those a word
+# has, letters first, takes a third of the time of excluding all others.
+WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 # No word holds a space, so this entry closes each document's list of words.
 END = " "
 WINDOWS_PER_BROADCAST = 50_000
@@ -51,7 +52,8 @@ def _rarest_words(documents: DataFrame, windows: DataFrame) -> DataFrame:
     Windows with a word that no document holds cannot occur and are left out.
     """
     placed = windows.select("window", "items", F.posexplode("window").alias("place", "word"))
-    counts = (documents.select(F.explode("words").alias("word"))
+    # An inner explode would add a filter that splits every text a second time; the join drops null words.
+    counts = (documents.select(F.explode_outer("words").alias("word"))
               .join(F.broadcast(placed.select("word").distinct()), "word")
               .groupBy("word").count())
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "word", "place")).alias("rarest")
