mrr_cube: count customers before the subtotals instead of shuffling them four times

Symptom: The MRR cube shuffles many times what it reads, most of it after owners and countries are joined.
Evidence: Counting distinct customers under grouping sets copies each owner's row once per kind of total and shuffles the copies: 104 of 223 MB, 2.8 million rows.
Fix: Each customer is marked at its first plan and country of a month, in the partitions and order that the join needs anyway. The marks are summed per month, plan and country, and the subtotals are built from these sums. Nothing is broadcast by hint.
Effect: at 1 GB of input CPU 397 -> 363 s, shuffle 2.41 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 738 -> 487 MB; at 6 GB of input CPU 1841 -> 1331 s, shuffle 13.54 -> 6.95 GB, spill 1.52 -> 1.52 GB, read 0.49 -> 0.49 GB, longest task 41 -> 34 s, peak JVM execution memory of a task 1711 -> 1711 MB; with hot keys, at 1 GB of input CPU 446 -> 333 s, shuffle 2.30 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 805 -> 587 MB.

@@ -320,6 +320,8 @@ def mrr_cube(history: DataFrame, user_history: DataFrame, year: int = 2024) -> D
 
     Subscriptions are summed per owner, plan and month before they meet the
     owners' countries, so an owner of very many costs a row per plan and month.
+    Customers are counted where they meet their countries; only sums by plan and
+    country go into the subtotals.
     A row's ``all_plans`` or ``all_countries`` tells a subtotal from a NULL.
     """
     cal = MonthStarts(date(year, 2, 1), 12)
@@ -332,11 +334,27 @@ def mrr_cube(history: DataFrame, user_history: DataFrame, year: int = 2024) -> D
              .agg(_n().alias("subscriptions"), _sum_money("mrr_amount").alias("mrr")))
     countries = at_month_ends(effective_intervals(user_history, "user_id")).select("k", "user_id", "country")
     k, plan, country = F.col("k"), F.col("plan_name"), F.col("country")
-    return (owned.join(countries, ["k", "user_id"], "left")
-            .groupingSets([[k, plan, country], [k, plan], [k, country], [k]], k, plan, country)
-            .agg((F.grouping("plan_name") == 1).alias("all_plans"), (F.grouping("country") == 1).alias("all_countries"),
+    # Each customer counts at its first plan and country of a month. The join needs the same partitions and order.
+    owner = Window.partitionBy("k", "user_id")
+    by_country = owner.orderBy("country")
+    owned = owned.withColumn("first_plan", F.row_number().over(owner.orderBy("plan_name")) == 1)
+    countries = countries.repartition("k", "user_id").withColumns({
+        "first_country": F.row_number().over(by_country) == 1,
+        "new_country": F.row_number().over(by_country) == F.rank().over(by_country)})
+    customer, first_plan = F.col("user_id") != UNKNOWN_OWNER, F.col("first_plan")
+    first_country, new_country = (F.coalesce(name, F.lit(True)) for name in ("first_country", "new_country"))
+    cells = owned.join(countries, ["k", "user_id"], "left").groupBy("k", "plan_name", "country").agg(
+        F.sum("subscriptions").alias("subscriptions"), F.sum("mrr").alias("mrr"),
+        F.count_if(customer & first_plan & first_country).alias("in_all"),
+        F.count_if(customer & first_plan & new_country).alias("in_country"),
+        F.count_if(customer & first_country).alias("in_plan"),
+        F.count_if(customer & new_country).alias("in_both"))
+    all_plans, all_countries = F.grouping("plan_name") == 1, F.grouping("country") == 1
+    return (cells.groupingSets([[k, plan, country], [k, plan], [k, country], [k]], k, plan, country)
+            .agg(all_plans.alias("all_plans"), all_countries.alias("all_countries"),
                  F.sum("subscriptions").alias("active_subscriptions"),
-                 F.count_distinct(F.when(F.col("user_id") != UNKNOWN_OWNER, F.col("user_id"))).alias("customers"),
+                 F.when(all_plans & all_countries, F.sum("in_all")).when(all_plans, F.sum("in_country"))
+                 .when(all_countries, F.sum("in_plan")).otherwise(F.sum("in_both")).alias("customers"),
                  F.sum("mrr").cast(TOTAL).alias("active_mrr"))
             .select(cal.label(k, 1).alias("month"), "all_plans", "plan_name", "all_countries", "country",
                     "active_subscriptions", "customers", "active_mrr"))

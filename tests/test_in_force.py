@@ -177,3 +177,37 @@ def test_payers_of_any_period(spark, table, versions):
         exact = {v["user_id"] for v, start, end in pieces if v["status"] == "active" and v["mrr_amount"]
                  and v["user_id"] != "unknown" and start < high and (end is None or end > low)}
         assert abs(found[first, last] - len(exact)) <= 0.02 * len(exact)
+
+
+def test_mrr_cube(spark, table, versions):
+    """Made-up owners that move, are listed twice or not at all, or have no country or no id."""
+    chance, users = random.Random(8), []
+    for user in ["u1", "u2", *(f"v{i}" for i in range(0, 60, 2))]:
+        for month in sorted(chance.sample(range(1, 12), 2)):
+            users.append({"user_id": user, "country": chance.choice(["DE", "FR", None]),
+                          "valid_from": datetime(2024, month, 9), "valid_to": chance.choice([None, datetime(2024, 12, 5)])})
+    users += users[:6]
+    known, wanted = defaultdict(list), defaultdict(lambda: [0, set(), Decimal(0)])
+    for u in users:
+        known[u["user_id"]].append(u)
+    users.append({"user_id": None, "country": "IT", "valid_from": START, "valid_to": None})
+    for month in range(1, 13):
+        end = datetime(2024 + month // 12, month % 12 + 1, 1)
+        for rows in by_key(versions).values():
+            held = in_force(rows, end)
+            if held and held["status"] == "active":
+                owner = None if held["user_id"] == "v8" else held["user_id"]
+                country = (in_force(known[owner], end) or {"country": None})["country"]
+                for plan in ((False, held["plan_name"]), (True, None)):
+                    for place in ((False, country), (True, None)):
+                        cell = wanted[date(2024, month, 1), *plan, *place]
+                        cell[0] += 1
+                        cell[1] |= {owner} - {"unknown", None}
+                        cell[2] += held["mrr_amount"] or 0
+    schema = "user_id string, country string, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    cube = revenue.mrr_cube(table.replace("v8", None, "user_id"), spark.createDataFrame([tuple(u.values()) for u in users], schema))
+    subtotals, found, _ = cube._jdf.queryExecution().executedPlan().toString().partition("Expand")
+    assert found and "user_id" not in subtotals  # they come from sums per plan and country, not from each owner again
+    rows = [tuple(r) for r in cube.collect()]
+    assert len(rows) == len(wanted)
+    assert {r[:5]: r[5:] for r in rows} == {key: (n, len(who), mrr) for key, (n, who, mrr) in wanted.items()}
